@@ -118,3 +118,8 @@ def type_of(value) -> Column:
     from docflow.functions.json import json_type
 
     return json_type(_c(value))
+
+
+def strip(c) -> Column:
+    """Remove leading and trailing white space of any kind (``trim`` removes only spaces)."""
+    return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
