@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from docflow.functions.scalar import parse_timestamp, strip
 
@@ -95,7 +96,7 @@ def _paragraphs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 _paragraphs.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-paragraphs_udf = pandas_udf(_paragraphs, "array<string>")
+paragraphs_udf = pandas_udf(_paragraphs, ArrayType(StringType()))
 
 
 def html_paragraphs(df: DataFrame, col: str, keep: list[str]) -> DataFrame:

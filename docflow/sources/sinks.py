@@ -41,21 +41,33 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def _pointer(spark: SparkSession, table_path: str) -> tuple[str | None, int | None]:
+    text = _read_text(spark, f"{table_path}/{POINTER}")
+    if not text:
+        return None, None
+    name, _, batch = text.partition(" ")
+    return name, (int(batch) if batch else None)
+
+
 def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
     """Path of the table's current snapshot, or None for a table never written."""
-    name = _read_text(spark, f"{table_path}/{POINTER}")
+    name, _ = _pointer(spark, table_path)
     return f"{table_path}/{name}" if name else None
 
 
+def last_batch(spark: SparkSession, table_path: str) -> int | None:
+    """Id of the last stream batch applied to the table (for idempotent ``foreachBatch`` writes)."""
+    return _pointer(spark, table_path)[1]
+
+
 def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     snap = current_snapshot(spark, table_path)
     return spark.read.parquet(snap) if snap else None
 
 
-def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = (),
+def stage_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = (),
                    sort_within: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new snapshot and make it current in one step; returns the snapshot path."""
-    spark = df.sparkSession
+    """Write a snapshot's files without making it current; returns its name."""
     name = f"snapshot-{uuid.uuid4().hex}"
     out = df
     if sort_within:
@@ -64,8 +76,13 @@ def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path}/{name}")
+    return name
+
+
+def commit_snapshot(spark: SparkSession, table_path: str, name: str, batch_id: int | None = None) -> str:
+    """Make a staged snapshot current by replacing the pointer in one rename."""
     tmp = f"{table_path}/.{POINTER}-{uuid.uuid4().hex}"
-    _write_text(spark, tmp, name)
+    _write_text(spark, tmp, name if batch_id is None else f"{name} {batch_id}")
     fs, src, jvm = _fs(spark, tmp)
     dst = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{POINTER}")
     if fs.exists(dst):
@@ -74,6 +91,16 @@ def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] =
     return f"{table_path}/{name}"
 
 
+def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = (),
+                   sort_within: Sequence[str] = (), batch_id: int | None = None) -> str:
+    """Write ``df`` as a new snapshot and make it current in one step; returns the snapshot path.
+
+    ``batch_id`` is recorded with the pointer so a replayed stream batch can be skipped.
+    """
+    name = stage_snapshot(df, table_path, partition_by, sort_within)
+    return commit_snapshot(df.sparkSession, table_path, name, batch_id)
+
+
 def write_documents(df: DataFrame, target: str, mode: str = "append", format: str = "parquet") -> None:
     """Append documents in bulk, or replace the target with a result."""
     df.write.mode(mode).format(format).save(target)
@@ -87,11 +114,17 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(source, allowMissingColumns=True)
 
 
-def upsert_table(source: DataFrame, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """Upsert into a snapshot table and return the new snapshot as a DataFrame."""
+def upsert_table(source: DataFrame, table_path: str, keys: Sequence[str], batch_id: int | None = None) -> DataFrame:
+    """Upsert into a snapshot table and return the new snapshot as a DataFrame.
+
+    With a ``batch_id`` already applied (a replayed stream batch) nothing is written.
+    """
     spark = source.sparkSession
+    done = last_batch(spark, table_path)
+    if batch_id is not None and done is not None and batch_id <= done:
+        return read_table(spark, table_path)
     merged = upsert(read_table(spark, table_path), source, keys)
-    snap = write_snapshot(merged, table_path)
+    snap = write_snapshot(merged, table_path, batch_id=batch_id)
     return spark.read.parquet(snap)
 
 
