@@ -97,13 +97,17 @@ def claim_history_tracking(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def relational_rows(spark: SparkSession, folder: str, table: str, schema: str, key: str) -> DataFrame:
-    """Latest relational change row per key (greatest modified_at, then sequence), with a ``gone`` flag."""
-    ev = feed_events(spark, folder).filter(F.col("ns_name") == f"pgcdc.{table}")
+    """Latest relational change row per key (greatest modified_at, then sequence), with a ``gone`` flag.
+
+    An upsert without a row image carries nothing and is ignored, as in replication.
+    """
+    ev = (feed_events(spark, folder).filter(F.col("ns_name") == f"pgcdc.{table}")
+          .filter((F.col("op") == "delete") | F.col("fullDocument").isNotNull()))
     rows = ev.select("sequence", "op", "doc_id", F.from_json("fullDocument", schema).alias("d")).select(
         "sequence", "op", "doc_id", "d.*")
     rows = rows.withColumn(key, F.coalesce(F.col(key), F.col("doc_id")))
     win = latest_by(rows, [key], ["modified_at", "sequence"])
-    return win.withColumn("gone", (F.col("__deleted") == "true") | (F.col("op") == "delete"))
+    return win.withColumn("gone", F.coalesce(F.col("__deleted") == "true", F.lit(False)) | (F.col("op") == "delete"))
 
 
 def claim_cdc_assembly(spark: SparkSession, folder: str) -> DataFrame:
