@@ -123,3 +123,14 @@ def type_of(value) -> Column:
 def strip(c) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` removes only spaces)."""
     return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
+
+
+def bind(fn, **values: Column) -> Column:
+    """Evaluate ``values`` once per row and pass them to ``fn`` as fields of a struct.
+
+    Expressions referenced from inside a higher-order function's lambda are evaluated
+    again for every element; routing them through a one-element ``transform`` binds the
+    computed values to a lambda variable instead.
+    """
+    bundle = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
+    return F.element_at(F.transform(bundle, fn), 1)

@@ -22,9 +22,15 @@ UPSERTS = ("insert", "update", "replace")
 SEQ_BUCKET = 1 << 20
 
 
-def events(feed: DataFrame) -> DataFrame:
-    """Distinct events with flat ``ns`` (db.coll), ``doc_id`` and ``op``."""
-    return (feed.dropDuplicates(["sequence"])
+def events(feed: DataFrame, dedup: bool = True) -> DataFrame:
+    """Events with flat ``ns`` (db.coll), ``doc_id`` and ``op``.
+
+    Rows repeating a sequence are copies.  Operators that keep the latest event per key
+    are unaffected by copies and pass ``dedup=False`` to skip the shuffle; counting and
+    logging need ``dedup=True``.
+    """
+    out = feed.dropDuplicates(["sequence"]) if dedup else feed
+    return (out
             .withColumn("ns_name", F.concat_ws(".", F.col("ns.db"), F.col("ns.coll")))
             .withColumn("doc_id", F.col("documentKey._id"))
             .withColumn("op", F.col("operationType")))

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from docflow.functions.scalar import bind
+
 # Python helpers of this module travel to the workers by value, so executors need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,23 +44,47 @@ def _stack(df: DataFrame, id_col: str, fields: Sequence[str]) -> DataFrame:
 
 
 class TextIndex:
-    """Postings, field lengths and per-field statistics over declared fields."""
+    """Postings (with each posting's field length ``dl``), field lengths and per-field statistics."""
 
     def __init__(self, postings: DataFrame, lengths: DataFrame, stats: DataFrame):
         self.postings, self.lengths, self.stats = postings, lengths, stats
 
+    def write(self, path: str) -> None:
+        from docflow.sources.sinks import write_snapshot
+
+        write_snapshot(self.postings, f"{path}/postings")
+        write_snapshot(self.lengths, f"{path}/field_lengths")
+        write_snapshot(self.stats, f"{path}/field_stats")
+
+    @staticmethod
+    def read(spark, path: str) -> "TextIndex":
+        from docflow.sources.sinks import read_table
+
+        return TextIndex(read_table(spark, f"{path}/postings"), read_table(spark, f"{path}/field_lengths"),
+                         read_table(spark, f"{path}/field_stats"))
+
+
+def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str], keyword_fields: Sequence[str] = (),
+                     only_terms: DataFrame | None = None) -> TextIndex:
+    """Tokenize the standard fields (positions 0, 1, ...); keyword fields give their whole value as one term.
 
-def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str], keyword_fields: Sequence[str] = ()) -> TextIndex:
-    """Tokenize the standard fields (positions 0, 1, ...); keyword fields give their whole value as one term."""
+    With ``only_terms`` (a small DataFrame with a ``term`` column, e.g. a query batch's
+    terms) postings are kept only for those terms: a query-time index that never
+    aggregates the whole vocabulary.  Lengths and statistics always cover every document.
+    """
     std = _stack(df, id_col, fields).withColumn("terms", analyze(F.col("text")))
-    kw = [_stack(df, id_col, keyword_fields).withColumn("terms", F.array(F.col("text")))] if keyword_fields else []
     docs = std
-    for k in kw:
-        docs = docs.unionByName(k)
-    tokens = docs.select("id", "field", F.posexplode("terms").alias("pos", "term"))
+    if keyword_fields:
+        docs = docs.unionByName(_stack(df, id_col, keyword_fields).withColumn("terms", F.array(F.col("text"))))
+    docs = docs.withColumn("dl", F.size("terms"))
+    tokens = docs.select("id", "field", "dl", F.posexplode("terms").alias("pos", "term"))
+    if only_terms is not None:
+        tokens = tokens.join(F.broadcast(only_terms.select("term").distinct()), "term", "left_semi")
     postings = (tokens.groupBy("field", "term", "id")
-                .agg(F.count(F.lit(1)).cast("int").alias("tf"), F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions")))
-    lengths = docs.select("id", "field", F.size("terms").alias("dl"))
+                .agg(F.count(F.lit(1)).cast("int").alias("tf"),
+                     F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
+                     F.first("dl").alias("dl")))
+    lengths = docs.select("id", "field", "dl")
     stats = lengths.groupBy("field").agg(F.count(F.lit(1)).alias("docs"), F.avg("dl").alias("avgdl"))
     return TextIndex(postings, lengths, stats)
 
@@ -68,16 +94,23 @@ def query_terms(queries: DataFrame, text: str = "text", query_id: str = "query_i
     return (queries.select(query_id, F.explode(F.array_distinct(analyze(F.col(text)))).alias("term")))
 
 
-def bm25_hits(index: TextIndex, terms: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Per (query, id, field, term) BM25 contributions for the query terms."""
+def bm25_hits(index: TextIndex, terms: DataFrame, fields: Sequence[str] | None = None,
+              broadcast_terms: bool = True) -> DataFrame:
+    """Per (query, id, field, term) BM25 contributions for the query terms.
+
+    Query terms are a small batch and are broadcast; postings are pruned to them before the
+    document frequencies are counted.
+    """
+    qt = F.broadcast(terms) if broadcast_terms else terms
     post = index.postings
     if fields is not None:
         post = post.filter(F.col("field").isin(list(fields)))
+    post = post.join(F.broadcast(terms.select("term").distinct()) if broadcast_terms else terms.select("term").distinct(),
+                     "term", "left_semi")
     df_counts = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    hits = (terms.join(post, "term")
+    hits = (post.join(qt, "term")
             .join(df_counts, ["field", "term"])
-            .join(index.stats, "field")
-            .join(index.lengths, ["id", "field"]))
+            .join(F.broadcast(index.stats), "field"))
     idf = F.log(F.lit(1.0) + (F.col("docs") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
     norm = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
     return hits.withColumn("score", idf * F.col("tf") * (K1 + 1) / norm)
@@ -109,6 +142,12 @@ def clause_scores(index: TextIndex, text: str, field: str) -> DataFrame:
     return hits.groupBy("id").agg(F.sum("score").alias("score"))
 
 
+def literal_terms(spark, texts: Sequence[str]) -> DataFrame:
+    """Analyzed terms of a few literal texts, as a one-column DataFrame for ``only_terms``."""
+    q = spark.createDataFrame([(t,) for t in texts], "text string")
+    return q.select(F.explode(analyze(F.col("text"))).alias("term"))
+
+
 def compound_search(index: TextIndex, docs: DataFrame, id_col: str, must: Sequence[tuple[str, str]],
                     should: Sequence[tuple[str, str]], filters: Sequence[Column], k: int) -> DataFrame:
     """Required text clauses, optional scoring clauses and non-scoring filters; best k."""
@@ -188,16 +227,15 @@ def query_array(queries: Mapping[str, Sequence[float]]) -> Column:
 
 def vector_scores(df: DataFrame, vec_col: str, queries: Mapping[str, Sequence[float]], dim: int | None = None) -> DataFrame:
     """Per (row, query): cosine and ``(1 + cos) / 2``; rows with a zero vector or another dimension are skipped."""
-    s = F.col(vec_col)
-    snorm = _norm(s)
-    valid = (snorm > 0) & (F.size(s) == dim) if dim else (snorm > 0)
     qs = query_array(queries)
-    scored = df.filter(valid).withColumn("__sn", snorm).select(
-        "*", F.explode(F.transform(qs, lambda q: F.struct(
-            q["query_id"].alias("query_id"),
-            (_dot(q["vec"], s) / (q["norm"] * F.col("__sn"))).alias("cos")))).alias("__q"))
+    with_norm = df.withColumn("__s", bind(lambda b: F.struct(b["v"].alias("v"), _norm(b["v"]).alias("n")),
+                                          v=F.col(vec_col)))
+    valid = (F.col("__s.n") > 0) & (F.size("__s.v") == dim) if dim else (F.col("__s.n") > 0)
+    scored = with_norm.filter(valid).select("*", F.explode(bind(lambda b: F.transform(qs, lambda q: F.struct(
+        q["query_id"].alias("query_id"),
+        (_dot(q["vec"], b["s"]["v"]) / (q["norm"] * b["s"]["n"])).alias("cos"))), s=F.col("__s"))).alias("__q"))
     return (scored.withColumn("query_id", F.col("__q.query_id")).withColumn("cos", F.col("__q.cos"))
-            .withColumn("score", (F.lit(1.0) + F.col("cos")) / 2).drop("__q", "__sn"))
+            .withColumn("score", (F.lit(1.0) + F.col("cos")) / 2).drop("__q", "__s"))
 
 
 def vector_search(df: DataFrame, id_col: str, vec_col: str, queries: Mapping[str, Sequence[float]], k: int,
@@ -212,10 +250,11 @@ def vector_search(df: DataFrame, id_col: str, vec_col: str, queries: Mapping[str
 def quantize(df: DataFrame, vec_col: str, code_col: str = "code", scale_col: str = "scale") -> DataFrame:
     """Scalar-quantize vectors to signed bytes with a per-vector scale (4x smaller to scan)."""
     s = F.col(vec_col)
-    m = F.array_max(F.transform(s, lambda x: F.abs(x.cast("double"))))
-    return (df.withColumn(scale_col, m / 127.0)
-            .withColumn(code_col, F.transform(s, lambda x: F.when(F.col(scale_col) > 0, F.round(x / F.col(scale_col)))
-                                              .otherwise(F.lit(0.0)).cast("byte"))))
+    scale = F.array_max(F.transform(s, lambda x: F.abs(x.cast("double")))) / 127.0
+    out = df.withColumn("__q", bind(lambda b: F.struct(b["sc"].alias("sc"), F.transform(
+        b["v"], lambda x: F.when(b["sc"] > 0, F.round(x / b["sc"])).otherwise(F.lit(0.0)).cast("byte")).alias("code")),
+        sc=scale, v=s))
+    return out.withColumn(scale_col, F.col("__q.sc")).withColumn(code_col, F.col("__q.code")).drop("__q")
 
 
 def approx_vector_search(codes: DataFrame, full: DataFrame, id_col: str, vec_col: str,
@@ -227,7 +266,8 @@ def approx_vector_search(codes: DataFrame, full: DataFrame, id_col: str, vec_col
     are read back, with a semi-join on their ids.
     """
     base = codes.filter(where) if where is not None else codes
-    decoded = base.withColumn("__v", F.transform("code", lambda c: c.cast("double") * F.col("scale")))
+    decoded = base.withColumn("__v", bind(lambda b: F.transform(b["c"], lambda c: c.cast("double") * b["sc"]),
+                                          c=F.col("code"), sc=F.col("scale")))
     approx = vector_scores(decoded, "__v", queries, dim)
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col(id_col).asc())
     cand = approx.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= candidates * k).select(id_col, "query_id")

@@ -23,13 +23,14 @@ ACTIVITY_DOC = ("_id string, id string, data array<struct<id:string, start_time:
                 "metrics:array<struct<type:string,unit:string,value:double>>>>")
 
 
-def feed_events(spark: SparkSession, folder: str) -> DataFrame:
-    return C.events(load(spark, folder, "change_feed"))
+def feed_events(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
+    return C.events(load(spark, folder, "change_feed"), dedup)
 
 
 def change_replication(spark: SparkSession, folder: str, excluded=EXCLUDED) -> DataFrame:
     """Final state of per-namespace targets after applying the whole feed in sequence order."""
-    state = C.replicate_state(C.applying(feed_events(spark, folder), excluded))
+    # copies of an event are identical, so the latest-per-key fold needs no dedup shuffle
+    state = C.replicate_state(C.applying(feed_events(spark, folder, dedup=False), excluded))
     return C.live_rows(state).select("ns", "doc_id", "document", "last_sequence")
 
 
@@ -101,7 +102,7 @@ def relational_rows(spark: SparkSession, folder: str, table: str, schema: str, k
 
     An upsert without a row image carries nothing and is ignored, as in replication.
     """
-    ev = (feed_events(spark, folder).filter(F.col("ns_name") == f"pgcdc.{table}")
+    ev = (feed_events(spark, folder, dedup=False).filter(F.col("ns_name") == f"pgcdc.{table}")
           .filter((F.col("op") == "delete") | F.col("fullDocument").isNotNull()))
     rows = ev.select("sequence", "op", "doc_id", F.from_json("fullDocument", schema).alias("d")).select(
         "sequence", "op", "doc_id", "d.*")
@@ -149,7 +150,8 @@ def claim_line_replace(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def activities(spark: SparkSession, folder: str) -> DataFrame:
     """Wearable batch documents split into one row per activity, latest per activity id."""
-    ev = feed_events(spark, folder).filter((F.col("ns_name") == "wellness.activity") & F.col("fullDocument").isNotNull())
+    ev = feed_events(spark, folder, dedup=False).filter(
+        (F.col("ns_name") == "wellness.activity") & F.col("fullDocument").isNotNull())
     rows = (ev.select("sequence", F.col("doc_id").alias("batch_id"),
                       F.posexplode(F.from_json("fullDocument", ACTIVITY_DOC)["data"]).alias("pos", "a"))
             .select("sequence", "pos", "batch_id", F.col("a.id").alias("activity_id"),

@@ -15,9 +15,9 @@ COMM_KEYWORDS = ("constituent_identifier",)
 COMM_QUERIES = (("q1", "diabetes screening"), ("q2", "renewal east"), ("q3", "Flu"), ("q4", ""), ("q5", "HXA refill"))
 
 
-def comm_index(spark: SparkSession, folder: str) -> S.TextIndex:
+def comm_index(spark: SparkSession, folder: str, only_terms=None) -> S.TextIndex:
     comms = load(spark, folder, "communications")
-    return S.build_text_index(comms, "id", COMM_FIELDS, COMM_KEYWORDS)
+    return S.build_text_index(comms, "id", COMM_FIELDS, COMM_KEYWORDS, only_terms=only_terms)
 
 
 def comm_text_index(spark: SparkSession, folder: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
@@ -32,10 +32,16 @@ def comm_text_index(spark: SparkSession, folder: str, out_dir: str | None = None
     return post.select("field", "term", "id", "tf", "positions")
 
 
-def comm_text_search(spark: SparkSession, folder: str, queries=COMM_QUERIES, k: int = 10) -> DataFrame:
-    """Any-term BM25 search of a query batch over the standard fields; best k per query."""
-    idx = comm_index(spark, folder)
+def comm_text_search(spark: SparkSession, folder: str, queries=COMM_QUERIES, k: int = 10,
+                     index_dir: str | None = None) -> DataFrame:
+    """Any-term BM25 search of a query batch over the standard fields; best k per query.
+
+    With ``index_dir`` the stored index (see ``comm_text_index``) is searched; otherwise a
+    query-time index holding only the batch's terms is built.
+    """
     q = spark.createDataFrame(list(queries), "query_id string, text string")
+    idx = (S.TextIndex.read(spark, index_dir) if index_dir else
+           comm_index(spark, folder, only_terms=S.query_terms(q)))
     out = S.text_search(idx, q, k, fields=COMM_FIELDS)
     return out.select("query_id", "rank", "id", "score")
 
@@ -43,7 +49,8 @@ def comm_text_search(spark: SparkSession, folder: str, queries=COMM_QUERIES, k:
 def comm_compound_search(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """Required 'reminder' in program name, optional 'spring' in campaign, vendor and date filters."""
     comms = load(spark, folder, "communications")
-    idx = S.build_text_index(comms, "id", COMM_FIELDS, COMM_KEYWORDS)
+    idx = S.build_text_index(comms, "id", COMM_FIELDS, COMM_KEYWORDS,
+                             only_terms=S.literal_terms(spark, ["reminder", "spring"]))
     t = F.col("taxonomy_cmnctn_sent_dt")
     filters = [F.col("vndr_nm") == "HXA", t >= ts("2024-03-01T00:00:00Z"), t <= ts("2024-04-30T23:59:59.999999Z")]
     out = S.compound_search(idx, comms, "id", [("reminder", "taxonomy_program_name")],
@@ -62,7 +69,7 @@ def comm_pattern_search(spark: SparkSession, folder: str, pattern: str = "ren*",
 def comm_phrase_match(spark: SparkSession, folder: str, phrase: str = "care gap", field: str = "campaign_name") -> DataFrame:
     """Communications whose campaign name holds the phrase, with occurrence counts."""
     comms = load(spark, folder, "communications").select("id", field)
-    idx = S.build_text_index(comms, "id", [field])
+    idx = S.build_text_index(comms, "id", [field], only_terms=S.literal_terms(spark, [phrase]))
     return S.phrase_match(idx, phrase, field)
 
 
@@ -78,7 +85,8 @@ def comm_multi_match(spark: SparkSession, folder: str, query: str = "medicaid re
     chan = [w.lower() for w in __import__("re").findall(r"[^\W_]+", channel)]
     docs = comms.filter((t >= ts(start)) & (t <= ts(end)))
     docs = docs.filter(S.analyze(F.col("taxonomy_cmnctn_format")) == F.array(*[F.lit(w) for w in chan]))
-    idx = S.build_text_index(docs.select("id", *MULTI_FIELDS), "id", MULTI_FIELDS)
+    idx = S.build_text_index(docs.select("id", *MULTI_FIELDS), "id", MULTI_FIELDS,
+                             only_terms=S.literal_terms(spark, [query]))
     ids = S.all_terms_in_one_field(idx, query, MULTI_FIELDS)
     if ids is not None:
         docs = docs.join(ids, "id", "left_semi")
@@ -126,8 +134,8 @@ def passage_hits(spark: SparkSession, folder: str, prompt: str = "prior authoriz
     vec = (S.vector_search(p.select("passage_id", "sentence_vec"), "passage_id", "sentence_vec",
                            {"v1": PASSAGE_QUERIES["v1"]}, k, dim=64)
            .select("passage_id", "score"))
-    idx = S.build_text_index(p.select("passage_id", "sentence"), "passage_id", ["sentence"])
     q = spark.createDataFrame([("p", prompt)], "query_id string, text string")
+    idx = S.build_text_index(p.select("passage_id", "sentence"), "passage_id", ["sentence"], only_terms=S.query_terms(q))
     txt = (S.text_search(idx, q, k).select(F.col("id").alias("passage_id"), "score"))
     hits = S.hybrid_search(vec, txt, "passage_id")
     return hits.join(p.select("passage_id", "sentence", "url", "plan"), "passage_id")
