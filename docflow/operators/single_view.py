@@ -34,6 +34,16 @@ def match_sources(people: DataFrame, founder: str, others: Sequence[str], match_
             .withColumn("attached", F.col(id_col) == F.col("__first")).drop("__first"))
 
 
+def fold_groups(row: Column, groups: Sequence[str], fields: Sequence[str]) -> Column:
+    """Fold numbered column groups (``address1_type``, ``address2_type``...) into an array of structs.
+
+    Groups whose fields are all null are left out.
+    """
+    items = [F.struct(*[row[f"{g}_{f}"].alias(f) for f in fields]) for g in groups]
+    return F.filter(F.array(*items), lambda a: F.greatest(*[a[f].isNotNull() for f in fields])
+                    if len(fields) > 1 else a[fields[0]].isNotNull())
+
+
 def history_entry(step: str, system: Column | str | None = None, version: Column | str | None = None) -> Column:
     def lit(x):
         return x if isinstance(x, Column) else F.lit(x).cast("string")
@@ -42,9 +52,12 @@ def history_entry(step: str, system: Column | str | None = None, version: Column
 
 
 def build_parties(people: DataFrame, founder: str, others: Sequence[str], source_cols: Sequence[str],
-                  match_on: Sequence[str] = ("first_name", "last_name")) -> DataFrame:
+                  match_on: Sequence[str] = ("first_name", "last_name"),
+                  address_groups: Sequence[str] = ("address1", "address2"),
+                  address_fields: Sequence[str] = ("type", "city")) -> DataFrame:
     """Parties with ``sources.<system>`` holding each attached raw row, and a change history.
 
+    The founding row's numbered address columns are folded into an ``addresses`` array.
     Rows of other systems that match no founder found their own party.
     """
     systems = [founder, *others]
@@ -67,6 +80,8 @@ def build_parties(people: DataFrame, founder: str, others: Sequence[str], source
                                    lambda x: history_entry("attach", x["s"], "1.0")))
     return grouped.select(
         "party_id", F.col("__founder.first_name").alias("first_name"), F.col("__founder.last_name").alias("last_name"),
+        fold_groups(F.col("__founder"), address_groups, address_fields).alias("addresses") if address_groups else
+        F.lit(None).alias("addresses"),
         "systems", F.struct(*[F.col(s) for s in systems]).alias("sources"),
         history.alias("change_history"))
 
@@ -95,13 +110,15 @@ def propagate_sources(parties: DataFrame, updates: DataFrame, system: str, mappi
     cur = F.col(f"sources.{system}")
     u = updates.select(F.col(key).alias("__uid"), F.struct(*[F.col(c) for c in updates.columns]).alias("__new"))
     j = parties.join(u, cur[key] == F.col("__uid"), "left")
-    changed = F.col("__new").isNotNull() & ~F.coalesce(F.to_json(F.col("__new")) == F.to_json(cur), F.lit(False))
-    out = j
+    differs = F.col("__new").isNotNull() & ~F.coalesce(F.to_json(F.col("__new")) == F.to_json(cur), F.lit(False))
+    out = j.withColumn("__changed", differs)
+    changed = F.col("__changed")
     for src_field, root in mapping.items():
-        out = out.withColumn(root, F.when(changed, F.col("__new")[src_field]).otherwise(F.col(root)))
+        old = F.col(root) if root in parties.columns else F.lit(None)
+        out = out.withColumn(root, F.when(changed, F.col("__new")[src_field]).otherwise(old))
     out = (out.withColumn("sources", F.when(changed, F.col("sources").withField(system, F.col("__new")))
                           .otherwise(F.col("sources")))
            .withColumn("changes", F.when(changed, F.col("changes") + 1).otherwise(F.col("changes")))
            .withColumn("change_history", F.when(changed, F.array_append("change_history", history_entry(
                "propagate", system, F.col("version")))).otherwise(F.col("change_history"))))
-    return out.drop("__uid", "__new")
+    return out.drop("__uid", "__new", "__changed")

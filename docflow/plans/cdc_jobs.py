@@ -97,12 +97,12 @@ def claim_history_tracking(spark: SparkSession, folder: str, out_dir: str | None
     return out
 
 
-def relational_rows(spark: SparkSession, folder: str, table: str, schema: str, key: str) -> DataFrame:
+def relational_winners(ev: DataFrame, table: str, schema: str, key: str) -> DataFrame:
     """Latest relational change row per key (greatest modified_at, then sequence), with a ``gone`` flag.
 
     An upsert without a row image carries nothing and is ignored, as in replication.
     """
-    ev = (feed_events(spark, folder, dedup=False).filter(F.col("ns_name") == f"pgcdc.{table}")
+    ev = (ev.filter(F.col("ns_name") == f"pgcdc.{table}")
           .filter((F.col("op") == "delete") | F.col("fullDocument").isNotNull()))
     rows = ev.select("sequence", "op", "doc_id", F.from_json("fullDocument", schema).alias("d")).select(
         "sequence", "op", "doc_id", "d.*")
@@ -111,17 +111,28 @@ def relational_rows(spark: SparkSession, folder: str, table: str, schema: str, k
     return win.withColumn("gone", F.coalesce(F.col("__deleted") == "true", F.lit(False)) | (F.col("op") == "delete"))
 
 
-def claim_cdc_assembly(spark: SparkSession, folder: str) -> DataFrame:
-    """Nested claims rebuilt from relational change rows of claims and lines, honouring deletes."""
-    claims = relational_rows(spark, folder, "claim", CLAIM_HEADER, "claim_id").filter(~F.col("gone"))
-    lines = relational_rows(spark, folder, "claim_claimline", CLAIM_LINE, "claim_claimline_id").filter(~F.col("gone"))
-    out = R.lookup(claims, lines, "claim_id", "claim_id", "lines",
+def relational_rows(spark: SparkSession, folder: str, table: str, schema: str, key: str) -> DataFrame:
+    return relational_winners(feed_events(spark, folder, dedup=False), table, schema, key)
+
+
+def assemble_claims(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """Nest live lines under live claims; lines of unknown or deleted claims are left out."""
+    live_claims = claims.filter(~F.col("gone"))
+    live_lines = lines.filter(~F.col("gone"))
+    out = R.lookup(live_claims, live_lines, "claim_id", "claim_id", "lines",
                    fields=["claim_claimline_id", "procedureCode", "paidAmount"], order=(("claim_claimline_id", True),))
     return out.select("claim_id", "patient_id", "claimStatus",
                       decode_epoch_micros("serviceFromDate").alias("serviceFromDate"),
                       decode_epoch_micros("modified_at").alias("modified_at"), "lines")
 
 
+def claim_cdc_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested claims rebuilt from relational change rows of claims and lines, honouring deletes."""
+    ev = feed_events(spark, folder, dedup=False)
+    return assemble_claims(relational_winners(ev, "claim", CLAIM_HEADER, "claim_id"),
+                           relational_winners(ev, "claim_claimline", CLAIM_LINE, "claim_claimline_id"))
+
+
 def claim_line_replace(spark: SparkSession, folder: str, out_dir: str | None = None, write: bool = True) -> DataFrame:
     """Replace claim line elements matched by the latest live relational change for that line."""
     claims = load(spark, folder, "claims")

@@ -135,3 +135,23 @@ def test_activity_fan_out_latest_wins(spark, sf):
                 best[a["id"]] = ((e["sequence"], pos), e["documentKey"]["_id"])
     got = {r.activity_id: r.batch_id for r in C.activity_fan_out(spark, sf, write=False).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_assembly_stream_matches_batch_in_any_order(spark, sf, tmp_path):
+    from docflow.sources.sinks import read_table
+    from docflow.streaming.assembly import assemble_stream
+
+    feed = pq.read_table(os.path.join(sf, "change_feed.parquet"))
+    # reversed arrival: lines tend to come before their claims
+    feed = feed.take(list(range(feed.num_rows - 1, -1, -1)))
+    src = tmp_path / "feed"
+    src.mkdir()
+    n = feed.num_rows
+    for i in range(4):
+        pq.write_table(feed.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4), src / f"part-{i}.parquet")
+    q = assemble_stream(table_stream(spark, str(src), 1), str(tmp_path / "out"), str(tmp_path / "ck"),
+                        trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted(map(tuple, read_table(spark, str(tmp_path / "out" / "claims")).collect()))
+    want = sorted(map(tuple, C.claim_cdc_assembly(spark, sf).collect()))
+    assert got == want
