@@ -67,3 +67,23 @@ ASSET_PARENT_ELEM_MATCH_SQL = """
 SELECT asset_id, customer_id FROM assets
 WHERE len(list_filter(parents, lambda p: p.rtype = 'floor' AND p.value = '3')) > 0
 """
+
+ASSET_GEO_NEAR_SQL = """
+WITH p AS (
+  SELECT asset_id, customer_id, location.coordinates[1] AS lon, location.coordinates[2] AS lat FROM assets
+  WHERE len(location.coordinates) = 2 AND location.coordinates[1] IS NOT NULL AND location.coordinates[2] IS NOT NULL
+), d AS (
+  SELECT asset_id, customer_id,
+         2 * 6378100.0 * asin(sqrt(least(1.0,
+           pow(sin((radians(lat) - radians(41.8781)) / 2), 2)
+           + cos(radians(41.8781)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(-87.6298)) / 2), 2)))) AS distance_m
+  FROM p
+)
+SELECT asset_id, customer_id, distance_m FROM d WHERE distance_m <= 500
+"""
+
+ASSET_PARENT_ANY_MATCH_SQL = """
+SELECT asset_id, customer_id, len(list_filter(parents, lambda p: p.rtype = 'floor' AND p.value = 'floor')) > 0 AS same_element
+FROM assets
+WHERE len(list_filter(parents, lambda p: p.rtype = 'floor')) > 0 AND len(list_filter(parents, lambda p: p.value = 'floor')) > 0
+"""

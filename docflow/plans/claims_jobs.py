@@ -360,3 +360,94 @@ WITH codes AS (
 SELECT code, count(DISTINCT claim_id) AS claims, bool_or(at_claim) AS at_claim, bool_or(NOT at_claim) AS at_line
 FROM codes WHERE code IS NOT NULL GROUP BY code
 """
+
+CLAIM_PROVIDER_EMBED_SQL = """
+SELECT c.claim_id, c.attendingProvider_id,
+       CASE WHEN p.provider_id IS NULL THEN NULL ELSE
+         struct_pack(firstName := p.firstName, lastName := p.lastName, npi := p.npi,
+                     specialtiesType := p.specialties[1].Type) END AS provider
+FROM claims c LEFT JOIN providers p ON c.attendingProvider_id = p.provider_id
+"""
+
+CLAIM_LINE_PAYMENT_FLAT_SQL = """
+WITH l AS (
+  SELECT claim_id, payment,
+         CASE WHEN len(coalesce(claimLine, [])) = 0 THEN [NULL] ELSE claimLine END AS lines,
+         CASE WHEN len(coalesce(claimLine, [])) = 0 THEN [NULL] ELSE range(1, len(claimLine) + 1) END AS lpos
+  FROM claims
+), le AS (
+  SELECT claim_id, payment, unnest(lines) AS line, unnest(lpos) AS line_pos FROM l
+), p AS (
+  SELECT claim_id, line, line_pos,
+         CASE WHEN len(coalesce(payment, [])) = 0 THEN [NULL] ELSE payment END AS pays,
+         CASE WHEN len(coalesce(payment, [])) = 0 THEN [NULL] ELSE range(1, len(payment) + 1) END AS ppos
+  FROM le
+), pe AS (
+  SELECT claim_id, line, line_pos, unnest(pays) AS pay, unnest(ppos) AS payment_pos FROM p
+)
+SELECT claim_id, CAST(line_pos AS INTEGER) AS line_pos, CAST(payment_pos AS INTEGER) AS payment_pos,
+       line.procedureCode AS procedureCode, line.payment.paidAmount AS line_paid,
+       pay.paidAmount AS paidAmount, pay.paidDate AS paidDate
+FROM pe
+"""
+
+CLAIM_PROVIDER_ROLES_SQL = """
+WITH l AS (
+  SELECT claim_id, unnest(claimLine) AS l, unnest(range(1, len(claimLine) + 1)) AS position
+  FROM claims WHERE len(claimLine) > 0
+)
+SELECT l.claim_id, CAST(l.position AS INTEGER) AS position,
+       a.firstName || ' ' || a.lastName AS attending_name, a.npi AS attending_npi,
+       o.firstName || ' ' || o.lastName AS ordering_name, o.npi AS ordering_npi,
+       r.firstName || ' ' || r.lastName AS referring_name, r.npi AS referring_npi,
+       p.firstName || ' ' || p.lastName AS operating_name, p.npi AS operating_npi
+FROM l
+LEFT JOIN providers a ON l.l.attendingProvider_id = a.provider_id
+LEFT JOIN providers o ON l.l.orderingProvider_id = o.provider_id
+LEFT JOIN providers r ON l.l.referringProvider_id = r.provider_id
+LEFT JOIN providers p ON l.l.operatingProvider_id = p.provider_id
+"""
+
+CLAIMS_CONSTRAINT_REPORT_SQL = """
+SELECT 'claim_id unique' AS "check", claim_id AS key_value, count(*) AS rows FROM claims GROUP BY claim_id HAVING count(*) > 1
+UNION ALL
+SELECT 'member_id unique', member_id, count(*) FROM members GROUP BY member_id HAVING count(*) > 1
+UNION ALL
+SELECT 'claim.patient_id -> member', patient_id, count(*) FROM claims
+WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT member_id FROM members WHERE member_id IS NOT NULL) GROUP BY patient_id
+UNION ALL
+SELECT 'claim.attendingProvider_id -> provider', attendingProvider_id, count(*) FROM claims
+WHERE attendingProvider_id IS NOT NULL AND attendingProvider_id NOT IN (SELECT provider_id FROM providers) GROUP BY 2
+UNION ALL
+SELECT 'claimline.orderingProvider_id -> provider', ref, count(*) FROM
+  (SELECT unnest(claimLine).orderingProvider_id AS ref FROM claims)
+WHERE ref IS NOT NULL AND ref NOT IN (SELECT provider_id FROM providers) GROUP BY 2
+UNION ALL
+SELECT 'member.primaryProvider_id -> provider', primaryProvider_id, count(*) FROM members
+WHERE primaryProvider_id IS NOT NULL AND primaryProvider_id NOT IN (SELECT provider_id FROM providers) GROUP BY 2
+"""
+
+MEMBER_CLAIMS_LOOKUP_SQL = """
+SELECT m.member_id, CAST(count(c.claim_id) AS INTEGER) AS claim_count,
+       coalesce(list(struct_pack(claim_id := c.claim_id, claimStatus := c.claimStatus, serviceFromDate := c.serviceFromDate)
+                     ORDER BY c.serviceFromDate DESC NULLS LAST, c.claim_id) FILTER (WHERE c.claim_id IS NOT NULL), []) AS claims
+FROM members m LEFT JOIN claims c ON c.patient_id = m.member_id GROUP BY m.member_id
+"""
+
+PROVIDER_CLAIMS_EMBED_SQL = """
+SELECT p.provider_id, CAST(count(c.claim_id) AS INTEGER) AS claim_count,
+       coalesce(list(struct_pack(claim_id := c.claim_id, patient_id := c.patient_id, claimStatus := c.claimStatus,
+                                 serviceFromDate := c.serviceFromDate)
+                     ORDER BY c.serviceFromDate DESC NULLS LAST, c.claim_id) FILTER (WHERE c.claim_id IS NOT NULL), []) AS claims
+FROM providers p LEFT JOIN claims c ON c.attendingProvider_id = p.provider_id GROUP BY p.provider_id
+"""
+
+CLAIM_PATIENT_COPY_DOWN_SQL = """
+SELECT c.claim_id, c.patient_id,
+       struct_pack(firstName := m.firstName, lastName := m.lastName, dateOfBirth := m.dateOfBirth,
+                   city := list_filter(m.Address, lambda a: a.name = 'main')[1].city,
+                   state := list_filter(m.Address, lambda a: a.name = 'main')[1].state,
+                   postalCode := list_filter(m.Address, lambda a: a.name = 'main')[1].postalCode) AS patient,
+       '2.0' AS version
+FROM claims c JOIN members m ON c.patient_id = m.member_id
+"""

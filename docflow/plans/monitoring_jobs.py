@@ -92,3 +92,29 @@ SELECT host, ns, sample_ts,
        CASE WHEN rn = 1 THEN 0 ELSE q - pq END AS query_delta
 FROM l
 """
+
+COLLECTION_GROWTH_ALERTS_SQL = """
+WITH s AS (SELECT DISTINCT ON (ns, sample_ts) * FROM collection_stats),
+w AS (
+  SELECT * FROM s WHERE
+    (sample_ts > TIMESTAMPTZ '2024-06-13 00:00:00+00' - INTERVAL 10 MINUTE AND sample_ts < TIMESTAMPTZ '2024-06-13 00:00:00+00')
+    OR (sample_ts > TIMESTAMPTZ '2024-06-06 00:00:00+00' - INTERVAL 10 MINUTE AND sample_ts < TIMESTAMPTZ '2024-06-06 00:00:00+00')
+), g AS (
+  SELECT ns, arg_min(sample_ts, sample_ts) AS prev_ts, arg_min(total_size, sample_ts) AS prev_size,
+         arg_max(sample_ts, sample_ts) AS cur_ts, arg_max(total_size, sample_ts) AS cur_size,
+         arg_min(meta.criticality, sample_ts) AS criticality, arg_max(meta.busyness, sample_ts) AS busyness
+  FROM w GROUP BY ns
+)
+SELECT ns, prev_ts, prev_size, cur_ts, cur_size,
+       CASE WHEN prev_size = 0 THEN NULL ELSE (cur_size - prev_size) / prev_size END AS growth, criticality, busyness
+FROM g WHERE cur_size > 1000000000 AND prev_size <> 0 AND (cur_size - prev_size) / prev_size > 0.10
+"""
+
+INDEX_SIZE_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT ON (ns, sample_ts) ns, sample_ts, index_sizes FROM collection_stats),
+e AS (SELECT ns, sample_ts, unnest(map_entries(index_sizes)) AS kv FROM s)
+SELECT ns, sample_ts,
+       replace(replace(replace(replace(kv.key, ':', '-'), '.', '_'), '@', ''), ',', '') AS index_name,
+       sum(kv.value) AS size_bytes
+FROM e GROUP BY 1, 2, 3
+"""

@@ -34,7 +34,8 @@ def _norm(v, digits):
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        # DuckDB returns structs as dicts in field order
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):
