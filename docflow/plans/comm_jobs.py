@@ -36,9 +36,9 @@ def comm_schema(spark: SparkSession, folder: str) -> str:
 
 
 def rekey_messages(decoded: DataFrame) -> DataFrame:
-    """Keep the source id as ``old_id``; the new key is the sixth ``^`` field of the identifier."""
+    """Keep the source id as ``old_id``; the new key is the sixth ``^`` field of the identifier (null if absent)."""
     m = F.col("__msg")
-    return decoded.select(F.split_part(m["cmnctn_identifier"], F.lit("^"), F.lit(6)).alias("taxonomy_id"),
+    return decoded.select(F.get(F.split(m["cmnctn_identifier"], r"\^", -1), 5).alias("taxonomy_id"),
                           m["_id"].alias("old_id"), m["constituent_identifier"].alias("constituent_identifier"),
                           m["campaign_name"].alias("campaign_name"),
                           m["cmnctn_last_updated_dt"].alias("cmnctn_last_updated_dt"))

@@ -186,3 +186,25 @@ def test_paragraph_parser_on_made_up_html():
     page = ('<html><head><script>var t="</p>";</script></head><body><P class="x">Fish &amp; <b>chips</b>\n  here'
             '<p>second<br>line<div>block</div><p>   </p><p>caf&eacute; &#38; bar</p></body></html>')
     assert _paragraph_texts(page) == ["Fish & chips here", "secondline", "café & bar"]
+
+
+def test_passage_split_brute_force(spark, odd):
+    from docflow.plans import landing_jobs
+
+    want = []
+    for d in rows(odd, "documents"):
+        if d["text"] is None:
+            continue
+        paras = [p for p in re.split(r"\r?\n[ \t\f\v\r]*\n\s*", d["text"])]
+        kept = []
+        for p in paras:
+            sents = [s.replace("\r\n", " ").replace("\n", " ").strip()
+                     for s in re.split(r"(?<=[.!?])(?=\s|$)|(?<=[。！？])", p)]
+            sents = [s for s in sents if s]
+            if sents:
+                kept.append(sents)
+        for i, ss in enumerate(kept):
+            for j, s in enumerate(ss):
+                want.append((d["doc_id"], i + 1, j + 1, s))
+    got = sorted(tuple(r) for r in landing_jobs.document_passage_split(spark, odd).collect())
+    assert got == sorted(want)

@@ -120,3 +120,22 @@ def test_bucket_stream_equals_batch(spark, sf, tmp_path):
     stream = sorted(map(tuple, stream_jobs.telemetry_bucket_stream(spark, sf, out_dir=str(tmp_path)).collect()))
     assert stream == batch
     assert not any(math.isnan(x) for r in batch for x in r[2])
+
+
+def test_asset_state_merge_brute_force(spark, odd, tmp_path):
+    state = defaultdict(dict)
+    upd_at = {}
+    for dev, k, lit, ts, upd in expected_state(odd, datetime(2024, 6, 1)):
+        state[dev][k] = (lit, ts)
+        upd_at[dev] = upd
+    want = []
+    for a in rows(odd, "assets"):
+        stored = {k: (v["value"], naive(v["ts"])) for k, v in dict(a["current_state"] or []).items()}
+        at = naive(a["updated_at"])
+        dev = a["device_id"]
+        if dev in upd_at and (at is None or upd_at[dev] > at):
+            stored.update(state[dev])
+            at = upd_at[dev]
+        want += [(a["asset_id"], k, v[0], v[1], at) for k, v in stored.items()]
+    got = [tuple(r) for r in J.asset_state_merge(spark, odd, out_dir=str(tmp_path)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
