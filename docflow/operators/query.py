@@ -135,14 +135,25 @@ def unwind(df: DataFrame, path: str, keep_empty: bool = False, index: str | None
     return df.select(*others, fn(path).alias(out_name))
 
 
-def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
+def sample_n(df: DataFrame, n: int, key: str, seed: int, prefilter_above: int = 100_000) -> DataFrame:
     """Exactly ``min(n, rows)`` rows chosen by a seeded hash of the key.
 
     Every row gets a uniform pseudo-random rank from ``xxhash64(seed, key)``; the n smallest
-    ranks win.  ``orderBy().limit()`` plans as a per-partition top-n, so no full sort.
+    ranks win.  ``orderBy().limit()`` plans as a per-partition top-n.  For a large n the
+    rows are first cut to a hash range expected to hold about 1.2 n rows (checked, with a
+    fall-back to the full ordering), so the final sort never sees the whole table.
     """
     r = F.xxhash64(F.lit(seed), F.col(key))
-    return df.withColumn("__r", r).orderBy("__r", key).limit(n).drop("__r")
+    ranked = df.withColumn("__r", r)
+    if n > prefilter_above:
+        total = df.count()
+        if total > 2 * n:
+            frac = min(1.0, 1.2 * n / total + 10.0 / total ** 0.5)
+            cut = -(2 ** 63) + int(frac * 2 ** 64)
+            near = ranked.filter(F.col("__r") < F.lit(cut))
+            if near.count() >= n:
+                ranked = near
+    return ranked.orderBy("__r", key).limit(n).drop("__r")
 
 
 def geo_distance_m(lon: Column, lat: Column, center_lon: float, center_lat: float,

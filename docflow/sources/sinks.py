@@ -175,15 +175,19 @@ def export_csv(df: DataFrame, key: str, n_files: int, path: str, drop: Sequence[
             .select("file_no", "first_card", "last_card", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
 
-def write_clustered(df: DataFrame, path: str, time: str, keys: Sequence[str], date_col: str = "reading_date") -> str:
+def write_clustered(df: DataFrame, path: str, time: str, keys: Sequence[str], date_col: str = "reading_date",
+                    partitions: int | None = None) -> str:
     """Lay a table out by UTC date partitions, sorted within files by series key and time.
 
     Date partitions prune time-range scans; sorting by key then time gives tight Parquet
-    min/max statistics so key filters skip row groups.
+    min/max statistics so key filters skip row groups.  Rows are range-partitioned on
+    (date, key, time), so a large day, or one device's share of it, spreads over many
+    tasks and files instead of landing in one.
     """
     out = df.withColumn(date_col, F.to_date(F.col(time)))
-    (out.repartition(date_col).sortWithinPartitions(*keys, time)
-     .write.mode("errorifexists").partitionBy(date_col).parquet(path))
+    order = [date_col, *keys, time]
+    parted = out.repartitionByRange(partitions, *order) if partitions else out.repartitionByRange(*order)
+    parted.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy(date_col).parquet(path)
     return path
 
 
