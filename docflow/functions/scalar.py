@@ -134,3 +134,25 @@ def bind(fn, **values: Column) -> Column:
     """
     bundle = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
     return F.element_at(F.transform(bundle, fn), 1)
+
+
+def decode_epochs(df, suffixes=("date", "_at")):
+    """Columns whose names end in one of ``suffixes`` hold epoch microseconds: make them timestamps (ms precision)."""
+    cols = {c: decode_epoch_micros(F.col(c)) for c, t in df.dtypes
+            if any(c.endswith(s) for s in suffixes) and t in ("bigint", "int")}
+    return df.withColumns(cols) if cols else df
+
+
+def to_entries(obj) -> Column:
+    """``$objectToArray``: map to array of (key, value) structs."""
+    return F.map_entries(_c(obj))
+
+
+def from_entries(array) -> Column:
+    """``$arrayToObject``: array of (key, value) structs to a map."""
+    return F.map_from_entries(_c(array))
+
+
+def zip_object(keys, values) -> Column:
+    """``$zip`` into an object: two arrays to a map."""
+    return F.map_from_arrays(_c(keys), _c(values))

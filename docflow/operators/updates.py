@@ -70,3 +70,59 @@ def assign_ids(df: DataFrame, prefix: str, base: int, order_by: Sequence[Column]
             .withColumn(seq_col, seq)
             .withColumn(id_col, F.concat(F.lit(prefix), seq.cast("string")))
             .drop("__p", "__i", "__off"))
+
+
+def patch_by_key(target: DataFrame, feed: DataFrame, key: str, field: str, mode: str = "subdoc",
+                 order: Sequence[tuple[str, bool]] = (), as_of=None, by: str | None = None) -> DataFrame:
+    """Apply a keyed feed to a table: as one sub-document (``mode='subdoc'``, one feed row per key)
+    or as array additions (``mode='array'``: feed rows appended when not already present).
+
+    Touched rows get ``updated_at`` / ``updated_by`` stamps when given; feed keys missing from
+    the target are ignored.
+    """
+    from docflow.operators.query import add_to_set
+    from docflow.operators.reshape import sort_structs
+
+    payload = [c for c in feed.columns if c != key]
+    body = F.struct(*payload)
+    if mode == "subdoc":
+        right = feed.select(key, body.alias("__new")).dropDuplicates([key])
+        merged = F.coalesce(F.col("__new"), F.col(field)) if field in target.columns else F.col("__new")
+    elif mode == "array":
+        arr = F.collect_set(body)
+        right = feed.groupBy(key).agg((sort_structs(arr, order) if order else F.array_sort(arr)).alias("__new"))
+        merged = F.when(F.col("__new").isNull(), F.col(field)).otherwise(add_to_set(F.col(field), F.col("__new"))) \
+            if field in target.columns else F.coalesce(F.col("__new"), F.array().cast(right.schema["__new"].dataType))
+    else:
+        raise ValueError(mode)
+    out = target.join(right, key, "left")
+    touched = F.col("__new").isNotNull()
+    out = out.withColumn(field, merged)
+    if as_of is not None:
+        out = out.withColumn("updated_at", F.when(touched, _lit(as_of)).otherwise(F.col("updated_at")))
+    if by is not None:
+        out = out.withColumn("updated_by", F.when(touched, F.lit(by)).otherwise(F.col("updated_by")))
+    return out.drop("__new")
+
+
+def replace_element(df: DataFrame, key: str, array: str, updates: DataFrame, element_key: str,
+                    element_id: Column | None = None) -> DataFrame:
+    """Positional update: array elements whose id matches an update row take its fields.
+
+    ``updates`` holds ``(key, element id, field...)``; ``element_id`` computes an element's id
+    from the element (default its ``element_key`` field).  Order and length are kept.
+    """
+    fields = [c for c in updates.columns if c not in (key, element_key)]
+    upd = updates.groupBy(key).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.col(element_key), F.struct(*fields)))).alias("__u"))
+    j = df.join(upd, key, "left")
+
+    def fix(e: Column) -> Column:
+        eid = element_id if element_id is not None else e[element_key]
+        new = F.when(F.col("__u").isNotNull(), F.try_element_at(F.col("__u"), eid))
+        patched = e
+        for f in fields:
+            patched = patched.withField(f, new[f])
+        return F.when(new.isNotNull(), patched).otherwise(e)
+
+    return j.withColumn(array, F.transform(array, fix)).drop("__u")
