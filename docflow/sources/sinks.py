@@ -1,9 +1,11 @@
 """Sinks: table snapshots, upserts, materialized views, range exports and JDBC loads.
 
-Parquet has no ``MERGE``; a table here is a folder of snapshot directories plus a
-``_CURRENT`` pointer.  A write goes to a new snapshot and then replaces the pointer in one
-rename, so readers never see a half-written table and a job never overwrites the path
-it is reading.
+Parquet has no ``MERGE``; a table here is a folder of snapshot directories plus an
+append-only commit log ``_POINTER/v-<n>``, each entry naming a snapshot (and the stream
+batch it applied).  A write goes to a new snapshot directory, then adds the next log entry
+with one rename; the highest entry is current.  Readers never see a half-written table,
+a job never overwrites the path it is reading, and nothing is ever deleted: superseded
+snapshots stay until an operator's retention job removes them.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+POINTER = "_POINTER"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
@@ -41,14 +43,32 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def _pointer(spark: SparkSession, table_path: str) -> tuple[str | None, int | None]:
-    text = _read_text(spark, f"{table_path}/{POINTER}")
+def _versions(spark: SparkSession, table_path: str) -> list[int]:
+    fs, hpath, jvm = _fs(spark, f"{table_path}/{POINTER}")
+    if not fs.exists(hpath):
+        return []
+    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
+                  if st.getPath().getName().startswith("v-"))
+
+
+def _entry(spark: SparkSession, table_path: str, version: int) -> tuple[str | None, int | None]:
+    text = _read_text(spark, f"{table_path}/{POINTER}/v-{version:020d}")
     if not text:
         return None, None
     name, _, batch = text.partition(" ")
     return name, (int(batch) if batch else None)
 
 
+def _pointer(spark: SparkSession, table_path: str) -> tuple[str | None, int | None]:
+    versions = _versions(spark, table_path)
+    return _entry(spark, table_path, versions[-1]) if versions else (None, None)
+
+
+def committed_snapshots(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of every snapshot ever made current, in commit order."""
+    return [n for n in (_entry(spark, table_path, v)[0] for v in _versions(spark, table_path)) if n]
+
+
 def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
     """Path of the table's current snapshot, or None for a table never written."""
     name, _ = _pointer(spark, table_path)
@@ -80,14 +100,21 @@ def stage_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] =
 
 
 def commit_snapshot(spark: SparkSession, table_path: str, name: str, batch_id: int | None = None) -> str:
-    """Make a staged snapshot current by replacing the pointer in one rename."""
+    """Make a staged snapshot current: add the next commit-log entry with one rename.
+
+    The rename fails if another writer took the same version, so concurrent commits
+    conflict instead of silently overwriting each other.
+    """
+    versions = _versions(spark, table_path)
+    nxt = (versions[-1] + 1) if versions else 1
     tmp = f"{table_path}/.{POINTER}-{uuid.uuid4().hex}"
     _write_text(spark, tmp, name if batch_id is None else f"{name} {batch_id}")
     fs, src, jvm = _fs(spark, tmp)
-    dst = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{POINTER}")
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(src, dst)
+    log_dir = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{POINTER}")
+    fs.mkdirs(log_dir)
+    dst = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{POINTER}/v-{nxt:020d}")
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"concurrent commit to {table_path} (version {nxt})")
     return f"{table_path}/{name}"
 
 
@@ -101,9 +128,18 @@ def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] =
     return commit_snapshot(df.sparkSession, table_path, name, batch_id)
 
 
-def write_documents(df: DataFrame, target: str, mode: str = "append", format: str = "parquet") -> None:
-    """Append documents in bulk, or replace the target with a result."""
+def write_documents(df: DataFrame, target: str, mode: str = "append", format: str = "parquet") -> str:
+    """Append documents in bulk, or replace the target's contents with a result (``mode='replace'``).
+
+    Replacing writes a new snapshot of a snapshot table (see ``write_snapshot``), so the
+    previous contents are never deleted or overwritten in place.
+    """
+    if mode == "replace":
+        return write_snapshot(df, target)
+    if mode not in ("append", "errorifexists"):
+        raise ValueError("mode must be 'append', 'errorifexists' or 'replace'")
     df.write.mode(mode).format(format).save(target)
+    return target
 
 
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -197,13 +233,14 @@ def write_tables(tables: dict[str, DataFrame], url: str, order: Sequence[str],
                  batchsize: int = 10_000, properties: dict[str, str] | None = None) -> dict[str, str]:
     """Create and bulk-load a table family over JDBC, parents first.
 
-    Tables are created by Spark with declared column types, then primary and foreign keys
-    are declared with plain DDL through the driver's own connection.  Returns the DDL run.
+    Tables are created by Spark with declared column types (an existing table is an error,
+    never dropped), then primary and foreign keys are declared with plain DDL through the
+    driver's own connection.  Returns the DDL run.
     """
     props = dict(properties or {})
     ddl = {}
     for name in order:
-        tables[name].write.mode("overwrite").option("batchsize", batchsize).jdbc(url, name, properties=props)
+        tables[name].write.mode("errorifexists").option("batchsize", batchsize).jdbc(url, name, properties=props)
     spark = next(iter(tables.values())).sparkSession
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url)

@@ -18,7 +18,9 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
     Each micro-batch folds its applying events into the stored state (tombstones kept, so
     replays never revive deleted rows), rewrites the touched namespaces' tables, and
     appends audit rows.  The checkpoint commits the stream position after these writes;
-    batch ids make a replayed batch a no-op.  The default trigger flushes every 10
+    batch ids make a replayed batch a no-op, and a sequence high-water mark drops replayed
+    events (the source must deliver in sequence order, as change streams do; the batch
+    functions in ``docflow.operators.cdc`` accept any order).  The default trigger flushes every 10
     seconds; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` on the source bounds a batch.
     """
     state_path = f"{target_root}/state"
@@ -28,9 +30,16 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
         done = sinks.last_batch(spark, state_path)
         if done is not None and batch_id <= done:
             return
+        current = sinks.current_snapshot(spark, state_path)
+        mark = None
+        if current is not None:
+            mark = spark.read.parquet(f"{target_root}/marks/{current.rsplit('/', 1)[-1]}").first()["mark"]
         ev = C.events(batch)
         if excluded:
             ev = ev.filter(~F.col("ns_name").isin(list(excluded)))
+        if mark is not None:
+            # the feed delivers in sequence order, so anything at or below the mark is a replay
+            ev = ev.filter(F.col("sequence") > F.lit(mark))
         changes = C.applying(ev, excluded)
         old = sinks.read_table(spark, state_path)
         # 1. audit rows; documents removed by deletes may come from earlier batches
@@ -44,9 +53,14 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
                                       F.split_part("ns", F.lit("."), F.lit(2)).alias("coll")).alias("ns")))
             log_in = ev.select("sequence", "op", "ns_name", "doc_id", "fullDocument", "ns").unionByName(prior)
         log = C.audit_log(log_in).join(ev.select("sequence"), "sequence", "left_semi")
-        log.write.mode("overwrite").parquet(f"{target_root}/audit_log/batch_id={batch_id}")
-        # 2. new state, staged; 3. touched namespace tables; 4. commit the state (marks the batch done)
+        # 2. new state, staged; its unique name also names this attempt's audit rows and
+        #    sequence mark, which count only once the state commit makes the attempt history
         name = sinks.stage_snapshot(C.replicate_state(changes, old), state_path)
+        log.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{target_root}/audit/{name}")
+        new_mark = ev.agg(F.max("sequence").alias("m")).first()["m"]
+        top = max(x for x in (mark, new_mark, -1) if x is not None)
+        spark.createDataFrame([(top,)], "mark long").write.mode("errorifexists").parquet(f"{target_root}/marks/{name}")
+        # 3. touched namespace tables; 4. commit the state (marks the batch done)
         state = spark.read.parquet(f"{state_path}/{name}")
         for row in changes.select("ns_name").distinct().collect():
             ns = row["ns_name"]
@@ -60,3 +74,10 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
 def read_state(spark, target_root: str) -> DataFrame | None:
     st = sinks.read_table(spark, f"{target_root}/state")
     return None if st is None else C.live_rows(st)
+
+
+def read_audit(spark, target_root: str) -> DataFrame | None:
+    """Audit rows of every committed batch (attempts that never committed are ignored)."""
+    names = sinks.committed_snapshots(spark, f"{target_root}/state")
+    paths = [f"{target_root}/audit/{n}" for n in names]
+    return spark.read.parquet(*paths) if paths else None

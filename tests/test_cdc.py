@@ -72,6 +72,11 @@ def test_stream_replication_resumes_and_ignores_replays(spark, sf, tmp_path):
     assert got == want
     per_ns = {d.name[3:] for d in (tmp_path / "targets").iterdir() if d.name.startswith("ns=")}
     assert per_ns == {ns for ns, _ in want}
+    # the audit log of committed batches equals the batch log: a delete sees documents of earlier batches
+    from docflow.streaming.replication import read_audit
+
+    got_log = sorted((r.sequence, r.op, r.ns, r.coll, r.document) for r in read_audit(spark, root).collect())
+    assert got_log == sorted(replay(events(sf))[1])
 
 
 def claim_versions(folder):
