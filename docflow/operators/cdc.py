@@ -86,11 +86,10 @@ def replication_lag(feed: DataFrame) -> DataFrame:
     per_ns = (feed.withColumn("ns_name", F.concat_ws(".", F.col("ns.db"), F.col("ns.coll")))
               .groupBy("ns_name").agg(F.max("clusterTime").alias("last_read"),
                                       F.count_distinct("sequence").alias("changes")))
-    head = per_ns.agg(F.max("last_read").alias("head"))
-    # the head is one row: broadcast it on a constant key
-    out = per_ns.withColumn("__one", F.lit(1)).join(F.broadcast(head.withColumn("__one", F.lit(1))), "__one")
-    lag = (F.unix_micros("head") - F.unix_micros("last_read")) / F.lit(1_000_000.0)
-    return out.select(F.col("ns_name").alias("ns"), "last_read", lag.alias("lag_seconds"), "changes")
+    # the head is one value: compute it first and use it as a literal
+    head = feed.agg(F.max("clusterTime").alias("h")).first()["h"]
+    lag = (F.unix_micros(F.lit(head)) - F.unix_micros("last_read")) / F.lit(1_000_000.0)
+    return per_ns.select(F.col("ns_name").alias("ns"), "last_read", lag.alias("lag_seconds"), "changes")
 
 
 def versions(ev: DataFrame, ns: str) -> DataFrame:
