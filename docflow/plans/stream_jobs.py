@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docflow.plans.common import load, run_dir
-from docflow.sources import sinks
 from docflow.streaming import state as St
 from docflow.streaming.sources import table_stream
 
@@ -21,7 +20,7 @@ def device_state_stream(spark: SparkSession, folder: str, out_dir: str | None =
     readings = St.flat_readings(table_stream(spark, _table_path(folder, "telemetry")))
     q = St.track_state(readings, f"{base}/state", f"{base}/checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
-    state = sinks.read_table(spark, f"{base}/state")
+    state = St.read_state(spark, f"{base}/state")
     return St.with_updated_at(state).select("device_id", "measure", "value", "ts", "updated_at")
 
 
@@ -32,4 +31,4 @@ def telemetry_bucket_stream(spark: SparkSession, folder: str, out_dir: str | Non
     readings = St.flat_readings(table_stream(spark, _table_path(folder, "telemetry")))
     q = St.append_buckets(readings, f"{base}/buckets", f"{base}/checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
-    return St.finish_buckets(sinks.read_table(spark, f"{base}/buckets"))
+    return St.finish_buckets(St.read_buckets(spark, f"{base}/buckets"))

@@ -283,3 +283,71 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_colu
         if f.dataType.typeName() == "date":
             df = df.withColumn(f.name, F.col(f.name).cast("timestamp"))
     return df
+
+
+# ---------------------------------------------------------------- bucketed tables
+#
+# Stream state that is merged batch after batch is split by a hash of its key.  A commit
+# names a small manifest (bucket -> data folder holding that bucket's current rows); a
+# batch rewrites only the buckets its keys fall in and every other bucket keeps pointing
+# at the folder written by an earlier batch.
+
+BUCKET = "__bucket"
+
+
+def _manifest(spark: SparkSession, table_path: str) -> dict[int, str]:
+    name, _ = _pointer(spark, table_path)
+    if not name:
+        return {}
+    rows = spark.read.json(f"{table_path}/manifests/{name}").collect()
+    return {int(r["bucket"]): r["folder"] for r in rows}
+
+
+def read_bucketed(spark: SparkSession, table_path: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
+    """Current rows of a bucketed table (optionally only some buckets)."""
+    man = _manifest(spark, table_path)
+    paths = [f"{folder}/{BUCKET}={b}" for b, folder in sorted(man.items()) if buckets is None or b in buckets]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def stage_bucketed(source: DataFrame, table_path: str, keys: Sequence[str], merge, buckets: int = 64) -> str:
+    """Merge ``source`` into the buckets it touches and stage a new manifest; returns its name.
+
+    ``merge(old, new)`` combines the touched buckets' current rows (or None) with the new
+    rows.  Only touched buckets are read and written.
+    """
+    spark = source.sparkSession
+    man = _manifest(spark, table_path)
+    src = source.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = sorted(r[0] for r in src.select(BUCKET).distinct().collect())
+    old = read_bucketed(spark, table_path, [b for b in touched if b in man]) if man else None
+    merged = merge(old, src.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
+    folder = f"{table_path}/data/{uuid.uuid4().hex}"
+    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    fs, hpath, _ = _fs(spark, folder)
+    written = {int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
+               if st.getPath().getName().startswith(f"{BUCKET}=")}
+    # touched buckets left empty by the merge drop out of the manifest
+    new_man = {**{b: f for b, f in man.items() if b not in touched}, **{b: folder for b in written}}
+    name = f"manifest-{uuid.uuid4().hex}.json"
+    spark.createDataFrame(sorted(new_man.items()), "bucket int, folder string").coalesce(1).write.json(
+        f"{table_path}/manifests/{name}")
+    return name
+
+
+def upsert_bucketed(source: DataFrame, table_path: str, keys: Sequence[str], merge=None, buckets: int = 64,
+                    batch_id: int | None = None) -> None:
+    """Merge a batch into a bucketed table and commit it; a replayed ``batch_id`` is a no-op.
+
+    The default merge replaces rows with the same keys (``upsert``).
+    """
+    spark = source.sparkSession
+    done = last_batch(spark, table_path)
+    if batch_id is not None and done is not None and batch_id <= done:
+        return
+    name = stage_bucketed(source, table_path, keys, merge or (lambda old, new: upsert(old, new, keys)), buckets)
+    commit_snapshot(spark, table_path, name, batch_id)

@@ -12,6 +12,11 @@ from docflow.sources import sinks
 DROP_SCHEMA = "claim_id string, claimStatus string, claimStatusText string, updated_at string"
 
 
+def read_store(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Current rows kept by ``watch_drops`` or ``ingest_messages``."""
+    return sinks.read_bucketed(spark, table_path)
+
+
 def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: DataFrame, table_path: str,
                 checkpoint: str, trigger: dict | None = None):
     """Pick up dropped claim-update CSV files every 10 seconds, apply them and archive each file.
@@ -28,16 +33,11 @@ def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: Da
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         b = batch.join(known, "claim_id", "left_semi").withColumn("line_no", F.monotonically_increasing_id())
-        done = sinks.last_batch(spark, table_path)
-        if done is not None and batch_id <= done:
-            return
-        old = sinks.read_table(spark, table_path)
         cur = b.select("claim_id", "claimStatus", "claimStatusText", "updated_at", F.col("path").alias("source_path"),
                        "line_no")
-        if old is not None:
-            cur = old.unionByName(cur)
-        merged = latest_by(cur, ["claim_id"], ["updated_at", "source_path", "line_no"])
-        sinks.write_snapshot(merged, table_path, batch_id=batch_id)
+        sinks.upsert_bucketed(cur, table_path, ["claim_id"], lambda old, new: latest_by(
+            new if old is None else old.unionByName(new), ["claim_id"], ["updated_at", "source_path", "line_no"]),
+            batch_id=batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
@@ -56,12 +56,9 @@ def ingest_messages(spark: SparkSession, messages_dir: str, schema: str, table_p
     stream = spark.readStream.schema("key string, value string, topic string").json(messages_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = sinks.last_batch(spark, table_path)
-        if done is not None and batch_id <= done:
-            return
-        old = sinks.read_table(spark, table_path)
-        merged = upsert_messages(rekey_messages(decode_messages(batch, schema)), old)
-        sinks.write_snapshot(merged, table_path, batch_id=batch_id)
+        rekeyed = rekey_messages(decode_messages(batch, schema))
+        sinks.upsert_bucketed(rekeyed.withColumn("messages", F.lit(1).cast("long")), table_path, ["taxonomy_id"],
+                              lambda old, new: upsert_messages(new.drop("messages"), old), batch_id=batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

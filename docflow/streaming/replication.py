@@ -8,20 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflow.operators import cdc as C
+from docflow.operators.telemetry import latest_by
 from docflow.sources import sinks
 
 
+KEYS = ["ns", "doc_id"]
+
+
+def _latest(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    both = new if old is None else old.unionByName(new)
+    return latest_by(both, KEYS, ["last_sequence"])
+
+
 def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequence[str] = (),
-              trigger: dict | None = None):
+              trigger: dict | None = None, buckets: int = 64):
     """Replicate a change stream into ``<target_root>/state`` and one table per namespace.
 
     Each micro-batch folds its applying events into the stored state (tombstones kept, so
-    replays never revive deleted rows), rewrites the touched namespaces' tables, and
-    appends audit rows.  The checkpoint commits the stream position after these writes;
-    batch ids make a replayed batch a no-op, and a sequence high-water mark drops replayed
-    events (the source must deliver in sequence order, as change streams do; the batch
-    functions in ``docflow.operators.cdc`` accept any order).  The default trigger flushes every 10
-    seconds; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` on the source bounds a batch.
+    replays never revive deleted rows), merges the touched namespaces' tables, and records
+    audit rows.  State and targets are bucketed by key hash: a batch reads and rewrites only
+    the buckets its keys fall in.  The checkpoint commits the stream position after these
+    writes; batch ids make a replayed batch a no-op, and a sequence high-water mark drops
+    replayed events (the source must deliver in sequence order, as change streams do; the
+    batch functions in ``docflow.operators.cdc`` accept any order).  The default trigger
+    flushes every 10 seconds; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` on the
+    source bounds a batch.
     """
     state_path = f"{target_root}/state"
 
@@ -30,10 +41,8 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
         done = sinks.last_batch(spark, state_path)
         if done is not None and batch_id <= done:
             return
-        current = sinks.current_snapshot(spark, state_path)
-        mark = None
-        if current is not None:
-            mark = spark.read.parquet(f"{target_root}/marks/{current.rsplit('/', 1)[-1]}").first()["mark"]
+        current = sinks.committed_snapshots(spark, state_path)
+        mark = spark.read.parquet(f"{target_root}/marks/{current[-1]}").first()["mark"] if current else None
         ev = C.events(batch)
         if excluded:
             ev = ev.filter(~F.col("ns_name").isin(list(excluded)))
@@ -41,30 +50,34 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
             # the feed delivers in sequence order, so anything at or below the mark is a replay
             ev = ev.filter(F.col("sequence") > F.lit(mark))
         changes = C.applying(ev, excluded)
-        old = sinks.read_table(spark, state_path)
+        new_rows = C.replicate_state(changes)
         # 1. audit rows; documents removed by deletes may come from earlier batches
+        keys = ev.select(F.col("ns_name").alias("ns"), "doc_id").distinct()
+        touched = sorted(r[0] for r in keys.select(sinks.bucket_of(KEYS, buckets)).distinct().collect())
+        old = sinks.read_bucketed(spark, state_path, touched)
         log_in = ev
         if old is not None:
-            keys = ev.select(F.col("ns_name").alias("ns"), "doc_id").distinct()
-            prior = (C.live_rows(old).join(keys, ["ns", "doc_id"], "left_semi")
+            prior = (C.live_rows(old).join(keys, KEYS, "left_semi")
                      .select(F.col("last_sequence").alias("sequence"), F.lit("replace").alias("op"),
                              F.col("ns").alias("ns_name"), "doc_id", F.col("document").alias("fullDocument"),
                              F.struct(F.split_part("ns", F.lit("."), F.lit(1)).alias("db"),
                                       F.split_part("ns", F.lit("."), F.lit(2)).alias("coll")).alias("ns")))
             log_in = ev.select("sequence", "op", "ns_name", "doc_id", "fullDocument", "ns").unionByName(prior)
         log = C.audit_log(log_in).join(ev.select("sequence"), "sequence", "left_semi")
-        # 2. new state, staged; its unique name also names this attempt's audit rows and
+        # 2. new state staged; its manifest name also names this attempt's audit rows and
         #    sequence mark, which count only once the state commit makes the attempt history
-        name = sinks.stage_snapshot(C.replicate_state(changes, old), state_path)
+        name = sinks.stage_bucketed(new_rows, state_path, KEYS, _latest, buckets)
         log.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{target_root}/audit/{name}")
         new_mark = ev.agg(F.max("sequence").alias("m")).first()["m"]
         top = max(x for x in (mark, new_mark, -1) if x is not None)
         spark.createDataFrame([(top,)], "mark long").write.mode("errorifexists").parquet(f"{target_root}/marks/{name}")
-        # 3. touched namespace tables; 4. commit the state (marks the batch done)
-        state = spark.read.parquet(f"{state_path}/{name}")
-        for row in changes.select("ns_name").distinct().collect():
-            ns = row["ns_name"]
-            sinks.write_snapshot(C.live_rows(state.filter(F.col("ns") == ns)), f"{target_root}/ns={ns}")
+        # 3. touched namespace tables (live rows only); 4. commit the state (marks the batch done)
+        for row in new_rows.select("ns").distinct().collect():
+            ns = row["ns"]
+            sinks.upsert_bucketed(new_rows.filter(F.col("ns") == ns).drop("ns"), f"{target_root}/ns={ns}", ["doc_id"],
+                                  lambda o, n: latest_by(n if o is None else o.unionByName(n), ["doc_id"],
+                                                         ["last_sequence"]).filter(~F.col("deleted")),
+                                  buckets, batch_id=batch_id)
         sinks.commit_snapshot(spark, state_path, name, batch_id)
 
     return (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -72,10 +85,16 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
 
 
 def read_state(spark, target_root: str) -> DataFrame | None:
-    st = sinks.read_table(spark, f"{target_root}/state")
+    """Live replicated rows of every namespace."""
+    st = sinks.read_bucketed(spark, f"{target_root}/state")
     return None if st is None else C.live_rows(st)
 
 
+def read_namespace(spark, target_root: str, ns: str) -> DataFrame | None:
+    st = sinks.read_bucketed(spark, f"{target_root}/ns={ns}")
+    return None if st is None else st.drop("deleted")
+
+
 def read_audit(spark, target_root: str) -> DataFrame | None:
     """Audit rows of every committed batch (attempts that never committed are ignored)."""
     names = sinks.committed_snapshots(spark, f"{target_root}/state")

@@ -33,15 +33,24 @@ def state_updates(readings: DataFrame) -> DataFrame:
             .select("device_id", "measure", F.col("b.value").alias("value"), F.col("b.ts").alias("ts")))
 
 
+def read_state(spark, table_path: str) -> DataFrame | None:
+    """The stored per-measure state of a ``track_state`` stream."""
+    return sinks.read_bucketed(spark, table_path)
+
+
 def with_updated_at(state: DataFrame) -> DataFrame:
     return state.withColumn("updated_at", F.max("ts").over(Window.partitionBy("device_id")))
 
 
 def track_state(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the stream that keeps ``table_path`` equal to the current per-measure state."""
+    """Start the stream that keeps ``table_path`` equal to the current per-measure state.
+
+    The state store emits each changed (device, measure) with its newest value; the table
+    is bucketed by key hash, so a batch rewrites only the buckets it touches.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_table(batch, table_path, ["device_id", "measure"], batch_id=batch_id)
+        sinks.upsert_bucketed(batch, table_path, ["device_id", "measure"], batch_id=batch_id)
 
     return (state_updates(readings).writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
@@ -57,6 +66,11 @@ def bucket_updates(readings: DataFrame, measure: str = "battery_voltage") -> Dat
     return pts.groupBy("device_id", "bucket_start").agg(F.collect_set(point).alias("__set"))
 
 
+def read_buckets(spark, table_path: str) -> DataFrame | None:
+    """Stored point sets of an ``append_buckets`` stream."""
+    return sinks.read_bucketed(spark, table_path)
+
+
 def finish_buckets(sets: DataFrame) -> DataFrame:
     """Turn stored point sets into bucket rows (ordered points, extremes, last value)."""
     flat = sets.select("device_id", "bucket_start", F.explode("__set").alias("p")).select(
@@ -69,7 +83,7 @@ def append_buckets(readings: DataFrame, table_path: str, checkpoint: str, trigge
     """Start the stream that keeps hourly point sets per device in ``table_path``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_table(batch, table_path, ["device_id", "bucket_start"], batch_id=batch_id)
+        sinks.upsert_bucketed(batch, table_path, ["device_id", "bucket_start"], batch_id=batch_id)
 
     return (bucket_updates(readings).writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())

@@ -72,6 +72,11 @@ def test_stream_replication_resumes_and_ignores_replays(spark, sf, tmp_path):
     assert got == want
     per_ns = {d.name[3:] for d in (tmp_path / "targets").iterdir() if d.name.startswith("ns=")}
     assert per_ns == {ns for ns, _ in want}
+    from docflow.streaming.replication import read_namespace
+
+    for ns in per_ns:
+        rows_ns = {(ns, r.doc_id): (r.document, r.last_sequence) for r in read_namespace(spark, root, ns).collect()}
+        assert rows_ns == {k: v for k, v in want.items() if k[0] == ns}
     # the audit log of committed batches equals the batch log: a delete sees documents of earlier batches
     from docflow.streaming.replication import read_audit
 

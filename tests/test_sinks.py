@@ -40,3 +40,19 @@ def test_snapshot_pointer_and_replayed_batches(spark, tmp_path):
     got = sorted(tuple(r) for r in sinks.read_table(spark, path).collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
     assert sinks.last_batch(spark, path) == 1
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    path = str(tmp_path / "b")
+    rows0 = [(i, f"v{i}") for i in range(200)]
+    sinks.upsert_bucketed(spark.createDataFrame(rows0, "k int, v string"), path, ["k"], buckets=8, batch_id=0)
+    before = sinks._manifest(spark, path)
+    sinks.upsert_bucketed(spark.createDataFrame([(5, "new"), (500, "x")], "k int, v string"), path, ["k"],
+                          buckets=8, batch_id=1)
+    after = sinks._manifest(spark, path)
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 1 <= len(changed) <= 2
+    sinks.upsert_bucketed(spark.createDataFrame([(5, "replayed")], "k int, v string"), path, ["k"], buckets=8,
+                          batch_id=1)
+    got = dict((r.k, r.v) for r in sinks.read_bucketed(spark, path).collect())
+    assert len(got) == 201 and got[5] == "new" and got[500] == "x" and got[7] == "v7"
