@@ -156,3 +156,13 @@ def from_entries(array) -> Column:
 def zip_object(keys, values) -> Column:
     """``$zip`` into an object: two arrays to a map."""
     return F.map_from_arrays(_c(keys), _c(values))
+
+
+def slice_first(array, n: int) -> Column:
+    """``$slice``: the first n elements."""
+    return F.slice(_c(array), 1, n)
+
+
+def compact(array, field: str) -> Column:
+    """``$filter`` dropping elements whose field is null."""
+    return F.filter(_c(array), lambda e: e[field].isNotNull())

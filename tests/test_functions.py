@@ -77,3 +77,20 @@ def test_updates(spark):
     upd = spark.createDataFrame([(1, "b", 20)], "k int, id string, n int")
     got = replace_element(docs, "k", "items", upd, "id").first().items
     assert [(x.id, x.n) for x in got] == [("a", 1), ("b", 20)]
+
+
+def test_readers_and_array_helpers(spark, tmp_path):
+    from docflow.sources.tables import read_csv, read_delimited
+
+    # made-up feed lines for the test, one with a bad number and one with a missing field
+    (tmp_path / "f").mkdir()
+    (tmp_path / "f" / "a.dat").write_text("1|x|5\n2|y|\nbad|z|1\n3|w\n")
+    good, bad = read_delimited(spark, str(tmp_path / "f"), "|", [("id", "bigint", None), ("s", "string", None),
+                                                                  ("n", "int", 0)])
+    assert sorted((r.id, r.s, r.n) for r in good.collect()) == [(1, "x", 5), (2, "y", 0)]
+    assert sorted(r.line_no for r in bad.collect()) == [3, 4]
+    (tmp_path / "c.csv").write_text('a,b\n1,"x, y"\n')
+    assert read_csv(spark, str(tmp_path / "c.csv"), "a int, b string").first() == (1, "x, y")
+    arr = F.array(F.struct(F.lit(1).alias("v")), F.struct(F.lit(None).cast("int").alias("v")))
+    assert len(one(spark, X.compact(arr, "v"))) == 1
+    assert one(spark, X.slice_first(F.array(F.lit(1), F.lit(2), F.lit(3)), 2)) == [1, 2]
