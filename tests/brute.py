@@ -1,4 +1,4 @@
-"""Plain-Python readings of the tables, used as brute-force references in tests."""
+"""Plain-Python readings of the tables, used as brute-force expectations in tests."""
 
 from __future__ import annotations
 

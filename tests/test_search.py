@@ -12,7 +12,7 @@ def toks(text):
     return [t.lower() for t in regex.findall(r"[\p{L}\p{N}]+", text)]
 
 
-def bm25_reference(docs, fields, queries, k=10):
+def bm25_brute_force(docs, fields, queries, k=10):
     stats, tf, dl = {}, {}, {}
     for f in fields:
         present = [(d["id"], toks(str(d[f]))) for d in docs if d[f] is not None]
@@ -42,7 +42,7 @@ def bm25_reference(docs, fields, queries, k=10):
 
 def test_text_search_bm25(spark, sf):
     docs = rows(sf, "communications")
-    want = bm25_reference(docs, S.COMM_FIELDS, S.COMM_QUERIES)
+    want = bm25_brute_force(docs, S.COMM_FIELDS, S.COMM_QUERIES)
     got = [(r.query_id, r.rank, r.id, round(r.score, 6)) for r in S.comm_text_search(spark, sf).collect()]
     assert sorted(got) == sorted(want)
 
@@ -91,8 +91,8 @@ def test_phrase_pattern_and_multi_match(spark, sf):
 
 def test_compound_search(spark, sf):
     docs = rows(sf, "communications")
-    must = {x[2]: x[3] for x in bm25_reference(docs, ["taxonomy_program_name"], [("m", "reminder")], 10 ** 9)}
-    should = {x[2]: x[3] for x in bm25_reference(docs, ["campaign_name"], [("s", "spring")], 10 ** 9)}
+    must = {x[2]: x[3] for x in bm25_brute_force(docs, ["taxonomy_program_name"], [("m", "reminder")], 10 ** 9)}
+    should = {x[2]: x[3] for x in bm25_brute_force(docs, ["campaign_name"], [("s", "spring")], 10 ** 9)}
     lo, hi = datetime(2024, 3, 1), datetime(2024, 4, 30, 23, 59, 59, 999999)
     cand = [d["id"] for d in docs if d["vndr_nm"] == "HXA" and lo <= naive(d["taxonomy_cmnctn_sent_dt"]) <= hi
             and d["id"] in must]
