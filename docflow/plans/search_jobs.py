@@ -119,12 +119,19 @@ def passage_vector_search(spark: SparkSession, folder: str, k: int = 5, lang: st
     return out.select("query_id", "rank", "passage_id", "score")
 
 
-def passage_vector_search_approx(spark: SparkSession, folder: str, k: int = 5, lang: str | None = "en") -> DataFrame:
-    """Approximate top-k: byte-quantized vectors pick candidates, full vectors rescore them."""
+def passage_vector_search_approx(spark: SparkSession, folder: str, k: int = 5, lang: str | None = "en",
+                                 candidates: int = 8) -> DataFrame:
+    """Approximate top-k: byte-quantized vectors pick ``candidates * k`` per query, full vectors rescore them.
+
+    Codes are a quarter of the vector bytes; stored once (``S.quantize``), a search scans
+    only them plus the candidates' full vectors.  ``docflow.operators.vector_index`` offers
+    an inverted-file index for collections whose queries fall near the data's clusters.
+    """
     p = load(spark, folder, "passages").select("passage_id", "lang", "sentence_vec")
     where = F.col("lang") == lang if lang else None
     codes = S.quantize(p, "sentence_vec").select("passage_id", "lang", "code", "scale")
-    out = S.approx_vector_search(codes, p, "passage_id", "sentence_vec", PASSAGE_QUERIES, k, where=where, dim=64)
+    out = S.approx_vector_search(codes, p, "passage_id", "sentence_vec", PASSAGE_QUERIES, k, candidates=candidates,
+                                 where=where, dim=64)
     return out.select("query_id", "rank", "passage_id", "score")
 
 
