@@ -106,3 +106,22 @@ def invert_rankings(rankings: DataFrame, item: str, segment: str, rank: str, hol
     best = rankings.groupBy(item, segment).agg(F.min(rank).alias("best_rank"),
                                                F.count_distinct(holder).alias(f"{holder}s"))
     return top_n_rows(best, [item], [F.col("best_rank").asc(), F.col(segment).asc()], cap)
+
+
+def profile_fields(df: DataFrame, text: str, order: Sequence[str], name: str = "measure") -> DataFrame:
+    """Profile the keys of a JSON-object column: types seen, rows carrying a non-null value,
+    their share of all rows (half-even, 2 decimals) and the current value by ``order``.
+
+    Every row counts toward the total, including rows whose text does not parse.
+    """
+    from docflow.functions.json import json_entries
+
+    n_rows = df.count()
+    e = (df.select(*order, F.explode(json_entries(F.col(text))).alias("e"))
+         .filter(F.col("e.type") != "null"))
+    prof = (e.groupBy(F.col("e.key").alias(name))
+            .agg(F.sort_array(F.collect_set("e.type")).alias("types"),
+                 F.count(F.lit(1)).alias("readings"),
+                 F.max_by(F.col("e.literal"), F.struct(*[F.col(c) for c in order])).alias("current")))
+    return prof.select(name, "types", "readings",
+                       F.bround(F.lit(100.0) * F.col("readings") / F.lit(max(n_rows, 1)), 2).alias("pct"), "current")

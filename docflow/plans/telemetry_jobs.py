@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from docflow.functions.json import json_entries, json_field_double, json_field_int
+from docflow.functions.json import json_field_double, json_field_int
+from docflow.operators.aggregate import profile_fields
 from docflow.operators import telemetry as T
 from docflow.operators.query import page_from, time_slice, top_k
 from docflow.plans.common import load, readings, run_dir, ts
@@ -62,16 +62,7 @@ def telemetry_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def measure_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per dynamic measure key: JSON types seen, readings carrying it, share of readings, current value."""
     t = load(spark, folder, "telemetry").select(*ORDER, "measures")
-    n_rows = t.count()
-    e = (t.select(*ORDER, F.explode(json_entries(F.col("measures"))).alias("e"))
-         .filter(F.col("e.type") != "null"))
-    prof = (e.groupBy(F.col("e.key").alias("measure"))
-            .agg(F.sort_array(F.collect_set("e.type")).alias("types"),
-                 F.count(F.lit(1)).alias("readings"),
-                 F.max_by(F.col("e.literal"), F.struct(*[F.col(c) for c in ORDER])).alias("current")))
-    return prof.select("measure", "types", "readings",
-                       F.bround(F.lit(100.0) * F.col("readings") / F.lit(max(n_rows, 1)), 2).alias("pct"),
-                       "current")
+    return profile_fields(t, "measures", list(ORDER))
 
 
 def device_type_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ micro-batch folds its rows into both tables and re-nests only the claims it touc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docflow.operators import cdc as C
 from docflow.operators.telemetry import latest_by

@@ -2,7 +2,6 @@ import json
 import os
 from collections import defaultdict
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from docflow.plans import cdc_jobs as C
