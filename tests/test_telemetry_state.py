@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from docflow.plans import stream_jobs, telemetry_jobs as J
+from docflow.streaming import state as St
 from tests.brute import json_literal_entries, naive, rows
 
 
@@ -139,3 +140,36 @@ def test_asset_state_merge_brute_force(spark, odd, tmp_path):
         want += [(a["asset_id"], k, v[0], v[1], at) for k, v in stored.items()]
     got = [tuple(r) for r in J.asset_state_merge(spark, odd, out_dir=str(tmp_path)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_streams_resume_without_loss_or_double_count(spark, sf, tmp_path):
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from docflow.streaming.sources import table_stream
+
+    t = pq.read_table(os.path.join(sf, "telemetry.parquet"))
+    t = t.take(pc.sort_indices(t, sort_keys=[("arrival_ts", "ascending")]))
+    src = tmp_path / "src"
+    src.mkdir()
+    n = t.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    pq.write_table(t.slice(cuts[0], cuts[1]), src / "a.parquet")
+    state, buckets = str(tmp_path / "state"), str(tmp_path / "buckets")
+
+    def run():
+        r = St.flat_readings(table_stream(spark, str(src), 1))
+        St.track_state(r, state, str(tmp_path / "ck1"), trigger={"availableNow": True}).awaitTermination()
+        St.append_buckets(r, buckets, str(tmp_path / "ck2"), trigger={"availableNow": True}).awaitTermination()
+
+    run()
+    pq.write_table(t.slice(cuts[1], cuts[2] - cuts[1]), src / "b.parquet")
+    pq.write_table(t.slice(cuts[2], cuts[3] - cuts[2]), src / "c.parquet")
+    pq.write_table(t.slice(0, 500), src / "d-loaded-again.parquet")
+    run()
+    got = _got(St.with_updated_at(St.read_state(spark, state)))
+    assert got == expected_state(sf, None)
+    assert sorted(map(tuple, St.finish_buckets(St.read_buckets(spark, buckets)).collect())) == \
+        sorted(map(tuple, J.telemetry_hour_buckets(spark, sf).collect()))
