@@ -222,3 +222,14 @@ SELECT claim_id, count(*) AS versions,
        coalesce(list_sort(list(DISTINCT t) FILTER (WHERE t IS NOT NULL)), []) AS status_texts
 FROM v GROUP BY claim_id
 """
+
+CLAIM_TIMELINE_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (sequence) documentKey._id AS claim_id, sequence, operationType AS op, fullDocument
+  FROM change_feed WHERE ns.db = 'clinical' AND ns.coll = 'claim' AND fullDocument IS NOT NULL
+)
+SELECT claim_id, CAST(row_number() OVER (PARTITION BY claim_id ORDER BY sequence) AS INTEGER) AS version_no,
+       sequence, op, json_extract_string(fullDocument, '$.claimStatus') AS claimStatus,
+       TRY_CAST(json_extract_string(fullDocument, '$.updated_at') AS TIMESTAMPTZ) AS updated_at
+FROM v
+"""

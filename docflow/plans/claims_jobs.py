@@ -451,3 +451,25 @@ SELECT c.claim_id, c.patient_id,
        '2.0' AS version
 FROM claims c JOIN members m ON c.patient_id = m.member_id
 """
+
+CLAIM_POLL_CHANGES_SQL = """
+SELECT 'claims' AS source, claim_id AS key, modified_at, 'claims_change' AS tag FROM claims
+WHERE modified_at > TIMESTAMPTZ '2024-03-01 00:00:00+00'
+UNION ALL
+SELECT 'members', member_id, modified_at, 'members_change' FROM members
+WHERE modified_at > TIMESTAMPTZ '2024-01-01 00:00:00+00'
+"""
+
+MEMBER_RECENT_PAID_CLAIMS_SQL = """
+WITH c AS (
+  SELECT claim_id, patient_id, claimStatus, serviceFromDate,
+         coalesce(list_sum(list_transform(claimLine, lambda l: coalesce(l.payment.paidAmount, 0.0))), 0.0) AS total_paid
+  FROM claims WHERE claimStatus IN ('Paid', 'Approved')
+)
+SELECT m.member_id, count(c.claim_id) AS paid_claims,
+       coalesce(list(struct_pack(claim_id := c.claim_id, claimStatus := c.claimStatus,
+                                 serviceFromDate := c.serviceFromDate, total_paid := c.total_paid)
+                     ORDER BY c.serviceFromDate DESC NULLS LAST, c.claim_id DESC)
+                FILTER (WHERE c.claim_id IS NOT NULL), [])[1:3] AS recent
+FROM members m LEFT JOIN c ON c.patient_id = m.member_id GROUP BY m.member_id
+"""

@@ -92,3 +92,12 @@ r AS (
 )
 SELECT id, system, party_id, matched, id = min(id) OVER (PARTITION BY party_id, system) AS attached FROM r
 """
+
+SINGLE_VIEW_RECENT_CLAIMS_SQL = """
+WITH m AS (SELECT DISTINCT member_id FROM source_people WHERE system = 'claim_customers')
+SELECT m.member_id, count(c.claim_id) AS total_claims,
+       coalesce(list(struct_pack(claim_id := c.claim_id, serviceFromDate := c.serviceFromDate, claimStatus := c.claimStatus)
+                     ORDER BY c.serviceFromDate DESC NULLS LAST, c.claim_id) FILTER (WHERE c.claim_id IS NOT NULL), [])[1:10]
+         AS recent
+FROM m LEFT JOIN claims c ON c.patient_id = m.member_id GROUP BY m.member_id
+"""

@@ -286,3 +286,26 @@ WHERE reading_ts IS NOT NULL AND reading_ts >= fl
   AND NOT coalesce(server_ts >= fl
        AND epoch(date_trunc('second', server_ts)) - epoch(date_trunc('second', reading_ts)) > 10000, false)
 """
+
+DEVICE_TYPE_COUNTS_SQL = """
+WITH t AS (
+  SELECT CASE WHEN json_valid(measures) AND json_type(measures, '$.device_type_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(measures, '$.device_type_id') AS INTEGER) END AS device_type_id
+  FROM telemetry
+)
+SELECT device_type_id, count(*) AS readings FROM t GROUP BY device_type_id
+"""
+
+DEVICE_CATALOG_BUILD_SQL = """
+WITH r AS (
+  SELECT metadata.device_id AS device_id, metadata.asset_id AS asset_id, metadata.tenant AS tenant, measures,
+         row_number() OVER (PARTITION BY metadata.device_id ORDER BY reading_ts, arrival_ts, reading_id) AS k
+  FROM telemetry
+  WHERE metadata.device_id IS NOT NULL
+    AND reading_ts > TIMESTAMPTZ '2024-05-01 00:00:00+00' AND reading_ts <= TIMESTAMPTZ '2024-06-14 00:00:00+00'
+)
+SELECT device_id, asset_id, tenant,
+       CASE WHEN json_valid(measures) AND json_type(measures, '$.device_type_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(measures, '$.device_type_id') AS INTEGER) END AS device_type_id
+FROM r WHERE k = 1
+"""

@@ -50,7 +50,12 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="docflow-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
+    folder = _LOCAL_DIRS.get(sc.applicationId)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="docflow-")
+        _LOCAL_DIRS[sc.applicationId] = folder
+        sc.setCheckpointDir(folder)
     return folder
+
+
+_LOCAL_DIRS: dict[str, str] = {}
