@@ -164,22 +164,27 @@ def match_people(people: DataFrame, probes: DataFrame, person_key: str, probe_ke
     """Rank candidate people per probe by the number of agreeing fields.
 
     Both sides carry normalized ``last, birth, first, postal`` columns (null never agrees).
-    Candidates come from equi-joins on every *pair* of fields, so a pair needs two agreeing
-    fields to be generated at all: no single common name can fan out into all pairs.
+    Each side is exploded into one row per pair of non-null fields, keyed by (pair, values),
+    and the two sides meet in a single equi-join: a candidate needs two agreeing fields to
+    be generated at all, so no single common name fans out into all pairs.  Rows carry all
+    four fields, so the score needs no further join.
     """
     from itertools import combinations
 
-    cands = None
-    for a, b in combinations(MATCH_FIELDS, min_score):
-        j = (probes.select(probe_key, a, b).join(people.select(person_key, a, b), [a, b])
-             .select(probe_key, person_key))
-        cands = j if cands is None else cands.unionByName(j)
-    pairs = cands.distinct()
-    p = probes.select(probe_key, *[F.col(f).alias(f"p_{f}") for f in MATCH_FIELDS])
-    q = people.select(person_key, *[F.col(f).alias(f"q_{f}") for f in MATCH_FIELDS])
-    scored = pairs.join(p, probe_key).join(q, person_key)
+    pairs = list(combinations(MATCH_FIELDS, min_score))
+
+    def blocks(df: DataFrame, key: str, prefix: str) -> DataFrame:
+        keyed = F.array(*[F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+                                 F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("a"),
+                                          F.col(b).cast("string").alias("b")))
+                          for i, (a, b) in enumerate(pairs)])
+        return (df.select(key, *[F.col(f).alias(prefix + f) for f in MATCH_FIELDS],
+                          F.explode(F.filter(keyed, lambda x: x.isNotNull())).alias("block")))
+
+    joined = blocks(probes, probe_key, "p_").join(blocks(people, person_key, "q_"), "block")
     score = sum(F.coalesce((F.col(f"p_{f}") == F.col(f"q_{f}")).cast("int"), F.lit(0)) for f in MATCH_FIELDS)
-    scored = scored.withColumn("score", score.cast("int")).filter(F.col("score") >= min_score)
+    scored = (joined.select(probe_key, person_key, score.cast("int").alias("score"))
+              .dropDuplicates([probe_key, person_key]).filter(F.col("score") >= min_score))
     w = Window.partitionBy(probe_key).orderBy(F.col("score").desc(), F.col(person_key).asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
