@@ -99,17 +99,43 @@ def lookup_one(df: DataFrame, other: DataFrame, local: str, foreign: str, as_: s
     return df.join(right, F.col(local) == F.col("__fk"), "inner").drop("__fk")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame's optimized plan (no job is run)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the estimated size is within the session's broadcast threshold."""
+    limit = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("b") or 0)
+    return limit > 0 and estimated_bytes(df) <= limit
+
+
 def join_roles(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],
-               fields: dict[str, Column]) -> DataFrame:
+               fields: dict[str, Column], fact_key: Sequence[str] | None = None) -> DataFrame:
     """Join one dimension under several roles with prefixed columns.
 
     ``roles`` maps a prefix to the fact column holding that role's key; ``fields`` maps an
-    output suffix to a Column over the dimension.  Spark decides per join whether the
-    dimension is small enough to broadcast (its size is checked against the threshold).
+    output suffix to a Column over the dimension.  With ``fact_key`` (columns unique per
+    fact row) the role keys are unpivoted into rows, joined to the dimension once and folded
+    back per fact row: one join of the fact side whatever the number of roles.  Without it,
+    one left join per role; Spark decides per join whether the dimension is small enough to
+    broadcast (its size is checked against the threshold).
     """
+    if fact_key:
+        keys = list(fact_key)
+        d = dim.select(F.col(dim_key).alias("__rk"), *[expr.alias(f"__f_{suffix}") for suffix, expr in fields.items()])
+        long = fact.select(*keys, F.explode(F.array(*[F.struct(F.lit(p).alias("role"), F.col(fk).alias("__rk"))
+                                                         for p, fk in roles.items()])).alias("__r"))
+        long = long.select(*keys, "__r.role", "__r.__rk").filter(F.col("__rk").isNotNull())
+        hits = long.join(d, "__rk")
+        folded = hits.groupBy(*keys).agg(*[
+            F.max(F.when(F.col("role") == p, F.col(f"__f_{suffix}"))).alias(f"{p}_{suffix}")
+            for p in roles for suffix in fields])
+        return fact.join(folded, keys, "left")
     out = fact
     for prefix, fk in roles.items():
-        d = dim.select(F.col(dim_key).alias(f"__{prefix}_k"),
+        d = (F.broadcast(dim) if small else dim).select(F.col(dim_key).alias(f"__{prefix}_k"),
                        *[expr.alias(f"{prefix}_{suffix}") for suffix, expr in fields.items()])
         out = out.join(d, F.col(fk) == F.col(f"__{prefix}_k"), "left").drop(f"__{prefix}_k")
     return out

@@ -145,7 +145,7 @@ def claim_provider_roles(spark: SparkSession, folder: str) -> DataFrame:
     providers = load(spark, folder, "providers")
     name = F.concat(F.col("firstName"), F.lit(" "), F.col("lastName"))
     out = R.join_roles(lines, providers, "provider_id", {r: f"{r}_id" for r in ROLES},
-                       {"name": name, "npi": F.col("npi")})
+                       {"name": name, "npi": F.col("npi")}, fact_key=["claim_id", "position"])
     return out.select("claim_id", "position", *[c for r in ROLES for c in (f"{r}_name", f"{r}_npi")])
 
 
