@@ -157,6 +157,15 @@ def device_current_state(spark: SparkSession, folder: str, since: str | None = "
         "device_id", "measure", "value", "ts", "updated_at")
 
 
+def device_state_as_of(spark: SparkSession, folder: str, as_of: str = "2024-06-10T00:00:00Z") -> DataFrame:
+    """Per (device, measure), the newest non-null value with device time at or before ``as_of``.
+
+    The state a device had at a past moment, to compare stored state with history.
+    """
+    r = readings(spark, folder).select("device_id", *ORDER, "measures").filter(F.col("reading_ts") <= ts(as_of))
+    return T.current_state(r).select("device_id", "measure", "value", "ts", "updated_at")
+
+
 def asset_state_merge(spark: SparkSession, folder: str, since: str = "2024-06-01T00:00:00Z",
                       out_dir: str | None = None, write: bool = True) -> DataFrame:
     """Overlay each asset's stored state with its device's newer state; one row per (asset, measure).

@@ -11,12 +11,14 @@ def _order(r):
     return (naive(r["reading_ts"]), naive(r["arrival_ts"]), r["reading_id"])
 
 
-def expected_state(folder, cutoff):
+def expected_state(folder, cutoff, until=None):
     best = {}
     for r in rows(folder, "telemetry"):
         dev = r["metadata"]["device_id"]
         if dev is None or (cutoff and not naive(r["reading_ts"]) > cutoff):
             continue
+        if until and not (naive(r["reading_ts"]) is not None and naive(r["reading_ts"]) <= until):
+            continue
         for k, lit, typ in json_literal_entries(r["measures"]) or []:
             if typ == "null":
                 continue
@@ -173,3 +175,7 @@ def test_streams_resume_without_loss_or_double_count(spark, sf, tmp_path):
     assert got == expected_state(sf, None)
     assert sorted(map(tuple, St.finish_buckets(St.read_buckets(spark, buckets)).collect())) == \
         sorted(map(tuple, J.telemetry_hour_buckets(spark, sf).collect()))
+
+
+def test_state_as_of_brute_force(spark, odd):
+    assert _got(J.device_state_as_of(spark, odd)) == expected_state(odd, None, datetime(2024, 6, 10))
