@@ -117,11 +117,11 @@ def profile_fields(df: DataFrame, text: str, order: Sequence[str], name: str = "
     from docflow.functions.json import json_entries
 
     n_rows = df.count()
-    e = (df.select(*order, F.explode(json_entries(F.col(text))).alias("e"))
+    e = (df.select(*order, F.posexplode(json_entries(F.col(text))).alias("entry_pos", "e"))
          .filter(F.col("e.type") != "null"))
     prof = (e.groupBy(F.col("e.key").alias(name))
             .agg(F.sort_array(F.collect_set("e.type")).alias("types"),
                  F.count(F.lit(1)).alias("readings"),
-                 F.max_by(F.col("e.literal"), F.struct(*[F.col(c) for c in order])).alias("current")))
+                 F.max_by(F.col("e.literal"), F.struct(*[F.col(c) for c in order], F.col("entry_pos"))).alias("current")))
     return prof.select(name, "types", "readings",
                        F.bround(F.lit(100.0) * F.col("readings") / F.lit(max(n_rows, 1)), 2).alias("pct"), "current")

@@ -201,10 +201,14 @@ def bucket_series(df: DataFrame, key: str, time: str, value: str, width: str = "
 
 def measure_candidates(readings: DataFrame, key: str = "device_id", text: str = "measures",
                        order: Sequence[str] = ("reading_ts", "arrival_ts", "reading_id")) -> DataFrame:
-    """One row per (reading, measure) with a non-null JSON value: key, measure, literal and ordering."""
-    return (readings.select(key, *order, F.explode(json_entries(F.col(text))).alias("e"))
+    """One row per (reading, measure) with a non-null JSON value: key, measure, literal and ordering.
+
+    ``entry_pos`` (the key's position in the object) breaks ties within one reading, so a
+    repeated key resolves to its last occurrence.
+    """
+    return (readings.select(key, *order, F.posexplode(json_entries(F.col(text))).alias("entry_pos", "e"))
             .filter(F.col("e.type") != "null")
-            .select(key, *order, F.col("e.key").alias("measure"), F.col("e.literal").alias("value"),
+            .select(key, *order, "entry_pos", F.col("e.key").alias("measure"), F.col("e.literal").alias("value"),
                     F.col("e.type").alias("type")))
 
 
@@ -220,7 +224,7 @@ def current_state(readings: DataFrame, key: str = "device_id", time: str = "read
     cand = measure_candidates(df, key, text, order)
     best = (cand.groupBy(key, "measure")
             .agg(F.max_by(F.struct(F.col("value"), F.col(time).alias("ts")),
-                          F.struct(*[F.col(c) for c in order])).alias("b"))
+                          F.struct(*[F.col(c) for c in order], F.col("entry_pos"))).alias("b"))
             .select(key, "measure", F.col("b.value").alias("value"), F.col("b.ts").alias("ts")))
     return best.withColumn("updated_at", F.max("ts").over(Window.partitionBy(key)))
 

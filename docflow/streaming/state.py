@@ -29,7 +29,7 @@ def state_updates(readings: DataFrame) -> DataFrame:
     cand = measure_candidates(readings.filter(F.col("device_id").isNotNull()), "device_id", "measures", ORDER)
     return (cand.groupBy("device_id", "measure")
             .agg(F.max_by(F.struct(F.col("value"), F.col("reading_ts").alias("ts")),
-                          F.struct(*[F.col(c) for c in ORDER])).alias("b"))
+                          F.struct(*[F.col(c) for c in ORDER], F.col("entry_pos"))).alias("b"))
             .select("device_id", "measure", F.col("b.value").alias("value"), F.col("b.ts").alias("ts")))
 
 
