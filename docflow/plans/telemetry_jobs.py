@@ -22,7 +22,7 @@ def device_recent_readings(spark: SparkSession, folder: str, start: str = "2024-
     Among rows sharing (device, reading time) the latest arrival wins, then the greatest
     reading id.  ``devices`` is a list or DataFrame of device ids; default all devices.
     """
-    r = readings(spark, folder)
+    r = readings(spark, folder).select("device_id", "reading_ts", "reading_id", "arrival_ts", "server_ts", "measures")
     out = T.recent_readings(r, ts(start), ts(end), n=n, devices=devices)
     return out.select("device_id", F.col("rank").cast("int").alias("rank"), "reading_ts", "reading_id",
                       "arrival_ts", "server_ts", "measures")
