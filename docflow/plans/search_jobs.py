@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators import search as S
+from docflow.operators.query import page
 from docflow.plans.common import load, run_dir, ts
 from docflow.sources import sinks
 
@@ -82,7 +85,7 @@ def comm_multi_match(spark: SparkSession, folder: str, query: str = "medicaid re
     """All query terms in one field, a channel phrase and a sent-date range; newest first, one page."""
     comms = load(spark, folder, "communications")
     t = F.col("taxonomy_cmnctn_sent_dt")
-    chan = [w.lower() for w in __import__("re").findall(r"[^\W_]+", channel)]
+    chan = [w.lower() for w in re.findall(r"[^\W_]+", channel)]
     docs = comms.filter((t >= ts(start)) & (t <= ts(end)))
     docs = docs.filter(S.analyze(F.col("taxonomy_cmnctn_format")) == F.array(*[F.lit(w) for w in chan]))
     idx = S.build_text_index(docs.select("id", *MULTI_FIELDS), "id", MULTI_FIELDS,
@@ -91,8 +94,6 @@ def comm_multi_match(spark: SparkSession, folder: str, query: str = "medicaid re
     if ids is not None:
         docs = docs.join(ids, "id", "left_semi")
     order = [t.desc(), F.col("id").asc()]
-    from docflow.operators.query import page
-
     return page(docs.select("id", "taxonomy_cmnctn_sent_dt"), order, offset, size, pos="pos").select(
         F.col("pos").cast("int"), "id", "taxonomy_cmnctn_sent_dt")
 
