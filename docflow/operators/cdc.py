@@ -60,14 +60,14 @@ def live_rows(state: DataFrame) -> DataFrame:
     return state.filter(~F.col("deleted")).drop("deleted")
 
 
-def audit_log(ev: DataFrame) -> DataFrame:
+def audit_log(ev: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """One log row per event; a delete logs the document it removed, or its key if unknown.
 
     The prior document of a delete is the last upsert before it with no delete in between,
     found with a skew-safe ordered look-back per (ns, doc_id).
     """
     is_upsert = F.col("op").isin(*UPSERTS) & F.col("fullDocument").isNotNull()
-    bucket = F.floor(F.col("sequence") / SEQ_BUCKET)
+    bucket = F.floor(F.col("sequence") / seq_bucket)
     keyed = ev.withColumn("__k", F.concat_ws("\u0000", "ns_name", "doc_id"))
     a = last_before(keyed, ["__k"], "sequence", F.when(is_upsert, F.struct("sequence", "fullDocument")),
                     "__up", bucket)
@@ -104,13 +104,13 @@ def json_attrs(text: Column, drop: Sequence[str] = ("_id",)) -> Column:
 
 
 def field_changes(v: DataFrame, key: str, order: str, fields: Sequence[str], base: DataFrame | None = None,
-                  base_key: str | None = None) -> DataFrame:
+                  base_key: str | None = None, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """Old and new values of watched fields between consecutive versions of each key.
 
     The first version compares with the ``base`` row (or with nulls).  Differences are
     null-safe; one row per (key, version, field) that changed.
     """
-    bucket = F.floor(F.col(order) / SEQ_BUCKET)
+    bucket = F.floor(F.col(order) / seq_bucket)
     prev = last_before(v, [key], order, F.struct(*[F.col(f) for f in fields], F.lit(True).alias("__x")), "__prev",
                        bucket)
     if base is not None:
