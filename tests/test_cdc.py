@@ -3,6 +3,7 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from docflow.plans import cdc_jobs as C
 from docflow.streaming.replication import read_state, replicate
@@ -164,3 +165,43 @@ def test_assembly_stream_matches_batch_in_any_order(spark, sf, tmp_path):
     got = sorted(map(tuple, read_table(spark, str(tmp_path / "out" / "claims")).collect()))
     want = sorted(map(tuple, C.claim_cdc_assembly(spark, sf).collect()))
     assert got == want
+
+
+def test_replication_rules_on_built_events(spark):
+    from datetime import datetime, timedelta
+
+    from docflow.operators import cdc as Cop
+
+    t0 = datetime(2024, 6, 14)
+
+    def ev(seq, op, db, coll, key, doc):
+        return (seq, op, {"db": db, "coll": coll}, {"_id": key}, doc, t0 + timedelta(seconds=seq))
+
+    # made-up change events for the test
+    built = [
+        ev(1, "insert", "clinical", "claim", "A", '{"_id":"A","v":1}'),
+        ev(2, "update", "clinical", "claim", "A", None),                 # no document: changes nothing
+        ev(3, "delete", "clinical", "claim", "A", None),
+        ev(4, "replace", "clinical", "claim", "A", '{"_id":"A","v":4}'),  # re-created after the delete
+        ev(5, "delete", "clinical", "claim", "B", None),                 # unknown key
+        ev(6, "insert", "test", "mytest", "T", '{"_id":"T"}'),           # excluded namespace
+        ev(7, "insert", "clinical", "member", "M", '{"_id":"M"}'),
+        ev(7, "insert", "clinical", "member", "M", '{"_id":"M"}'),       # replayed copy
+        ev(8, "update", "clinical", "member", "M", '{"_id":"M","x":2}'),
+        ev(9, "delete", "clinical", "member", "M", None),
+    ]
+    schema = ("sequence long, operationType string, ns struct<db:string,coll:string>, documentKey struct<_id:string>, "
+              "fullDocument string, clusterTime timestamp")
+    feed = spark.createDataFrame(built, schema)
+    state = Cop.live_rows(Cop.replicate_state(Cop.applying(Cop.events(feed, dedup=False), sorted(EXCL))))
+    got = {(r.ns, r.doc_id): (r.document, r.last_sequence) for r in state.collect()}
+    assert got == {("clinical.claim", "A"): ('{"_id":"A","v":4}', 4)}
+    log = sorted(tuple(r) for r in Cop.audit_log(Cop.events(feed).filter(~F.col("ns_name").isin(sorted(EXCL)))).collect())
+    rows_like = [dict(sequence=e[0], operationType=e[1], ns=e[2], documentKey=e[3], fullDocument=e[4]) for e in built]
+    seen, ordered = set(), []
+    for r in sorted(rows_like, key=lambda r: r["sequence"]):
+        if r["sequence"] not in seen:
+            seen.add(r["sequence"])
+            ordered.append(r)
+    assert log == sorted(replay(ordered)[1])
+    assert ('{"_id":"A","v":1}' in [x[4] for x in log if x[0] == 3]) and ('{"_id":"B"}' in [x[4] for x in log if x[0] == 5])
