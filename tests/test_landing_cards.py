@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from docflow.operators.ingest import _paragraph_texts
 from docflow.plans import cards_jobs as K, landing_jobs as L
 from tests.brute import rows
@@ -208,3 +210,29 @@ def test_passage_split_brute_force(spark, odd):
                 want.append((d["doc_id"], i + 1, j + 1, s))
     got = sorted(tuple(r) for r in landing_jobs.document_passage_split(spark, odd).collect())
     assert got == sorted(want)
+
+
+def test_landing_parsers_on_made_up_files(spark):
+    from docflow.sources import landing as Ls
+
+    # made-up landing files for the test
+    border = "#" + "-" * 40
+    notes = ("preamble, not a note\r\n" + border + "\r\n# 13/45/24 bad date\r\n# 2/3/5 Kickoff\r\nbody one\r\n\r\n"
+             + "text " + border + " text\n# only header\n" + border + "\nno header line\n# not header")
+    xml = ("DUMP <ar:archive id='1'><a/></ar:archive>');\nINSERT INTO t VALUES ('<ar:archive id='2'><b>cut"
+           "<ar:archive id='3'></ar:archive>")
+    files = spark.createDataFrame(
+        [("in/notes.txt", notes, None), ("in/x.xml", xml, None), ("in/.hidden", "x", None), ("in/README", "é", None)],
+        "path string, content string, modified_at timestamp")
+    got = [tuple(r) for r in Ls.split_notes(files.filter(F.col("path") == "in/notes.txt")).orderBy("note_no").collect()]
+    assert got == [("in/notes.txt", 1, datetime(2005, 2, 3, 11, 59), "13/45/24 bad date | 2/3/5 Kickoff", "body one\n"),
+                   ("in/notes.txt", 2, None, "only header", ""),
+                   ("in/notes.txt", 3, None, "Generic Meeting", "no header line\n# not header")]
+    recs = [(r.record_no, r.xml, r.complete) for r in
+            Ls.split_xml_archives(files.filter(F.col("path") == "in/x.xml")).orderBy("record_no").collect()]
+    assert recs == [(1, "<ar:archive id='1'><a/></ar:archive>", True), (2, "<ar:archive id='2'><b>", False),
+                    (3, "<ar:archive id='3'></ar:archive>", True)]
+    cat = {r.path: (r.folder, r.name, r.ext, round(r.size_kb, 6)) for r in Ls.file_catalog(files).collect()}
+    assert cat == {"in/notes.txt": ("in", "notes.txt", "txt", round(len(notes.encode()) * 0.001, 6)),
+                   "in/x.xml": ("in", "x.xml", "xml", round(len(xml.encode()) * 0.001, 6)),
+                   "in/README": ("in", "README", "", 0.002)}
