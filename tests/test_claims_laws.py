@@ -155,3 +155,32 @@ def test_message_ingest_stream_matches_batch(spark, sf, tmp_path):
         "taxonomy_id", "old_id", "constituent_identifier", "campaign_name", "messages").collect())
     want = sorted(tuple(r) for r in comm_jobs.comm_message_ingest(spark, sf).collect())
     assert got == want
+
+
+def test_single_view_matching_rules_on_built_people(spark):
+    from docflow.operators.single_view import build_parties, match_sources
+
+    # made-up people for the test
+    cols = ["id", "system", "member_id", "first_name", "last_name", "address1_type", "address1_city",
+            "address2_type", "address2_city"]
+    people = spark.createDataFrame([
+        (5, "provider_info", "M-5", "Ann", "Lee", "home", "X", None, None),
+        (1, "provider_info", "M-1", "Ann", "Lee", None, None, "work", "Y"),
+        (10, "claim_customers", "M-10", "Ann", "Lee", None, None, None, None),
+        (11, "claim_customers", "M-11", "Ann", "Lee", None, None, None, None),
+        (12, "claim_customers", "M-12", "ANN", "LEE", None, None, None, None),
+        (13, "rx_customers", "RX13", "Ann", "Lee ", None, None, None, None),
+        (14, "rx_customers", "RX14", "Ann", "Lee", None, None, None, None),
+    ], "id long, system string, member_id string, first_name string, last_name string, address1_type string, "
+       "address1_city string, address2_type string, address2_city string")
+    got = {r.id: (r.party_id, r.matched, r.attached) for r in
+           match_sources(people, "provider_info", ["claim_customers", "rx_customers"]).collect()}
+    assert got == {10: (1, True, True), 11: (1, True, False), 12: (12, False, True),
+                   13: (13, False, True), 14: (1, True, True)}
+    parties = {r.party_id: r for r in build_parties(people, "provider_info", ["claim_customers", "rx_customers"],
+                                                    cols).collect()}
+    assert set(parties) == {1, 5, 12, 13}
+    assert parties[1].systems == ["claim_customers", "provider_info", "rx_customers"]
+    assert parties[1].sources.claim_customers.id == 10 and parties[1].sources.rx_customers.id == 14
+    assert [(a.type, a.city) for a in parties[1].addresses] == [("work", "Y")]
+    assert parties[12].systems == ["claim_customers"] and parties[12].first_name == "ANN"
