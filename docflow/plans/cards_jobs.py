@@ -88,8 +88,12 @@ def card_feed_patch(spark: SparkSession, folder: str, as_of: str = "2024-06-21T0
         known = cards.select("XTRA_CARD_NBR")
         ignored = (seg.select("XTRA_CARD_NBR", F.lit("market_segment").alias("feed"))
                    .unionByName(ranks.select("XTRA_CARD_NBR", F.lit("sku_rank").alias("feed")))
-                   .join(known, "XTRA_CARD_NBR", "left_anti").groupBy("feed").agg(F.count(F.lit(1)).alias("ignored")))
-        sinks.write_snapshot(ignored, f"{base}/ignored_feed_rows")
+                   .join(known, "XTRA_CARD_NBR", "left_anti").groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.concat(F.lit("ignored_"), F.col("feed")).alias("item"), "rows"))
+        touched = F.col("market_segment").isNotNull() | (F.size("sku_rank") > 0)
+        updated = (spark.read.parquet(snap).filter(touched)
+                   .agg(F.count(F.lit(1)).alias("rows")).select(F.lit("cards_updated").alias("item"), "rows"))
+        sinks.write_snapshot(updated.unionByName(ignored), f"{base}/patch_report")
         out = spark.read.parquet(snap)
     return out
 
