@@ -87,3 +87,12 @@ SELECT asset_id, customer_id, len(list_filter(parents, lambda p: p.rtype = 'floo
 FROM assets
 WHERE len(list_filter(parents, lambda p: p.rtype = 'floor')) > 0 AND len(list_filter(parents, lambda p: p.value = 'floor')) > 0
 """
+
+ASSET_FLOOR_MOVE_SQL = """
+SELECT asset_id,
+       list_transform(parents, lambda p: CASE WHEN p.rtype = 'floor' AND p.value = '3'
+                                              THEN struct_pack(rtype := p.rtype, value := '4') ELSE p END) AS parents,
+       CASE WHEN len(list_filter(parents, lambda p: p.rtype = 'floor' AND p.value = '3')) > 0
+            THEN TIMESTAMPTZ '2024-06-14 00:00:00+00' ELSE updated_at END AS updated_at
+FROM assets
+"""

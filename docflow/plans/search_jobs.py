@@ -190,3 +190,14 @@ WITH q AS (
 )
 SELECT query_id, CAST(rank AS INTEGER) AS rank, passage_id, score FROM r WHERE rank <= 5
 """
+
+COMM_PHRASE_MATCH_SQL = r"""
+WITH t AS (
+  SELECT id, list_transform(regexp_extract_all(campaign_name, '[\pL\pN]+'), lambda w: lower(w)) AS w
+  FROM communications WHERE campaign_name IS NOT NULL
+), o AS (
+  SELECT id, CAST(len(list_filter(range(1, len(w)), lambda i: w[i] = 'care' AND w[i + 1] = 'gap')) AS INTEGER) AS occurrences
+  FROM t
+)
+SELECT id, occurrences FROM o WHERE occurrences > 0
+"""
