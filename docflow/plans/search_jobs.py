@@ -201,3 +201,30 @@ WITH t AS (
 )
 SELECT id, occurrences FROM o WHERE occurrences > 0
 """
+
+COMM_PATTERN_SEARCH_SQL = r"""
+WITH t AS (
+  SELECT id, list_concat(
+           coalesce(list_transform(regexp_extract_all(campaign_name, '[\pL\pN]+'), lambda w: lower(w)), []),
+           coalesce(list_transform(regexp_extract_all(taxonomy_program_name, '[\pL\pN]+'), lambda w: lower(w)), [])) AS w
+  FROM communications
+), m AS (SELECT id, list_filter(w, lambda x: regexp_full_match(x, 'ren.*')) AS hits FROM t)
+SELECT id, list_sort(list_distinct(hits)) AS terms FROM m WHERE len(hits) > 0
+"""
+
+COMM_MULTI_MATCH_SQL = r"""
+WITH d AS (
+  SELECT id, taxonomy_cmnctn_sent_dt,
+         list_transform(regexp_extract_all(coalesce(taxonomy_cmnctn_format, ''), '[\pL\pN]+'), lambda w: lower(w)) AS fmt,
+         [campaign_name, taxonomy_program_name, cmnctn_activity, cmnctn_lang_name, vndr_nm] AS fs
+  FROM communications
+  WHERE taxonomy_cmnctn_sent_dt >= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+    AND taxonomy_cmnctn_sent_dt <= TIMESTAMPTZ '2024-05-31 23:59:59.999999+00'
+), m AS (
+  SELECT * FROM d
+  WHERE fmt = ['sms'] AND len(list_filter(fs, lambda f: f IS NOT NULL AND list_has_all(
+          list_transform(regexp_extract_all(f, '[\pL\pN]+'), lambda w: lower(w)), ['medicaid', 'refill']))) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY taxonomy_cmnctn_sent_dt DESC, id) AS INTEGER) AS pos, id, taxonomy_cmnctn_sent_dt
+FROM m ORDER BY taxonomy_cmnctn_sent_dt DESC, id LIMIT 50
+"""
