@@ -228,3 +228,41 @@ WITH d AS (
 SELECT CAST(row_number() OVER (ORDER BY taxonomy_cmnctn_sent_dt DESC, id) AS INTEGER) AS pos, id, taxonomy_cmnctn_sent_dt
 FROM m ORDER BY taxonomy_cmnctn_sent_dt DESC, id LIMIT 50
 """
+
+COMM_TEXT_SEARCH_SQL = r"""
+WITH q AS (
+  SELECT * FROM (VALUES ('q1', 'diabetes screening'), ('q2', 'renewal east'), ('q3', 'Flu'), ('q4', ''),
+                        ('q5', 'HXA refill')) v(query_id, text)
+), qt AS (
+  SELECT DISTINCT query_id, lower(t) AS term FROM q, unnest(regexp_extract_all(text, '[\pL\pN]+')) u(t)
+), f AS (
+  SELECT id, 'cmnctn_identifier' AS field, cmnctn_identifier AS v FROM communications
+  UNION ALL SELECT id, 'taxonomy_cmnctn_format' AS field, taxonomy_cmnctn_format AS v FROM communications
+  UNION ALL SELECT id, 'taxonomy_program_name' AS field, taxonomy_program_name AS v FROM communications
+  UNION ALL SELECT id, 'campaign_name' AS field, campaign_name AS v FROM communications
+  UNION ALL SELECT id, 'vndr_nm' AS field, vndr_nm AS v FROM communications
+  UNION ALL SELECT id, 'cmnctn_activity' AS field, cmnctn_activity AS v FROM communications
+  UNION ALL SELECT id, 'cmnctn_lang_name' AS field, cmnctn_lang_name AS v FROM communications
+  UNION ALL SELECT id, 'is_medicaid' AS field, is_medicaid AS v FROM communications
+), d AS (
+  SELECT id, field, list_transform(regexp_extract_all(v, '[\pL\pN]+'), lambda w: lower(w)) AS toks
+  FROM f WHERE v IS NOT NULL
+), st AS (
+  SELECT field, count(*) AS n_docs, avg(len(toks)) AS avgdl FROM d GROUP BY field
+), tf AS (
+  SELECT d.id, d.field, t.term, len(d.toks) AS dl, len(list_filter(d.toks, lambda x: x = t.term)) AS tf
+  FROM d JOIN (SELECT DISTINCT term FROM qt) t ON list_contains(d.toks, t.term)
+), dfreq AS (
+  SELECT field, term, count(*) AS n FROM tf GROUP BY field, term
+), s AS (
+  SELECT qt.query_id, tf.id,
+         sum(ln(1 + (st.n_docs - dfreq.n + 0.5) / (dfreq.n + 0.5)) * tf.tf * 2.2
+             / (tf.tf + 1.2 * (0.25 + 0.75 * tf.dl / st.avgdl))) AS score
+  FROM qt JOIN tf ON qt.term = tf.term JOIN dfreq ON dfreq.field = tf.field AND dfreq.term = tf.term
+  JOIN st ON st.field = tf.field
+  GROUP BY qt.query_id, tf.id
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id) AS rank FROM s WHERE score > 0
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, score FROM r WHERE rank <= 10
+"""
