@@ -318,3 +318,26 @@ SELECT device_id, asset_id, tenant,
             THEN TRY_CAST(json_extract(measures, '$.device_type_id') AS INTEGER) END AS device_type_id
 FROM r WHERE k = 1
 """
+
+TELEMETRY_HOUR_BUCKETS_SQL = """
+WITH p AS (
+  SELECT DISTINCT reading_id, metadata.device_id AS device_id, reading_ts, arrival_ts,
+         CAST(json_extract(measures, '$.battery_voltage') AS DOUBLE) AS v
+  FROM telemetry
+  WHERE metadata.device_id IS NOT NULL AND reading_ts IS NOT NULL AND json_valid(measures)
+    AND json_type(measures, '$.battery_voltage') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+), b AS (
+  SELECT device_id, date_trunc('hour', reading_ts) AS bucket_start,
+         list(struct_pack(t := reading_ts, v := v) ORDER BY reading_ts, arrival_ts, reading_id) AS pts
+  FROM p GROUP BY 1, 2
+), c AS (
+  SELECT *, list_transform(pts, lambda x: x.v) AS vals FROM b
+)
+SELECT device_id, bucket_start, vals AS points, CAST(len(vals) AS INTEGER) AS point_count,
+       CAST(list_position(vals, list_min(vals)) - 1 AS INTEGER) AS point_min,
+       CAST(list_position(vals, list_max(vals)) - 1 AS INTEGER) AS point_max,
+       list_min(vals) AS min_value, pts[list_position(vals, list_min(vals))].t AS min_ts,
+       list_max(vals) AS max_value, pts[list_position(vals, list_max(vals))].t AS max_ts,
+       vals[-1] AS last_value, pts[-1].t AS last_ts
+FROM c
+"""
