@@ -233,3 +233,23 @@ SELECT claim_id, CAST(row_number() OVER (PARTITION BY claim_id ORDER BY sequence
        TRY_CAST(json_extract_string(fullDocument, '$.updated_at') AS TIMESTAMPTZ) AS updated_at
 FROM v
 """
+
+ACTIVITY_COUNTS_BY_USER_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (sequence) sequence, fullDocument FROM change_feed
+  WHERE ns.db = 'wellness' AND ns.coll = 'activity' AND fullDocument IS NOT NULL
+), a AS (
+  SELECT e.sequence, p.pos, json_extract(e.fullDocument, '$.data[' || p.pos || ']') AS act
+  FROM e, LATERAL (SELECT unnest(range(0, CAST(coalesce(json_array_length(e.fullDocument, '$.data'), 0) AS BIGINT))) AS pos) p
+), l AS (
+  SELECT *, row_number() OVER (PARTITION BY json_extract_string(act, '$.id') ORDER BY sequence DESC, pos DESC) AS k
+  FROM a WHERE json_extract_string(act, '$.id') IS NOT NULL
+), s AS (
+  SELECT json_extract_string(act, '$.user.user_id') AS user_id,
+         coalesce(list_sum(list_transform(
+           list_filter(CAST(json_extract(act, '$.metrics') AS JSON[]), lambda m: json_extract_string(m, '$.type') = 'steps'),
+           lambda m: CAST(json_extract(m, '$.value') AS DOUBLE))), 0.0) AS steps
+  FROM l WHERE k = 1
+)
+SELECT user_id, count(*) AS activities, sum(steps) AS steps FROM s GROUP BY user_id
+"""
