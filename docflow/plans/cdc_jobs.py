@@ -253,3 +253,36 @@ WITH e AS (
 )
 SELECT user_id, count(*) AS activities, sum(steps) AS steps FROM s GROUP BY user_id
 """
+
+CLAIM_CDC_ASSEMBLY_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (sequence) sequence, operationType AS op, ns.coll AS coll, documentKey._id AS doc_id, fullDocument
+  FROM change_feed
+  WHERE ns.db = 'pgcdc' AND (operationType = 'delete' OR fullDocument IS NOT NULL)
+), h AS (
+  SELECT coalesce(json_extract_string(fullDocument, '$.claim_id'), doc_id) AS claim_id, sequence, op, fullDocument,
+         TRY_CAST(json_extract(fullDocument, '$.modified_at') AS BIGINT) AS m
+  FROM e WHERE coll = 'claim'
+), hw AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY m DESC NULLS LAST, sequence DESC) AS k FROM h)
+  WHERE k = 1 AND NOT (coalesce(json_extract_string(fullDocument, '$.__deleted') = 'true', false) OR op = 'delete')
+), l AS (
+  SELECT coalesce(json_extract_string(fullDocument, '$.claim_claimline_id'), doc_id) AS line_id, sequence, op, fullDocument,
+         TRY_CAST(json_extract(fullDocument, '$.modified_at') AS BIGINT) AS m
+  FROM e WHERE coll = 'claim_claimline'
+), lw AS (
+  SELECT line_id, json_extract_string(fullDocument, '$.claim_id') AS claim_id,
+         json_extract_string(fullDocument, '$.procedureCode') AS procedureCode,
+         TRY_CAST(json_extract(fullDocument, '$.paidAmount') AS DOUBLE) AS paidAmount
+  FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY m DESC NULLS LAST, sequence DESC) AS k FROM l)
+  WHERE k = 1 AND NOT (coalesce(json_extract_string(fullDocument, '$.__deleted') = 'true', false) OR op = 'delete')
+)
+SELECT hw.claim_id, json_extract_string(hw.fullDocument, '$.patient_id') AS patient_id,
+       json_extract_string(hw.fullDocument, '$.claimStatus') AS claimStatus,
+       make_timestamp(TRY_CAST(json_extract(hw.fullDocument, '$.serviceFromDate') AS BIGINT) // 1000 * 1000) AS serviceFromDate,
+       make_timestamp(hw.m // 1000 * 1000) AS modified_at,
+       coalesce(list(struct_pack(claim_claimline_id := lw.line_id, procedureCode := lw.procedureCode, paidAmount := lw.paidAmount)
+                     ORDER BY lw.line_id) FILTER (WHERE lw.line_id IS NOT NULL), []) AS lines
+FROM hw LEFT JOIN lw ON lw.claim_id = hw.claim_id
+GROUP BY hw.claim_id, hw.fullDocument, hw.m
+"""
