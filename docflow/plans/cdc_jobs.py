@@ -286,3 +286,26 @@ SELECT hw.claim_id, json_extract_string(hw.fullDocument, '$.patient_id') AS pati
 FROM hw LEFT JOIN lw ON lw.claim_id = hw.claim_id
 GROUP BY hw.claim_id, hw.fullDocument, hw.m
 """
+
+CLAIM_HISTORY_TRACKING_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (sequence) documentKey._id AS claim_id, sequence,
+         json_extract_string(fullDocument, '$.claimStatus') AS s,
+         json_extract_string(fullDocument, '$.claimStatusText') AS t,
+         TRY_CAST(json_extract(fullDocument, '$.sequence_id') AS INTEGER) AS sid
+  FROM change_feed WHERE ns.db = 'clinical' AND ns.coll = 'claim' AND fullDocument IS NOT NULL
+), w AS (
+  SELECT v.*, row_number() OVER (PARTITION BY claim_id ORDER BY sequence) AS rn,
+         lag(s) OVER (PARTITION BY claim_id ORDER BY sequence) AS ps,
+         lag(t) OVER (PARTITION BY claim_id ORDER BY sequence) AS pt
+  FROM v
+), b AS (
+  SELECT w.*, CASE WHEN rn = 1 THEN c.claimStatus ELSE ps END AS old_s, CASE WHEN rn = 1 THEN NULL ELSE pt END AS old_t
+  FROM w LEFT JOIN claims c ON c.claim_id = w.claim_id
+)
+SELECT claim_id, sequence, 'claimStatus' AS field, old_s AS old_value, s AS new_value,
+       CAST(sid + 1 AS INTEGER) AS next_sequence_id
+FROM b WHERE old_s IS DISTINCT FROM s
+UNION ALL
+SELECT claim_id, sequence, 'claimStatusText', old_t, t, CAST(sid + 1 AS INTEGER) FROM b WHERE old_t IS DISTINCT FROM t
+"""
