@@ -309,3 +309,26 @@ FROM b WHERE old_s IS DISTINCT FROM s
 UNION ALL
 SELECT claim_id, sequence, 'claimStatusText', old_t, t, CAST(sid + 1 AS INTEGER) FROM b WHERE old_t IS DISTINCT FROM t
 """
+
+CHANGE_AUDIT_LOG_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (sequence) sequence, operationType AS op, ns.db || '.' || ns.coll AS ns, ns.coll AS coll,
+         documentKey._id AS doc_id, fullDocument
+  FROM change_feed WHERE ns.db || '.' || ns.coll NOT IN ('test.mytest', 'test.mytest2')
+), w AS (
+  SELECT *,
+         last_value(CASE WHEN op IN ('insert', 'update', 'replace') AND fullDocument IS NOT NULL THEN sequence END IGNORE NULLS)
+           OVER (PARTITION BY ns, doc_id ORDER BY sequence ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS up_seq,
+         last_value(CASE WHEN op IN ('insert', 'update', 'replace') AND fullDocument IS NOT NULL THEN fullDocument END IGNORE NULLS)
+           OVER (PARTITION BY ns, doc_id ORDER BY sequence ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS up_doc,
+         max(CASE WHEN op = 'delete' THEN sequence END)
+           OVER (PARTITION BY ns, doc_id ORDER BY sequence ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS del_seq
+  FROM ev
+)
+SELECT sequence, op, ns, coll,
+       CASE WHEN op = 'delete'
+            THEN coalesce(CASE WHEN up_seq IS NOT NULL AND (del_seq IS NULL OR up_seq > del_seq) THEN up_doc END,
+                          '{"_id":"' || doc_id || '"}')
+            ELSE coalesce(fullDocument, 'ERROR Missing document') END AS document
+FROM w
+"""
