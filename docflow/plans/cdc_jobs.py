@@ -332,3 +332,20 @@ SELECT sequence, op, ns, coll,
             ELSE coalesce(fullDocument, 'ERROR Missing document') END AS document
 FROM w
 """
+
+ACTIVITY_FAN_OUT_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (sequence) sequence, documentKey._id AS batch_id, fullDocument FROM change_feed
+  WHERE ns.db = 'wellness' AND ns.coll = 'activity' AND fullDocument IS NOT NULL
+), a AS (
+  SELECT e.sequence, e.batch_id, p.pos, json_extract(e.fullDocument, '$.data[' || p.pos || ']') AS act
+  FROM e, LATERAL (SELECT unnest(range(0, CAST(coalesce(json_array_length(e.fullDocument, '$.data'), 0) AS BIGINT))) AS pos) p
+), l AS (
+  SELECT *, row_number() OVER (PARTITION BY json_extract_string(act, '$.id') ORDER BY sequence DESC, pos DESC) AS k
+  FROM a WHERE json_extract_string(act, '$.id') IS NOT NULL
+)
+SELECT json_extract_string(act, '$.id') AS activity_id, batch_id, json_extract_string(act, '$.user.user_id') AS user_id,
+       TRY_CAST(json_extract_string(act, '$.start_time') AS TIMESTAMPTZ) AS start_time,
+       CAST(json_extract(act, '$.metrics') AS STRUCT("type" VARCHAR, unit VARCHAR, "value" DOUBLE)[]) AS metrics
+FROM l WHERE k = 1
+"""
