@@ -349,3 +349,27 @@ SELECT json_extract_string(act, '$.id') AS activity_id, batch_id, json_extract_s
        CAST(json_extract(act, '$.metrics') AS STRUCT("type" VARCHAR, unit VARCHAR, "value" DOUBLE)[]) AS metrics
 FROM l WHERE k = 1
 """
+
+CLAIM_LINE_REPLACE_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (sequence) sequence, operationType AS op, documentKey._id AS doc_id, fullDocument FROM change_feed
+  WHERE ns.db = 'pgcdc' AND ns.coll = 'claim_claimline' AND (operationType = 'delete' OR fullDocument IS NOT NULL)
+), l AS (
+  SELECT coalesce(json_extract_string(fullDocument, '$.claim_claimline_id'), doc_id) AS line_id, sequence, op, fullDocument,
+         TRY_CAST(json_extract(fullDocument, '$.modified_at') AS BIGINT) AS m
+  FROM e
+), w AS (
+  SELECT line_id, json_extract_string(fullDocument, '$.procedureCode') AS code,
+         TRY_CAST(json_extract(fullDocument, '$.paidAmount') AS DOUBLE) AS paid
+  FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY m DESC NULLS LAST, sequence DESC) AS k FROM l)
+  WHERE k = 1 AND json_extract_string(fullDocument, '$.__deleted') = 'false'
+), c AS (
+  SELECT claim_id, unnest(claimLine) AS ln, unnest(range(1, len(claimLine) + 1)) AS position
+  FROM claims WHERE len(claimLine) > 0
+)
+SELECT c.claim_id, CAST(c.position AS INTEGER) AS position,
+       CASE WHEN w.line_id IS NOT NULL THEN w.code ELSE c.ln.procedureCode END AS procedureCode,
+       CASE WHEN w.line_id IS NOT NULL THEN w.paid ELSE c.ln.payment.paidAmount END AS paidAmount,
+       w.line_id IS NOT NULL AS replaced
+FROM c LEFT JOIN w ON w.line_id = c.claim_id || '-' || CAST(c.position AS VARCHAR)
+"""
