@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflow.llm.common import save
 from docflow.plans.common import load
 
 ORDER = 6
@@ -33,14 +34,13 @@ class ExpressionModel:
     ``unseen`` for known contexts with another next character.
     """
 
-    def __init__(self, words: Iterable[tuple[str, int, int]]) -> None:
+    def __init__(self, grams: Iterable[tuple[str, int, int]]) -> None:
+        """``grams``: each sequence of ``ORDER`` characters with its count in ordinary and in toxic documents."""
         counts: tuple[Counter, Counter] = Counter(), Counter()
-        for word, *by_class in words:
-            text = START * (ORDER - 1) + word + END
-            for i in range(len(text) - ORDER + 1):
-                for count, n in zip(counts, by_class):
-                    if n:
-                        count[text[i:i + ORDER]] += n
+        for gram, *by_class in grams:
+            for count, n in zip(counts, by_class):
+                if n:
+                    count[gram] = n
         shared = self._backoff(counts[0].keys() | counts[1].keys())
         context: tuple[Counter, Counter] = Counter(), Counter()
         kinds: tuple[Counter, Counter] = Counter(), Counter()
@@ -142,14 +142,18 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -
     mix = F.xxhash64(F.lit("fit"), "id")
     chosen = [known.where(F.col("toxic") == y).orderBy(mix, "id").limit(per_class) for y in (0, 1)]
     sample = chosen[0].union(chosen[1]).withColumn("curve", F.pmod(F.xxhash64("id"), F.lit(4)) == 0)
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(sample), "id").where("text is not null")
+    texts = save(docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(sample), "id")
+                 .where("text is not null").select("text", "toxic", "curve"), "labelled_documents")
     words = (texts.where("not curve").select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-             .where("word <> ''").groupBy("word")
-             .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas())
-    if not words["ordinary"].sum() or not words["toxic"].sum():
+             .where("word <> ''").groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")))
+    padded = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
+    each = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+    grams = (words.select(F.explode(each).alias("gram"), "ordinary", "toxic").groupBy("gram")
+             .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas())
+    if not grams["ordinary"].sum() or not grams["toxic"].sum():
         return lambda text: F.when(text.isNull(), 0.0).otherwise(0.0)
-    words = words.sort_values("word")
-    model = spark.sparkContext.broadcast(ExpressionModel(words.itertuples(index=False, name=None)))
+    grams = grams.sort_values("gram")
+    model = spark.sparkContext.broadcast(ExpressionModel(grams.itertuples(index=False, name=None)))
     strongest = _strongest(model)
     curve = texts.where("curve").select(strongest("text").alias("x"), "toxic").where("x is not null").toPandas()
     if curve["toxic"].nunique() < 2:
