@@ -19,7 +19,7 @@ from docflow.plans.common import load
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in such files: printable ones for themselves, the rest from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in plain]
@@ -30,7 +30,7 @@ def _byte_letters() -> dict[str, int]:
 def byte_bpe(file: bytes) -> tiktoken.Encoding:
     """Encoder for a byte-level BPE ``tokenizer.json`` whose ids follow the order of its merges."""
     spec = json.loads(file)
-    letters, special = _byte_letters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
+    letters, special = byte_letters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in spec["model"]["merges"]]
     if merged != sorted(merged) or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
