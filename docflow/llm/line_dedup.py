@@ -11,16 +11,15 @@ from docflow.plans.common import load
 #: Lines of fewer words go only if repeated exactly: one word would be too large a part of them.
 MIN_WORDS = 5
 BROADCAST_ROWS = 1_000_000
+BLANK = " \t\x0b\x0c\r"
 LINE = ["line_a", "line_b"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with words: its place, its words and a 128-bit key of them."""
+    """One row for each line that isn't blank: its place, its text and a 128-bit key of it."""
     lines = docs.select("place.*", F.posexplode(F.split("row.text", "\n")).alias("line", "text"))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return (lines.withColumn("words", words).where(F.size("words") > 0)
-            .select("no_id", "id", "doc", "line", "words",
-                    F.xxhash64("words").alias("line_a"), F.xxhash64(F.lit("b"), "words").alias("line_b")))
+    return (lines.where(F.btrim("text", F.lit(BLANK)) != "")
+            .select("no_id", "id", "doc", "line", "text", F.xxhash64("text").alias("line_a"), F.xxhash64(F.lit("b"), "text").alias("line_b")))
 
 
 def _halves() -> Column:
@@ -30,12 +29,13 @@ def _halves() -> Column:
     taken without the middle word; an even number also gives its halves less one word, as the
     other line may have one word less.
     """
-    n = F.size("words")
+    n = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
     half = F.floor(n / 2).cast("int")
-    sizes = F.when(n % 2 == 0, F.array(half, half - 1)).otherwise(F.array(half))
-    return F.flatten(F.transform(sizes, lambda k: F.array(
-        F.xxhash64(F.lit("first"), k, F.slice("words", F.lit(1), k)),
-        F.xxhash64(F.lit("last"), k, F.slice("words", n - k + 1, k)))))
+
+    def keys(k: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(side), k, F.call_function("substring_index", "text", F.lit(" "), way * k)) for side, way in (("first", 1), ("last", -1))]
+
+    return F.when(n >= MIN_WORDS, F.when(n % 2 == 0, F.array(*keys(half), *keys(half - 1))).otherwise(F.array(*keys(half))))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -91,12 +91,26 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= longest - 1
 
 
+def _alike(known: DataFrame, docs: DataFrame) -> DataFrame:
+    """The words of each line of which another line has the same half; only such lines can be one word apart."""
+    half = known.select("line_a", F.explode("halves").alias("half"))
+    shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    alike = join_back(half, shared, ["half"], "left_semi").select("line_a").distinct()
+    lines = known.join(alike, "line_a", "left_semi").select(*LINE, "first")
+    places = save(lines.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("first", *LINE)).alias("lines")), "alike_lines")
+    if places.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
+    found = (docs.select(F.col("place.doc").alias("doc"), F.col("row.text").alias("text")).join(places, "doc")
+             .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")))
+    return save(found.select("at.*", F.split(F.get("text", F.col("at.first.line")), " ").alias("words")), "alike_words")
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Return ``docs`` with each repeated line removed from ``text``, and a column ``removed_lines``.
 
     The earliest copy of a line stays: that of the smallest doc_id (null last), then the first
-    row, then the first line. A later line goes if its words are the same, or, from five words
-    on, if one word was changed, added or left out. Blank lines stay. A null text stays null,
+    row, then the first line. A later line goes if it is the same, or, from five words
+    (split at each space) on, if one word was changed, added or left out. Blank lines stay. A null text stays null,
     with 0 lines removed; a text of which all lines go becomes empty. All rows and all other
     columns stay as they are, repeated rows too (a second copy of a row loses its lines); a
     column named ``removed_lines`` is replaced.
@@ -106,17 +120,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     stored = save(docs.select(place.alias("place"), F.struct("*").alias("row")), "line_documents")
     lines = _lines(stored)
     first = F.struct("no_id", "id", "doc", "line")
-    halves = F.when(F.size("words") >= MIN_WORDS, _halves())
-    known = save(lines.select(*LINE, first.alias("first"), halves.alias("halves")).groupBy(*LINE)
+    known = save(lines.select(*LINE, first.alias("first"), _halves().alias("halves")).groupBy(*LINE)
                  .agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.min("halves").alias("halves")), "lines")
-
-    half = known.where("halves is not null").select(*LINE, "first", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    alike = save(join_back(half, shared, ["half"], "left_semi").select(*LINE, "first").distinct(), "alike_lines")
-    places = alike.select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"), "first")
-    if alike.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
-    near = save(_near_repeats(save(lines.join(places, ["doc", "line"]).select(*LINE, "first", "words"), "alike_words")), "near_lines")
+    near = save(_near_repeats(_alike(known, stored)), "near_lines")
 
     repeated = (known.join(near.withColumn("near", F.lit(True)), LINE, "left").where("copies > 1 or near")
                 .select(*LINE, F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"), "near"))

@@ -41,9 +41,10 @@ def plan_records(pages: DataFrame) -> DataFrame:
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).cast("long").alias("bytes"),
                         F.sha2(payload, 256).alias("digest"))
-    first = rows.where(F.col("bytes") >= SHORTEST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+    first = save(rows.where(F.col("bytes") >= SHORTEST_REVISIT).groupBy("digest")
+                 .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "repeated_pages")
     revisit = F.col("page_id") > F.col("first_id")
-    return (join_back(rows, first.where("n > 1"), ["digest"], "left")
+    return (join_back(rows, first, ["digest"], "left")
             .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
             .withColumn("refers_to", F.when(revisit, F.col("first_id"))).drop("first_id", "n"))
 

@@ -20,11 +20,11 @@ def brute(texts):
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            words = line.split()
+            words = line.split(" ")
             near = any(words == w or (min(len(words), len(w)) >= 5 and distance(words, w) <= 1) for w in seen)
-            if not words or not near:
+            if not line.strip() or not near:
                 kept.append(line)
-            if words:
+            if line.strip():
                 seen.append(words)
         out.append("\n".join(kept))
     return out
@@ -33,8 +33,8 @@ def brute(texts):
 def edited(rng, line):
     words = line.split()
     for _ in range(rng.choice((1, 1, 2))):
-        i = rng.randrange(len(words))
-        words[i:i + rng.choice((0, 1, 1))] = rng.choice(([], ["new"], [words[-1]]))
+        i = rng.randrange(len(words) or 1)
+        words[i:i + rng.choice((0, 1, 1))] = rng.choice(([], ["new"], words[-1:]))
     return " ".join(words)
 
 
@@ -44,7 +44,7 @@ def test_equals_brute_force(spark):
     texts = []
     for _ in range(60):
         part = [rng.choice(lines) for _ in range(rng.randrange(1, 6))]
-        texts.append("\n".join(edited(rng, x) if rng.random() < 0.5 else x for x in part) + rng.choice(("", "\n", "\n\n")))
+        texts.append("\n".join(edited(rng, x) if rng.random() < 0.5 else x for x in part) + rng.choice(("", "\n", "\n \n", "  ")))
     got = [r.text for r in drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
     assert got == brute(texts)
     assert got != texts
