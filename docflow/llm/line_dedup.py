@@ -38,22 +38,31 @@ def _halves() -> Column:
     return F.when(n >= MIN_WORDS, F.when(n % 2 == 0, F.array(*keys(half), *keys(half - 1))).otherwise(F.array(*keys(half))))
 
 
+def _repeated(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows whose ``key`` (a long) another row has too."""
+    keys = save(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), name)
+    if keys.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return join_back(rows, keys, [key], "left_semi")
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """All variants of each line with at most one word deleted, as hashed keys.
 
     A line's key combines a hash of each word with its position; words after the deleted one
     move up by one. ``at`` is the deleted position, -1 for the whole line.
     """
-    words = lines.select(*LINE, "first", F.posexplode("words").alias("at", "word"))
-    line = Window.partitionBy(*LINE)
+    words = lines.select("first.doc", "first.line", F.posexplode("words").alias("at", "word"))
+    line = Window.partitionBy("doc", "line")
     before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     here, moved = F.xxhash64("word", "at"), F.xxhash64("word", F.col("at") - 1)
     keyed = (words.withColumn("here", here).withColumn("moved", moved)
              .withColumn("whole", F.bit_xor("here").over(line)).withColumn("all_moved", F.bit_xor("moved").over(line))
              .withColumn("to_here", F.bit_xor("here").over(before)).withColumn("to_moved", F.bit_xor("moved").over(before)))
     rest = F.col("to_here").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("all_moved")).bitwiseXOR(F.col("to_moved"))
-    deleted = keyed.select(*LINE, "first", "at", rest.alias("key"))
-    return deleted.union(keyed.where("at = 0").select(*LINE, "first", F.lit(-1), "whole"))
+    own = F.when(F.col("at") == 0, F.array(F.struct(F.lit(-1).alias("at"), F.col("whole").alias("key")))).otherwise(F.array())
+    all_keys = F.concat(F.array(F.struct("at", rest.alias("key"))), own)
+    return keyed.select("doc", "line", F.explode(all_keys).alias("variant")).select("doc", "line", "variant.*")
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
@@ -64,19 +73,20 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     group of any size costs one row for each of its variants.
     """
     variants = save(_variants(lines), "line_variants")
-    swapped = variants.where("at >= 0").select("first", *LINE, F.xxhash64("key", "at").alias("key"), F.lit(0).alias("side"))
-    cut = variants.select("first", *LINE, F.xxhash64("key", F.lit("cut")).alias("key"),
-                          F.when(F.col("at") < 0, 1).otherwise(2).alias("side"))
-    member = swapped.union(cut)
-    side = [F.min(F.when(F.col("side") == k, F.struct("first", *LINE))).alias(f"side{k}") for k in range(3)]
-    earliest = (member.groupBy("key").agg(*side, F.min("first").alias("low"), F.max("first").alias("high"))
-                .where("low <> high and (side0 is not null or side1 is not null and side2 is not null)"))
+    swapped = variants.where("at >= 0").select("doc", "line", F.xxhash64("key", "at").alias("key"), F.lit(0).alias("side"))
+    cut = variants.select("doc", "line", F.xxhash64("key", F.lit("cut")).alias("key"), F.when(F.col("at") < 0, 1).otherwise(2).alias("side"))
+    place = [F.col("first.doc").alias("doc"), F.col("first.line").alias("line")]
+    member = save(_repeated(swapped.union(cut), "key", "variant_keys").join(lines.select(*place, "first"), ["doc", "line"])
+                  .select("key", "side", "first"), "variant_members")
+    side = [F.min(F.when(F.col("side") == k, F.col("first"))).alias(f"side{k}") for k in range(3)]
+    earliest = member.groupBy("key").agg(*side)
     partner = F.when(F.col("side") == 0, F.col("side0")).when(F.col("side") == 1, F.col("side2")).otherwise(F.col("side1"))
-    pairs = (join_back(member, earliest, ["key"]).withColumn("partner", partner).where("partner.first < first")
-             .select(*LINE, F.col("partner.line_a").alias("other_a"), F.col("partner.line_b").alias("other_b")).distinct())
-    words = lines.select(*LINE, "words")
-    others = words.toDF("other_a", "other_b", "other_words")
-    checked = pairs.join(words, LINE).join(others, ["other_a", "other_b"])
+    pairs = (join_back(member, earliest, ["key"]).select("first", partner.alias("other")).where("other < first").distinct()
+             .select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"),
+                     F.col("other.doc").alias("other_doc"), F.col("other.line").alias("other_line")))
+    words = lines.select(*place, *LINE, "words")
+    others = lines.select(*place, "words").toDF("other_doc", "other_line", "other_words")
+    checked = pairs.join(words, ["doc", "line"]).join(others, ["other_doc", "other_line"])
     return checked.where(_one_word_apart(F.col("words"), F.col("other_words"))).select(*LINE).distinct()
 
 
@@ -94,8 +104,7 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 def _alike(known: DataFrame, docs: DataFrame) -> DataFrame:
     """The words of each line of which another line has the same half; only such lines can be one word apart."""
     half = known.select("line_a", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    alike = join_back(half, shared, ["half"], "left_semi").select("line_a").distinct()
+    alike = _repeated(half, "half", "line_halves").select("line_a").distinct()
     lines = known.join(alike, "line_a", "left_semi").select(*LINE, "first")
     places = save(lines.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("first", *LINE)).alias("lines")), "alike_lines")
     if places.count() <= BROADCAST_ROWS:
