@@ -177,11 +177,14 @@ def geo_near(df: DataFrame, point: str, center: tuple[float, float], max_m: floa
     lon0, lat0 = center
     coords = F.col(point)
     valid = ((F.size(coords) == 2) & coords[0].isNotNull() & coords[1].isNotNull())
-    dlat = math.degrees(max_m / 6378100.0) * 1.01
-    dlon = dlat / max(math.cos(math.radians(lat0)), 1e-6)
+    angle = max_m / 6378100.0 * 1.01
+    dlat = math.degrees(angle)
     lon, lat = coords[0], coords[1]
-    box = (lat.between(lat0 - dlat, lat0 + dlat)
-           & ((abs(lat0) + dlat > 89.0) | lon.between(lon0 - dlon, lon0 + dlon)))
+    box = lat.between(lat0 - dlat, lat0 + dlat)
+    if abs(lat0) + dlat < 90:  # else the circle holds a pole, and with it every longitude
+        # the widest longitude lies nearer the pole than the centre; 180 and -180 are the same meridian
+        dlon = math.degrees(math.asin(min(1.0, math.sin(angle) / math.cos(math.radians(lat0)))))
+        box = box & (F.abs(F.pmod(lon - lon0 + 180, F.lit(360.0)) - 180) <= dlon * 1.01)
     out = (df.filter(F.coalesce(valid, F.lit(False)))
            .filter(box)
            .withColumn(dist_col, geo_distance_m(lon, lat, lon0, lat0)))

@@ -135,7 +135,7 @@ def join_roles(fact: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, s
         return fact.join(folded, keys, "left")
     out = fact
     for prefix, fk in roles.items():
-        d = (F.broadcast(dim) if small else dim).select(F.col(dim_key).alias(f"__{prefix}_k"),
+        d = dim.select(F.col(dim_key).alias(f"__{prefix}_k"),
                        *[expr.alias(f"{prefix}_{suffix}") for suffix, expr in fields.items()])
         out = out.join(d, F.col(fk) == F.col(f"__{prefix}_k"), "left").drop(f"__{prefix}_k")
     return out
@@ -162,12 +162,12 @@ def first_match(array: str | Column, predicate) -> Column:
 
 def join_preferred(parent: DataFrame, child: DataFrame, key: str, where: Column, order: OrderSpec,
                    as_: str) -> DataFrame:
-    """Attach one qualifying child per parent: the first under ``order``; null when none."""
+    """Attach one qualifying child per parent: the first under ``order`` (nulls last); null when none."""
     c = child.filter(where)
     fields = [x for x in c.columns if x != key]
-    best = (c.groupBy(key).agg(F.min_by(F.struct(*fields), F.struct(*[F.col(f) for f, _ in order])).alias(as_))
-            if all(asc for _, asc in order) else
-            c.groupBy(key).agg(F.max_by(F.struct(*fields), F.struct(*[F.col(f) for f, _ in order])).alias(as_)))
+    first = Window.partitionBy(key).orderBy(*order_columns(order))
+    best = (c.withColumn("__n", F.row_number().over(first)).filter(F.col("__n") == 1)
+            .select(key, F.struct(*fields).alias(as_)))
     return parent.join(best, key, "left")
 
 

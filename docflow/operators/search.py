@@ -180,6 +180,8 @@ def pattern_search(index: TextIndex, pattern: str, fields: Sequence[str]) -> Dat
 def phrase_match(index: TextIndex, phrase: str, field: str) -> DataFrame:
     """Documents where the phrase's terms occur adjacent and in order; occurrences counted."""
     terms = [t.lower() for t in re.findall(r"[^\W_]+", phrase)]
+    if not terms:
+        return index.postings.select("id", F.lit(0).alias("occurrences")).limit(0)
     post = index.postings.filter(F.col("field") == field)
     starts = post.filter(F.col("term") == terms[0]).select("id", F.col("positions").alias("__s"))
     for i, t in enumerate(terms[1:], start=1):

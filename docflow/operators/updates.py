@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from docflow.session import work_dir
+
 
 def _lit(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
@@ -53,7 +56,9 @@ def assign_ids(df: DataFrame, prefix: str, base: int, order_by: Sequence[Column]
 
     Rows are range-partitioned and sorted on the order (give it a unique last key).
     ``monotonically_increasing_id`` then holds (partition, index within partition); each
-    partition's row count gives its offset from a table with one row per partition.
+    partition's row count gives its offset from a table with one row per partition.  The
+    rows are written once to the work folder with these numbers, since a second range
+    partitioning could sample other bounds.
     """
     n = range_partitions or df.sparkSession.sparkContext.defaultParallelism
     low_bits = (1 << 33) - 1
@@ -62,6 +67,9 @@ def assign_ids(df: DataFrame, prefix: str, base: int, order_by: Sequence[Column]
              .withColumn("__p", F.shiftright(F.col("__m"), 33))
              .withColumn("__i", F.col("__m").bitwiseAND(F.lit(low_bits)))
              .drop("__m"))
+    path = f"{work_dir(df.sparkSession)}/assign_ids/{uuid.uuid4().hex}"
+    local.write.parquet(path)
+    local = df.sparkSession.read.schema(local.schema).parquet(path)
     counts = local.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(
         Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("__p", "__off")
@@ -86,7 +94,7 @@ def patch_by_key(target: DataFrame, feed: DataFrame, key: str, field: str, mode:
     payload = [c for c in feed.columns if c != key]
     body = F.struct(*payload)
     if mode == "subdoc":
-        right = feed.select(key, body.alias("__new")).dropDuplicates([key])
+        right = feed.groupBy(key).agg(F.max(body).alias("__new"))  # of several rows, the greatest
         merged = F.coalesce(F.col("__new"), F.col(field)) if field in target.columns else F.col("__new")
     elif mode == "array":
         arr = F.collect_set(body)

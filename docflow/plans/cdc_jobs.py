@@ -90,10 +90,9 @@ def claim_history_tracking(spark: SparkSession, folder: str, out_dir: str | None
     out = ch.select("claim_id", "sequence", "field", "old_value", "new_value",
                     (F.col("sequence_id") + 1).cast("int").alias("next_sequence_id"))
     if write:
-        # history is appended beside the stored claims, never reset
+        # history is kept beside the stored claims and never reset; a rerun adds only new entries
         path = f"{run_dir(spark, 'claim_history', out_dir)}/history"
-        out.write.mode("append").parquet(path)
-        out = spark.read.parquet(path)
+        out = sinks.upsert_table(out, path, ["claim_id", "sequence", "field"])
     return out
 
 

@@ -205,7 +205,7 @@ def telemetry_hour_buckets(spark: SparkSession, folder: str, measure: str = "bat
 
 def telemetry_clustered_write(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write telemetry partitioned by UTC reading date and sorted by device and time; read it back."""
-    r = readings(spark, folder).select("reading_id", "device_id", "reading_ts", "arrival_ts", "measures")
+    r = load(spark, folder, "telemetry").withColumn("device_id", F.col("metadata.device_id"))
     path = f"{run_dir(spark, 'telemetry_clustered', out_dir)}/telemetry"
     sinks.write_clustered(r, path, "reading_ts", ["device_id"])
     back = spark.read.parquet(path)

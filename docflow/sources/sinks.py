@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +148,9 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     """``$merge``: rows of ``source`` replace target rows with the same keys; the rest are inserted."""
     if target is None:
         return source
-    kept = target.join(source.select(*keys), on=list(keys), how="left_anti")
+    new = source.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])  # a null key is a key as well
+    kept = target.join(new, same, "left_anti")
     return kept.unionByName(source, allowMissingColumns=True)
 
 

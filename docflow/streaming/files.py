@@ -32,7 +32,8 @@ def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: Da
     known = claims.select("claim_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        b = batch.join(known, "claim_id", "left_semi").withColumn("line_no", F.monotonically_increasing_id())
+        # numbered before the join, which may deal the lines out anew
+        b = batch.withColumn("line_no", F.monotonically_increasing_id()).join(known, "claim_id", "left_semi")
         cur = b.select("claim_id", "claimStatus", "claimStatusText", "updated_at", F.col("path").alias("source_path"),
                        "line_no")
         sinks.upsert_bucketed(cur, table_path, ["claim_id"], lambda old, new: latest_by(

@@ -28,9 +28,9 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
     replays never revive deleted rows), merges the touched namespaces' tables, and records
     audit rows.  State and targets are bucketed by key hash: a batch reads and rewrites only
     the buckets its keys fall in.  The checkpoint commits the stream position after these
-    writes; batch ids make a replayed batch a no-op, and a sequence high-water mark drops
-    replayed events (the source must deliver in sequence order, as change streams do; the
-    batch functions in ``docflow.operators.cdc`` accept any order).  The default trigger
+    writes; batch ids make a replayed batch a no-op, and events whose sequence the audit log
+    already holds are dropped as replays.  Events may arrive in any order: of a document's
+    changes the greatest sequence wins, a delete included.  The default trigger
     flushes every 10 seconds; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` on the
     source bounds a batch.
     """
@@ -41,14 +41,15 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
         done = sinks.last_batch(spark, state_path)
         if done is not None and batch_id <= done:
             return
-        current = sinks.committed_snapshots(spark, state_path)
-        mark = spark.read.parquet(f"{target_root}/marks/{current[-1]}").first()["mark"] if current else None
         ev = C.events(batch)
         if excluded:
             ev = ev.filter(~F.col("ns_name").isin(list(excluded)))
-        if mark is not None:
-            # the feed delivers in sequence order, so anything at or below the mark is a replay
-            ev = ev.filter(F.col("sequence") > F.lit(mark))
+        ev = held = ev.persist()
+        log_so_far = read_audit(spark, target_root)
+        if log_so_far is not None:
+            low, high = ev.agg(F.min("sequence"), F.max("sequence")).first()
+            seen = log_so_far.filter(F.col("sequence").between(low, high)).select("sequence")
+            ev = ev.join(seen, "sequence", "left_anti")
         changes = C.applying(ev, excluded)
         new_rows = C.replicate_state(changes)
         # 1. audit rows; documents removed by deletes may come from earlier batches
@@ -64,21 +65,20 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
                                       F.split_part("ns", F.lit("."), F.lit(2)).alias("coll")).alias("ns")))
             log_in = ev.select("sequence", "op", "ns_name", "doc_id", "fullDocument", "ns").unionByName(prior)
         log = C.audit_log(log_in).join(ev.select("sequence"), "sequence", "left_semi")
-        # 2. new state staged; its manifest name also names this attempt's audit rows and
-        #    sequence mark, which count only once the state commit makes the attempt history
+        # 2. new state staged; its manifest name also names this attempt's audit rows, which
+        #    count only once the state commit makes the attempt history
         name = sinks.stage_bucketed(new_rows, state_path, KEYS, _latest, buckets)
         log.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{target_root}/audit/{name}")
-        new_mark = ev.agg(F.max("sequence").alias("m")).first()["m"]
-        top = max(x for x in (mark, new_mark, -1) if x is not None)
-        spark.createDataFrame([(top,)], "mark long").write.mode("errorifexists").parquet(f"{target_root}/marks/{name}")
-        # 3. touched namespace tables (live rows only); 4. commit the state (marks the batch done)
+        # 3. touched namespace tables (tombstones kept, so that a late change revives nothing);
+        # 4. commit the state (marks the batch done)
         for row in new_rows.select("ns").distinct().collect():
             ns = row["ns"]
             sinks.upsert_bucketed(new_rows.filter(F.col("ns") == ns).drop("ns"), f"{target_root}/ns={ns}", ["doc_id"],
                                   lambda o, n: latest_by(n if o is None else o.unionByName(n), ["doc_id"],
-                                                         ["last_sequence"]).filter(~F.col("deleted")),
+                                                         ["last_sequence"]),
                                   buckets, batch_id=batch_id)
         sinks.commit_snapshot(spark, state_path, name, batch_id)
+        held.unpersist()
 
     return (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
@@ -92,7 +92,7 @@ def read_state(spark, target_root: str) -> DataFrame | None:
 
 def read_namespace(spark, target_root: str, ns: str) -> DataFrame | None:
     st = sinks.read_bucketed(spark, f"{target_root}/ns={ns}")
-    return None if st is None else st.drop("deleted")
+    return None if st is None else st.filter(~F.col("deleted")).drop("deleted")
 
 
 def read_audit(spark, target_root: str) -> DataFrame | None:
