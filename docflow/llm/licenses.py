@@ -84,15 +84,17 @@ def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, least
     """The licence of each file of ``files`` (path, text): its own notice's, or that of the nearest folder above it.
 
     A folder has the licence of a licence file in it (LICENSE, COPYING and the like; of several, the best score, then
-    the first by name). Returns each row's ``path``, ``licence``, ``score`` of the notice, and ``inherited_from``, the
-    folder, null for a notice of its own. Without either, all three are null. Null texts hold no notice, and rows
+    the first by name). Returns the columns of ``files`` but for ``text``, with ``licence``, ``score`` of the notice, and ``inherited_from``, the
+    folder, null for a notice of its own. Without either, all three are null. Columns with
+    these names are replaced. Null texts hold no notice, and rows
     without a path inherit none.
     """
-    stored = save(files.select(F.monotonically_increasing_id().alias("item"), "path", "text"), "licence_files")
+    row = F.struct(*[c for c in files.columns if c not in ("text", "licence", "score", "inherited_from")])
+    stored = save(files.select(F.monotonically_increasing_id().alias("item"), row.alias("row"), "path", "text"), "licence_files")
     own = save(find_notices(stored.select("item", "text"), notices, least), "licence_notices")
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 1), "/")
-    placed = stored.select("item", "path", folder.alias("folder"), F.element_at(parts, -1).alias("name")).join(own, "item", "left")
+    placed = stored.select("item", "row", "path", folder.alias("folder"), F.element_at(parts, -1).alias("name")).join(own, "item", "left")
     folders = (placed.where(F.col("licence").isNotNull() & F.col("name").rlike(LICENCE_FILE)).groupBy("folder")
                .agg(F.min(F.struct((-F.col("score")).alias("minus"), "licence")).alias("best")))
     above = F.transform(F.sequence(F.lit(0), F.size(F.split("folder", "/"))),
@@ -101,5 +103,5 @@ def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, least
                          folders, ["folder"])
                .groupBy("item").agg(F.max(F.struct(F.length("folder").alias("depth"), "folder", "best")).alias("near")))
     return placed.join(nearest, "item", "left").select(
-        "path", F.coalesce("licence", "near.best.licence").alias("licence"),
+        "row.*", F.coalesce("licence", "near.best.licence").alias("licence"),
         F.coalesce("score", -F.col("near.best.minus")).alias("score"), F.col("near.folder").alias("inherited_from"))
