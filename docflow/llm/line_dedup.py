@@ -107,7 +107,7 @@ def _alike(known: DataFrame, docs: DataFrame) -> DataFrame:
     alike = _repeated(half, "half", "line_halves").select("line_a").distinct()
     lines = known.join(alike, "line_a", "left_semi").select(*LINE, "first")
     places = save(lines.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("first", *LINE)).alias("lines")), "alike_lines")
-    if places.count() <= BROADCAST_ROWS:
+    if (places.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_ROWS:
         places = F.broadcast(places)
     found = (docs.select(F.col("place.doc").alias("doc"), F.col("row.text").alias("text")).join(places, "doc")
              .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")))
