@@ -65,12 +65,12 @@ class TextIndex:
 
 
 def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str], keyword_fields: Sequence[str] = (),
-                     only_terms: DataFrame | None = None) -> TextIndex:
+                     only_terms: DataFrame | None = None, where: Column | None = None) -> TextIndex:
     """Tokenize the standard fields (positions 0, 1, ...); keyword fields give their whole value as one term.
 
     With ``only_terms`` (a small DataFrame with a ``term`` column, e.g. a query batch's
     terms) postings are kept only for those terms: a query-time index that never
-    aggregates the whole vocabulary.  Lengths and statistics always cover every document.
+    aggregates the whole vocabulary.  ``where``, a condition on ``term``, does the same.  Lengths and statistics always cover every document.
     """
     std = _stack(df, id_col, fields).withColumn("terms", analyze(F.col("text")))
     docs = std
@@ -80,6 +80,8 @@ def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str], keyword_
     tokens = docs.select("id", "field", "dl", F.posexplode("terms").alias("pos", "term"))
     if only_terms is not None:
         tokens = tokens.join(F.broadcast(only_terms.select("term").distinct()), "term", "left_semi")
+    if where is not None:
+        tokens = tokens.where(where)
     postings = (tokens.groupBy("field", "term", "id")
                 .agg(F.count(F.lit(1)).cast("int").alias("tf"),
                      F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
@@ -134,12 +136,14 @@ def text_search(index: TextIndex, queries: DataFrame, k: int = 10, fields: Seque
     return rank_hits(scores, "query_id", k)
 
 
-def clause_scores(index: TextIndex, text: str, field: str) -> DataFrame:
-    """(id, score) of one text clause over one field."""
+def clause_scores(index: TextIndex, clauses: Sequence[tuple[str, str]]) -> DataFrame:
+    """The score of each (text, field) clause for each id that any of them hits: ``c0``, ``c1`` and so on, null without a hit."""
     spark = index.postings.sparkSession
-    q = spark.createDataFrame([("q", text)], "query_id string, text string")
-    hits = bm25_hits(index, query_terms(q), [field])
-    return hits.groupBy("id").agg(F.sum("score").alias("score"))
+    q = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(clauses)], "query_id int, text string")
+    own = F.array(*[F.lit(field) for _, field in clauses])[F.col("query_id")]
+    hits = bm25_hits(index, query_terms(q), sorted({field for _, field in clauses})).where(F.col("field") == own)
+    return hits.groupBy("id").agg(*[F.sum(F.when(F.col("query_id") == i, F.col("score"))).alias(f"c{i}")
+                                    for i in range(len(clauses))])
 
 
 def literal_terms(spark, texts: Sequence[str]) -> DataFrame:
@@ -155,13 +159,11 @@ def compound_search(index: TextIndex, docs: DataFrame, id_col: str, must: Sequen
     for f in filters:
         cand = cand.filter(f)
     cand = cand.select(F.col(id_col).alias("id"))
-    total = F.lit(0.0)
-    for i, (text, field) in enumerate(must):
-        cand = cand.join(clause_scores(index, text, field).withColumnRenamed("score", f"m{i}"), "id")
-        total = total + F.col(f"m{i}")
-    for i, (text, field) in enumerate(should):
-        cand = cand.join(clause_scores(index, text, field).withColumnRenamed("score", f"s{i}"), "id", "left")
-        total = total + F.coalesce(F.col(f"s{i}"), F.lit(0.0))
+    total, clauses = F.lit(0.0), [*must, *should]
+    if clauses:
+        scores = clause_scores(index, clauses).dropna(subset=[f"c{i}" for i in range(len(must))])
+        cand = cand.join(scores, "id", "inner" if must else "left")
+        total = sum((F.coalesce(F.col(f"c{i}"), F.lit(0.0)) for i in range(len(clauses))), total)
     return rank_hits(cand.withColumn("score", total).select("id", "score"), None, k)
 
 

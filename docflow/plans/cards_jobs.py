@@ -124,8 +124,8 @@ def sku_market_rankings(spark: SparkSession, folder: str, cap: int = 100) -> Dat
 def assign_shelves(cards: DataFrame, products: DataFrame, key: str, product: str, size: int, seed: int) -> DataFrame:
     """Give each card ``min(size, products)`` distinct products, repeatable for a seed.
 
-    Products get a dense seeded random order; a card takes ``size`` consecutive products
-    from a seeded start in that order (wrapping around), joined on the ordinal.
+    Products are numbered. Each card draws its own random set of numbers by Floyd's method:
+    the draw for ``j`` is any number up to ``j``, or ``j`` itself if that number was drawn before.
     """
     spark = cards.sparkSession
     numbered = assign_ids(products.select(product).distinct().withColumn("__h", F.xxhash64(F.lit(seed), F.col(product))),
@@ -134,10 +134,14 @@ def assign_shelves(cards: DataFrame, products: DataFrame, key: str, product: str
     if n_products == 0:
         return spark.createDataFrame([], f"shelf_id string, {key} bigint, position int, {product} bigint")
     take = min(size, n_products)
-    start = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(n_products))
-    slots = cards.select(key, start.alias("__start")).select(
-        key, "__start", F.posexplode(F.sequence(F.lit(0), F.lit(take - 1))).alias("position", "__off"))
-    slots = slots.withColumn("__ord", F.pmod(F.col("__start") + F.col("__off"), F.lit(n_products)))
+
+    def draw(drawn, j):
+        number = F.pmod(F.xxhash64(F.lit(seed), F.col(key), j), j + 1)
+        return F.concat(drawn, F.array(F.when(F.array_contains(drawn, number), j).otherwise(number)))
+
+    last = F.sequence(F.lit(n_products - take).cast("long"), F.lit(n_products - 1).cast("long"))
+    drawn = F.aggregate(last, F.array().cast("array<long>"), draw)
+    slots = cards.select(key, F.posexplode(drawn).alias("position", "__ord"))
     out = slots.join(numbered.select("__ord", product), "__ord")
     return out.select(F.concat(F.lit("SH-"), F.col(key).cast("string"), F.lit("-"), F.col("position").cast("string")).alias("shelf_id"),
                       key, F.col("position").cast("int"), product)

@@ -65,7 +65,7 @@ def comm_pattern_search(spark: SparkSession, folder: str, pattern: str = "ren*",
                         fields=("campaign_name", "taxonomy_program_name")) -> DataFrame:
     """Wildcard search against whole indexed terms of several fields."""
     comms = load(spark, folder, "communications").select("id", *fields)
-    idx = S.build_text_index(comms, "id", fields)
+    idx = S.build_text_index(comms, "id", fields, where=F.col("term").rlike(S.wildcard_regex(pattern.lower())))
     return S.pattern_search(idx, pattern, fields).select("id", "terms")
 
 

@@ -326,12 +326,14 @@ def stage_bucketed(source: DataFrame, table_path: str, keys: Sequence[str], merg
     """
     spark = source.sparkSession
     man = _manifest(spark, table_path)
-    src = source.withColumn(BUCKET, bucket_of(keys, buckets))
+    src = source.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
     touched = sorted(r[0] for r in src.select(BUCKET).distinct().collect())
     old = read_bucketed(spark, table_path, [b for b in touched if b in man]) if man else None
     merged = merge(old, src.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
     folder = f"{table_path}/data/{uuid.uuid4().hex}"
-    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    # rebalancing splits a large bucket over several tasks and files
+    merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    src.unpersist()
     fs, hpath, _ = _fs(spark, folder)
     written = {int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
                if st.getPath().getName().startswith(f"{BUCKET}=")}

@@ -1,48 +1,69 @@
 """Relational change rows re-nested into claim documents as a stream.
 
-State is two winner tables (latest header per claim, latest line per line id, tombstones
-kept), so a line that arrives before its claim simply waits in the line table.  Each
-micro-batch folds its rows into both tables and re-nests only the claims it touched.
+Three bucketed tables hold the latest header of each claim, the latest row of each line
+(tombstones kept) and the nested documents.  A line that arrives before its claim waits in
+the line table.  A micro-batch rewrites only the buckets that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docflow.operators import cdc as C
 from docflow.operators.telemetry import latest_by
 from docflow.plans.cdc_jobs import CLAIM_HEADER, CLAIM_LINE, assemble_claims, relational_winners
 from docflow.sources import sinks
 
+LINE_ID = "claim_claimline_id"
+ORDER = ["modified_at", "sequence"]
 
-def _fold(new: DataFrame, old: DataFrame | None, key: str) -> DataFrame:
+
+def _fold_headers(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    return latest_by(new if old is None else old.unionByName(new), ["claim_id"], ORDER)
+
+
+def _fold_lines(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Latest row of each line, with every claim that it has belonged to: a delete may not name its claim."""
     both = new if old is None else old.unionByName(new)
-    return latest_by(both, [key], ["modified_at", "sequence"])
+    claims = both.groupBy(LINE_ID).agg(F.array_distinct(F.flatten(F.collect_list("claims"))).alias("claims"))
+    return latest_by(both.drop("claims"), [LINE_ID], ORDER).join(claims, LINE_ID)
 
 
-def assemble_stream(feed: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
-    """Keep ``<root>/claims`` (nested documents) current from a relational change stream."""
+def assemble_stream(feed: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64):
+    """Keep the nested claims under ``root`` current from a relational change stream; read them with ``read_claims``."""
     heads, lines, docs = f"{root}/claim_state", f"{root}/line_state", f"{root}/claims"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = sinks.last_batch(spark, docs)
-        if done is not None and batch_id <= done:
-            return
-        ev = C.events(batch, dedup=False)
-        h_new = relational_winners(ev, "claim", CLAIM_HEADER, "claim_id")
-        l_new = relational_winners(ev, "claim_claimline", CLAIM_LINE, "claim_claimline_id")
-        h_name = sinks.stage_snapshot(_fold(h_new, sinks.read_table(spark, heads), "claim_id"), heads)
-        l_name = sinks.stage_snapshot(_fold(l_new, sinks.read_table(spark, lines), "claim_claimline_id"), lines)
-        h_all = spark.read.parquet(f"{heads}/{h_name}")
-        l_all = spark.read.parquet(f"{lines}/{l_name}")
-        touched = h_new.select("claim_id").unionByName(l_new.select("claim_id")).distinct()
-        fresh = assemble_claims(h_all.join(touched, "claim_id", "left_semi"), l_all.join(touched, "claim_id", "left_semi"))
-        old_docs = sinks.read_table(spark, docs)
-        kept = fresh if old_docs is None else old_docs.join(touched, "claim_id", "left_anti").unionByName(fresh)
-        sinks.commit_snapshot(spark, heads, h_name)
-        sinks.commit_snapshot(spark, lines, l_name)
-        sinks.write_snapshot(kept, docs, batch_id=batch_id)
+        ev = C.events(batch, dedup=False).persist()
+        new_heads = relational_winners(ev, "claim", CLAIM_HEADER, "claim_id")
+        new_lines = relational_winners(ev, "claim_claimline", CLAIM_LINE, LINE_ID).withColumn(
+            "claims", F.array_compact(F.array("claim_id")))
+        sinks.upsert_bucketed(new_heads, heads, ["claim_id"], _fold_headers, buckets, batch_id)
+        sinks.upsert_bucketed(new_lines, lines, [LINE_ID], _fold_lines, buckets, batch_id)
+        all_heads, all_lines = sinks.read_bucketed(spark, heads), sinks.read_bucketed(spark, lines)
+        touched = new_heads.select("claim_id")
+        if all_lines is None:
+            all_lines = new_lines
+        else:
+            moved = all_lines.join(new_lines.select(LINE_ID), LINE_ID, "left_semi")
+            touched = touched.union(moved.select(F.explode("claims")))
+        if all_heads is not None:
+            touched = touched.where("claim_id is not null").distinct().persist()
+            nested = assemble_claims(all_heads.join(touched, "claim_id", "left_semi"),
+                                     all_lines.join(touched, "claim_id", "left_semi"))
+            # a claim that is gone replaces its document by a row that isn't live
+            changed = touched.join(nested.withColumn("live", F.lit(True)), "claim_id", "left")
+            sinks.upsert_bucketed(changed, docs, ["claim_id"], buckets=buckets, batch_id=batch_id)
+            touched.unpersist()
+        ev.unpersist()
 
     return (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def read_claims(spark: SparkSession, root: str) -> DataFrame | None:
+    """The nested claims that ``assemble_stream`` keeps."""
+    docs = sinks.read_bucketed(spark, f"{root}/claims")
+    return None if docs is None else docs.where("live").drop("live")

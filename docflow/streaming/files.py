@@ -18,16 +18,18 @@ def read_store(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: DataFrame, table_path: str,
-                checkpoint: str, trigger: dict | None = None):
+                checkpoint: str, trigger: dict | None = None, path_column: str | None = None, buckets: int = 64):
     """Pick up dropped claim-update CSV files every 10 seconds, apply them and archive each file.
 
     The file source reads each new file once (tracked in the checkpoint); processed files
     are moved to ``archive_dir`` by the source.  Per claim the greatest ``updated_at`` wins,
-    then the later file, then the later line; unknown claims are ignored.
+    then the later file, then the later line; unknown claims are ignored.  A file goes by
+    its own path, or by the ``path_column`` that partitions the drop folder.
     """
-    stream = (spark.readStream.schema(DROP_SCHEMA).option("header", True).option("quote", '"').option("escape", '"')
+    schema = f"{DROP_SCHEMA}, {path_column} string" if path_column else DROP_SCHEMA
+    stream = (spark.readStream.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
               .option("cleanSource", "archive").option("sourceArchiveDir", archive_dir).csv(drop_dir)
-              .withColumn("path", F.input_file_name())
+              .withColumn("path", F.col(path_column) if path_column else F.input_file_name())
               .withColumn("updated_at", parse_timestamp(F.col("updated_at"))))
     known = claims.select("claim_id")
 
@@ -38,15 +40,20 @@ def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: Da
                        "line_no")
         sinks.upsert_bucketed(cur, table_path, ["claim_id"], lambda old, new: latest_by(
             new if old is None else old.unionByName(new), ["claim_id"], ["updated_at", "source_path", "line_no"]),
-            batch_id=batch_id)
+            buckets, batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def ingest_messages(spark: SparkSession, messages_dir: str, schema: str, table_path: str, checkpoint: str,
-                    trigger: dict | None = None):
-    """Consume JSON messages (``topic, key, value`` files), re-key and upsert into the store.
+def message_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream of the messages that ``comm_message_publish`` writes to ``folder``."""
+    return spark.readStream.schema("key string, value string, topic string").json(folder)
+
+
+def ingest_messages(messages: DataFrame, schema: str, table_path: str, checkpoint: str, trigger: dict | None = None,
+                    buckets: int = 64):
+    """Consume a stream of JSON messages (a ``value`` column, as files or a broker give it), re-key and upsert them.
 
     A message counts as acknowledged once its batch is stored: the checkpoint commits the
     source offsets only after ``foreachBatch`` returns, so a restart resumes without loss.
@@ -54,12 +61,10 @@ def ingest_messages(spark: SparkSession, messages_dir: str, schema: str, table_p
     from docflow.operators.messages import decode_messages
     from docflow.plans.comm_jobs import rekey_messages, upsert_messages
 
-    stream = spark.readStream.schema("key string, value string, topic string").json(messages_dir)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         rekeyed = rekey_messages(decode_messages(batch, schema))
         sinks.upsert_bucketed(rekeyed.withColumn("messages", F.lit(1).cast("long")), table_path, ["taxonomy_id"],
-                              lambda old, new: upsert_messages(new.drop("messages"), old), batch_id=batch_id)
+                              lambda old, new: upsert_messages(new.drop("messages"), old), buckets, batch_id)
 
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
     writes; batch ids make a replayed batch a no-op, and events whose sequence the audit log
     already holds are dropped as replays.  Events may arrive in any order: of a document's
     changes the greatest sequence wins, a delete included.  The default trigger
-    flushes every 10 seconds; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` on the
-    source bounds a batch.
+    flushes every 10 seconds.  To flush after 100 changes or 10 seconds, whichever is first,
+    read a broker topic with ``minOffsetsPerTrigger=100`` and ``maxTriggerDelay=10s`` and use a
+    shorter trigger; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` bound a batch.
     """
     state_path = f"{target_root}/state"
 
@@ -51,7 +53,7 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
             seen = log_so_far.filter(F.col("sequence").between(low, high)).select("sequence")
             ev = ev.join(seen, "sequence", "left_anti")
         changes = C.applying(ev, excluded)
-        new_rows = C.replicate_state(changes)
+        new_rows = C.replicate_state(changes).persist()
         # 1. audit rows; documents removed by deletes may come from earlier batches
         keys = ev.select(F.col("ns_name").alias("ns"), "doc_id").distinct()
         touched = sorted(r[0] for r in keys.select(sinks.bucket_of(KEYS, buckets)).distinct().collect())
@@ -71,13 +73,16 @@ def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequ
         log.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{target_root}/audit/{name}")
         # 3. touched namespace tables (tombstones kept, so that a late change revives nothing);
         # 4. commit the state (marks the batch done)
-        for row in new_rows.select("ns").distinct().collect():
-            ns = row["ns"]
+        def merge_namespace(ns: str) -> None:
             sinks.upsert_bucketed(new_rows.filter(F.col("ns") == ns).drop("ns"), f"{target_root}/ns={ns}", ["doc_id"],
                                   lambda o, n: latest_by(n if o is None else o.unionByName(n), ["doc_id"],
                                                          ["last_sequence"]),
                                   buckets, batch_id=batch_id)
+
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(merge_namespace, [row["ns"] for row in new_rows.select("ns").distinct().collect()]))
         sinks.commit_snapshot(spark, state_path, name, batch_id)
+        new_rows.unpersist()
         held.unpersist()
 
     return (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

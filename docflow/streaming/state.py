@@ -1,9 +1,8 @@
 """Per-measure device state and hourly buckets maintained as readings stream in.
 
-Both are streaming aggregations with an order-aware ``max_by`` / set state kept in the
-state store: a late reading only wins when it is newer, and replays change nothing.
-Changed rows are emitted in update mode after each micro-batch and upserted into a
-snapshot table, idempotently by batch id.
+Each micro-batch is aggregated on its own and folded into a bucketed table, of which it
+rewrites only the buckets it touches: a late reading only wins when it is newer, and
+replays change nothing.  No state is kept outside the table, so it may grow without bound.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from docflow.functions.json import json_field_double
-from docflow.operators.telemetry import bucket_series, measure_candidates
+from docflow.operators.telemetry import bucket_series, latest_by, measure_candidates
 from docflow.sources import sinks
 
 ORDER = ("reading_ts", "arrival_ts", "reading_id")
@@ -25,17 +24,16 @@ def flat_readings(telemetry: DataFrame) -> DataFrame:
 
 
 def state_updates(readings: DataFrame) -> DataFrame:
-    """Streaming (device, measure) -> newest non-null value, by (reading time, arrival, id)."""
+    """(device, measure) -> newest non-null value, by (reading time, arrival, id)."""
     cand = measure_candidates(readings.filter(F.col("device_id").isNotNull()), "device_id", "measures", ORDER)
-    return (cand.groupBy("device_id", "measure")
-            .agg(F.max_by(F.struct(F.col("value"), F.col("reading_ts").alias("ts")),
-                          F.struct(*[F.col(c) for c in ORDER], F.col("entry_pos"))).alias("b"))
-            .select("device_id", "measure", F.col("b.value").alias("value"), F.col("b.ts").alias("ts")))
+    return latest_by(cand.select("device_id", "measure", "value", F.col("reading_ts").alias("ts"),
+                                 F.struct(*ORDER, "entry_pos").alias("place")), ["device_id", "measure"], ["place"])
 
 
 def read_state(spark, table_path: str) -> DataFrame | None:
     """The stored per-measure state of a ``track_state`` stream."""
-    return sinks.read_bucketed(spark, table_path)
+    state = sinks.read_bucketed(spark, table_path)
+    return None if state is None else state.drop("place")
 
 
 def with_updated_at(state: DataFrame) -> DataFrame:
@@ -43,21 +41,19 @@ def with_updated_at(state: DataFrame) -> DataFrame:
 
 
 def track_state(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the stream that keeps ``table_path`` equal to the current per-measure state.
-
-    The state store emits each changed (device, measure) with its newest value; the table
-    is bucketed by key hash, so a batch rewrites only the buckets it touches.
-    """
+    """Start the stream that keeps ``table_path`` equal to the current per-measure state."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_bucketed(batch, table_path, ["device_id", "measure"], batch_id=batch_id)
+        keys = ["device_id", "measure"]
+        sinks.upsert_bucketed(state_updates(batch), table_path, keys, lambda old, new: latest_by(
+            new if old is None else old.unionByName(new), keys, ["place"]), batch_id=batch_id)
 
-    return (state_updates(readings).writeStream.outputMode("update").foreachBatch(apply)
+    return (readings.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
 def bucket_updates(readings: DataFrame, measure: str = "battery_voltage") -> DataFrame:
-    """Streaming (device, hour) -> set of points; a reading id seen twice is one point."""
+    """(device, hour) -> set of points; a reading id seen twice is one point."""
     pts = (readings.filter(F.col("device_id").isNotNull() & F.col("reading_ts").isNotNull())
            .withColumn("v", json_field_double(F.col("measures"), measure)).filter(F.col("v").isNotNull())
            .withColumn("bucket_start", F.date_trunc("hour", F.col("reading_ts"))))
@@ -83,7 +79,10 @@ def append_buckets(readings: DataFrame, table_path: str, checkpoint: str, trigge
     """Start the stream that keeps hourly point sets per device in ``table_path``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_bucketed(batch, table_path, ["device_id", "bucket_start"], batch_id=batch_id)
+        keys = ["device_id", "bucket_start"]
+        sinks.upsert_bucketed(bucket_updates(batch), table_path, keys, lambda old, new: new if old is None else (
+            old.unionByName(new).groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list("__set"))).alias("__set"))),
+            batch_id=batch_id)
 
-    return (bucket_updates(readings).writeStream.outputMode("update").foreachBatch(apply)
+    return (readings.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())

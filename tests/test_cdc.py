@@ -148,8 +148,7 @@ def test_activity_fan_out_latest_wins(spark, sf):
 
 
 def test_assembly_stream_matches_batch_in_any_order(spark, sf, tmp_path):
-    from docflow.sources.sinks import read_table
-    from docflow.streaming.assembly import assemble_stream
+    from docflow.streaming.assembly import assemble_stream, read_claims
 
     feed = pq.read_table(os.path.join(sf, "change_feed.parquet"))
     # reversed arrival: lines tend to come before their claims
@@ -162,7 +161,7 @@ def test_assembly_stream_matches_batch_in_any_order(spark, sf, tmp_path):
     q = assemble_stream(table_stream(spark, str(src), 1), str(tmp_path / "out"), str(tmp_path / "ck"),
                         trigger={"availableNow": True})
     q.awaitTermination()
-    got = sorted(map(tuple, read_table(spark, str(tmp_path / "out" / "claims")).collect()))
+    got = sorted(map(tuple, read_claims(spark, str(tmp_path / "out")).collect()))
     want = sorted(map(tuple, C.claim_cdc_assembly(spark, sf).collect()))
     assert got == want
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from docflow.operators import reshape as R
 from docflow.plans import claims_jobs as C, comm_jobs, landing_jobs, single_view_jobs as V
 from docflow.plans.common import load
-from docflow.streaming.files import ingest_messages, watch_drops
+from docflow.streaming.files import ingest_messages, message_files, watch_drops
 from tests.brute import naive, rows
 
 
@@ -146,7 +146,7 @@ def test_drop_watch_stream_matches_batch(spark, sf, tmp_path):
 def test_message_ingest_stream_matches_batch(spark, sf, tmp_path):
     comm_jobs.comm_message_publish(spark, sf, out_dir=str(tmp_path / "pub"))
     msgs = str(tmp_path / "pub" / "messages")
-    q = ingest_messages(spark, msgs, comm_jobs.comm_schema(spark, sf), str(tmp_path / "store"), str(tmp_path / "ck"),
+    q = ingest_messages(message_files(spark, msgs), comm_jobs.comm_schema(spark, sf), str(tmp_path / "store"), str(tmp_path / "ck"),
                         trigger={"availableNow": True})
     q.awaitTermination()
     from docflow.streaming.files import read_store
