@@ -94,6 +94,27 @@ def project(df: DataFrame, include: Sequence[str] | None = None, exclude: Sequen
     return out
 
 
+def reshape_fields(source: DataFrame | Column, fields: dict) -> list[Column]:
+    """Columns that keep and rename fields at every depth; whatever ``fields`` leaves out is dropped.
+
+    A value is a dotted path, or ``(path, fields)`` for an array of structs whose elements are
+    reshaped in turn.  Arrays keep length and order; null arrays and null elements stay null.
+    """
+    def at(path: str) -> Column:
+        out = source
+        for part in path.split("."):
+            out = out[part]
+        return out
+
+    def column(spec) -> Column:
+        if isinstance(spec, str):
+            return at(spec)
+        path, inner = spec
+        return F.transform(at(path), lambda e: F.when(e.isNotNull(), F.struct(*reshape_fields(e, inner))))
+
+    return [column(spec).alias(name) for name, spec in fields.items()]
+
+
 def set_fields(df: DataFrame, **paths: Column) -> DataFrame:
     """``$set`` at any depth: dotted names go through ``withField``."""
     for path, value in paths.items():

@@ -101,17 +101,21 @@ def promote_fields(parties: DataFrame, source: str, fields: Sequence[str]) -> Da
 
 
 def propagate_sources(parties: DataFrame, updates: DataFrame, system: str, mapping: dict[str, str],
-                      key: str = "id") -> DataFrame:
+                      key: str = "id", newer: str | None = None) -> DataFrame:
     """When an attached source row changes, store it, copy its mapped fields to the root and log it.
 
-    ``updates`` holds new versions of one system's rows; ``mapping`` maps source field to
-    root field.  Parties whose attached row is unchanged stay as they are.
+    ``updates`` holds one new version of each changed row of one system; ``mapping`` maps source field
+    to root field.  Parties whose attached row is unchanged stay as they are, also where the version
+    is not later by the ``newer`` column.
     """
     cur = F.col(f"sources.{system}")
-    u = updates.select(F.col(key).alias("__uid"), F.struct(*[F.col(c) for c in updates.columns]).alias("__new"))
+    fields = parties.schema["sources"].dataType[system].dataType.names
+    u = updates.select(F.col(key).alias("__uid"), F.struct(*[F.col(c) for c in fields]).alias("__new"))
     j = parties.join(u, cur[key] == F.col("__uid"), "left")
     differs = F.col("__new").isNotNull() & ~F.coalesce(F.to_json(F.col("__new")) == F.to_json(cur), F.lit(False))
-    out = j.withColumn("__changed", differs)
+    if newer:
+        differs = differs & (F.col("__new")[newer] > cur[newer])
+    out = j.withColumn("__changed", F.coalesce(differs, F.lit(False)))
     changed = F.col("__changed")
     for src_field, root in mapping.items():
         old = F.col(root) if root in parties.columns else F.lit(None)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from docflow.functions.json import json_entries, json_field_double
+from docflow.functions.json import json_entries, json_numbers
 from docflow.operators.query import time_slice
 
 DAY_US = 86_400_000_000
@@ -270,5 +270,32 @@ def repair_timestamps(df: DataFrame, time: str, server_time: str, floor, max_ske
             .withColumn(server_time, F.when(bad, t).otherwise(s)))
 
 
-def numeric_measure(text: str, key: str) -> Column:
-    return json_field_double(F.col(text), key)
+def device_health(readings: DataFrame, as_of, window: str = "24 hours", code: str = "alarm_code",
+                  key: str = "device_id", time: str = "reading_ts", text: str = "measures") -> DataFrame:
+    """Per device: time of its last reading up to ``as_of`` and its distinct alarm codes within ``window`` before.
+
+    Codes are numbers as written or texts; only readings inside the window are parsed.
+    """
+    recent = F.col(time) > F.lit(as_of) - F.expr(f"INTERVAL {window}")
+    codes = F.filter(json_entries(F.col(text)), lambda e: (e["key"] == code) & e["type"].isin("number", "string"))
+    texts = F.transform(codes, lambda e: F.when(e["type"] == "string", F.try_variant_get(e["value"], "$", "string"))
+                        .otherwise(e["literal"]))
+    seen = readings.filter(F.col(key).isNotNull() & (F.col(time) <= F.lit(as_of))).select(
+        key, time, F.when(recent, texts).alias("__codes"))
+    return seen.groupBy(key).agg(F.max(time).alias("last_seen"),
+                                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("__codes")))).alias("alarms"))
+
+
+def measure_trends(readings: DataFrame, groups: DataFrame, key: str, skip: Sequence[str] = (),
+                   time: str = "reading_ts", text: str = "measures") -> DataFrame:
+    """Daily count and mean of every numeric measure per group.
+
+    ``groups`` holds ``(key, grouping, group_name)``; a key may lie in several groups.  Readings are
+    summed per key and day first, so the join sees days instead of readings.
+    """
+    e = readings.filter(F.col(key).isNotNull()).select(
+        key, F.to_date(time).alias("day"), F.explode(json_numbers(F.col(text))).alias("e"))
+    daily = (e.filter(~F.col("e.key").isin(*skip)).groupBy(key, F.col("e.key").alias("measure"), "day")
+             .agg(F.count(F.lit(1)).alias("__n"), F.sum("e.value").alias("__sum")))
+    return (daily.join(groups, key).groupBy("grouping", "group_name", "measure", "day")
+            .agg(F.sum("__n").alias("readings"), (F.sum("__sum") / F.sum("__n")).alias("average")))

@@ -1,121 +1,108 @@
-"""Inverted-file (IVF) index for cosine search.
+"""Nearest neighbours of every vector through a stored inverted-file index.
 
-Vectors are grouped into lists around k-means centroids (Spark ML, trained on a sample).
-A search probes the lists nearest each query; a second round probes any other list whose
-upper bound on cosine, derived from the list's angular radius, could still beat the k-th
-score found.  Stored partitioned by list, a search reads only the lists it probes.
-Centroids and radii are small (lists x dimension) and travel as literals.
+Equal vectors are indexed once, with their smallest ids.  About sqrt(n) of the distinct vectors, drawn
+by hash, serve as pivots; each vector lies in the list of its nearest pivot and is compared only
+with the lists of its ``probes`` nearest pivots.  Both the pivots that travel to the tasks (sqrt(n)
+vectors: 16 MB for a billion of 64 floats) and the lists of one task grow with sqrt(n).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from docflow.functions.scalar import bind
-from docflow.operators.search import _dot, _norm, vector_scores
+from docflow.sources.sinks import write_snapshot
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-class IvfIndex:
-    def __init__(self, rows: DataFrame, centroids: np.ndarray, min_cos: dict[int, float], id_col: str, vec_col: str):
-        self.rows, self.centroids, self.min_cos = rows, centroids, min_cos
-        self.id_col, self.vec_col = id_col, vec_col
+PARTS = 8  # the queries of one list are shared out over so many tasks
 
 
-def build_ivf(df: DataFrame, id_col: str, vec_col: str, lists: int, seed: int = 1, dim: int | None = None,
-              sample_rows: int = 200_000, keep: Sequence[str] = ()) -> IvfIndex:
-    """Assign every vector (zero vectors and other dimensions skipped) to its nearest centroid."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+def _unit(vectors: pd.Series) -> np.ndarray:
+    m = np.array(vectors.tolist(), dtype=float)
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
 
-    normed = bind(lambda b: F.struct(b["v"].alias("v"), _norm(b["v"]).alias("n")), v=F.col(vec_col))
-    unit = bind(lambda b: F.struct(F.transform(b["s"]["v"], lambda x: F.try_divide(x.cast("double"), b["s"]["n"])).alias("u"),
-                                   b["s"]["n"].alias("n")), s=normed)
-    base = df.withColumn("__s", unit).filter(F.col("__s.n") > 0)
-    if dim:
-        base = base.filter(F.size(vec_col) == dim)
-    total = base.count()
-    frac = min(1.0, sample_rows / max(total, 1))
-    train = base.sample(fraction=frac, seed=seed).select(array_to_vector(F.col("__s.u")).alias("features"))
-    model = KMeans(k=min(lists, max(total, 1)), seed=seed, maxIter=20).fit(train)
-    cents = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
-    lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cents])
-    dots = F.transform(lit, lambda c: _dot(c, F.col("__s.u")))
-    rows = (base.withColumn("__d", dots)
-            .withColumn("__best", F.array_max("__d"))
-            .withColumn("list_id", (F.array_position("__d", F.col("__best")) - 1).cast("int"))
-            .select("list_id", id_col, vec_col, *keep, F.col("__best").alias("centroid_cos")))
-    min_cos = {r["list_id"]: r["m"] for r in rows.groupBy("list_id").agg(F.min("centroid_cos").alias("m")).collect()}
-    return IvfIndex(rows, cents, min_cos, id_col, vec_col)
 
+def searchable(vec: str, dim: int):
+    """True for vectors of length ``dim`` that are not all zeros and hold only finite numbers."""
+    finite = F.forall(vec, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN sorts above infinity
+    return F.coalesce((F.size(vec) == dim) & finite & F.exists(vec, lambda x: x != 0), F.lit(False))
 
-def write_ivf(index: IvfIndex, path: str) -> None:
-    """Store the index partitioned by list, so searches read only probed lists."""
-    index.rows.write.mode("errorifexists").partitionBy("list_id").parquet(f"{path}/rows")
-    spark = index.rows.sparkSession
-    spark.createDataFrame([(i, c.tolist(), float(index.min_cos.get(i, -1.0))) for i, c in enumerate(index.centroids)],
-                          "list_id int, centroid array<double>, min_cos double").write.mode("errorifexists").parquet(
-        f"{path}/centroids")
 
+def build_index(df: DataFrame, id_col: str, vec: str, path: str, dim: int, k: int = 5, probes: int = 8) -> None:
+    """Write the index for up to ``k`` neighbours: ``members`` (id, group), ``lists`` and ``pivots`` under ``path``.
 
-def read_ivf(spark, path: str, id_col: str, vec_col: str) -> IvfIndex:
-    cs = sorted(spark.read.parquet(f"{path}/centroids").collect(), key=lambda r: r["list_id"])
-    return IvfIndex(spark.read.parquet(f"{path}/rows"), np.array([r["centroid"] for r in cs]),
-                    {r["list_id"]: r["min_cos"] for r in cs}, id_col, vec_col)
-
-
-def _bound(q_cos: float, min_cos: float) -> float:
-    """Upper bound of cos(q, x) for x within angle acos(min_cos) of a centroid at cos q_cos from q."""
-    a = math.acos(max(-1.0, min(1.0, q_cos))) - math.acos(max(-1.0, min(1.0, min_cos)))
-    return 1.0 if a <= 0 else math.cos(a)
-
-
-def _top(scored: DataFrame, id_col: str, k: int) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col(id_col).asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-
-
-def ivf_search(index: IvfIndex, queries: Mapping[str, Sequence[float]], k: int, nprobe: int = 4,
-               where=None, dim: int | None = None) -> DataFrame:
-    """Top-k per query: probe the ``nprobe`` nearest lists, then every list that could still win.
-
-    Scores are exact cosine scores ``(1 + cos) / 2`` of the original vectors; the second round
-    makes the result equal to an exhaustive search.
+    ``lists`` has one row per distinct vector: its list, the lists to probe for it, and its k + 1
+    smallest ids, which are all that any other vector's k best can use.
     """
-    idc = index.id_col
-    rows = index.rows.filter(where) if where is not None else index.rows
-    qn = {q: np.asarray(v, dtype=float) / (np.linalg.norm(v) or 1.0) for q, v in queries.items()}
-    sims = {q: index.centroids @ v for q, v in qn.items()}
-    lists = [i for i in range(len(index.centroids)) if i in index.min_cos]
-
-    def scan(probe: dict[str, list[int]]) -> DataFrame | None:
-        parts = []
-        for q, ls in probe.items():
-            if ls:
-                part = rows.filter(F.col("list_id").isin(ls))
-                parts.append(vector_scores(part, index.vec_col, {q: queries[q]}, dim))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    first = {q: sorted(lists, key=lambda i: -s[i])[:nprobe] for q, s in sims.items()}
-    hits = _top(scan(first), idc, k)
-    kth = {r["query_id"]: (r["score"], r["n"]) for r in hits.groupBy("query_id").agg(
-        F.min("score").alias("score"), F.count(F.lit(1)).alias("n")).collect()}
-    second = {}
-    for q, s in sims.items():
-        score_k, n = kth.get(q, (-1.0, 0))
-        cos_k = 2 * score_k - 1 if n >= k else -2.0
-        second[q] = [i for i in lists if i not in first[q] and _bound(s[i], index.min_cos[i]) >= cos_k]
-    more = scan(second)
-    if more is None:
-        return hits
-    return _top(hits.drop("rank").unionByName(more), idc, k)
+    spark = df.sparkSession
+    rows = df.filter(searchable(vec, dim)).select(F.col(id_col).alias("id"), F.col(vec).alias("vec"))
+    groups = rows.groupBy("vec").agg(F.min("id").alias("group_id"))
+    members = spark.read.parquet(write_snapshot(rows.join(groups, "vec"), f"{path}/members"))
+    first = members.withColumn("n", F.row_number().over(Window.partitionBy("group_id").orderBy("id"))).filter(
+        F.col("n") <= k + 1)
+    vectors = first.groupBy("group_id").agg(F.sort_array(F.collect_list("id")).alias("ids"),
+                                            F.first("vec").alias("vec"))
+    count = members.filter(F.col("id") == F.col("group_id")).count()
+    pivots = (members.filter(F.col("id") == F.col("group_id")).orderBy(F.xxhash64("id"), "id")
+              .limit(math.ceil(math.sqrt(count))).select("id", "vec"))
+    chosen = spark.read.parquet(write_snapshot(pivots, f"{path}/pivots")).toPandas()
+    probes = min(max(probes, k + 1), len(chosen))
+    shared = spark.sparkContext.broadcast((chosen["id"].to_numpy(), _unit(chosen["vec"]) if len(chosen) else None))
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, points = shared.value
+        place = {v: i for i, v in enumerate(ids)}
+        for b in batches:
+            if len(b):
+                near = np.argsort(-(_unit(b["vec"]) @ points.T), axis=1, kind="stable")[:, :probes]
+                # a pivot stays in its own list, so that no list is empty
+                home = [place.get(g, n) for g, n in zip(b["group_id"], near[:, 0])]
+                yield b.assign(list_id=home, probes=list(near))
+
+    schema = "group_id long, ids array<long>, vec array<float>, list_id int, probes array<int>"
+    write_snapshot(vectors.mapInPandas(assign, schema), f"{path}/lists")
+
+
+def neighbours(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
+    """``(query_id, rank, id, score)``: the k most similar other vectors found for each; score is ``(1 + cos) / 2``."""
+    from docflow.sources.sinks import read_table
+
+    lists = read_table(spark, f"{path}/lists")
+    part = F.pmod(F.xxhash64("group_id"), F.lit(PARTS)).cast("int")
+    asked = lists.select("group_id", "vec", F.explode("probes").alias("list_id"), part.alias("part"))
+    held = lists.select("list_id", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), "ids", "vec")
+
+    def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(queries) and len(rows):
+            rows = rows.assign(first=[i[0] for i in rows["ids"]]).sort_values("first")  # ties go to smaller ids
+            points = _unit(rows["vec"])
+            ids = rows["ids"].tolist()
+            for at in range(0, len(queries), 1024):
+                block = queries.iloc[at:at + 1024]
+                scores = (1 + _unit(block["vec"]) @ points.T) / 2
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
+                for g, row, near in zip(block["group_id"], scores, best):
+                    hits = sorted((-row[j], i) for j in near for i in ids[j])[:k + 1]
+                    out += [(g, i, -s) for s, i in hits]
+        return pd.DataFrame(out, columns=["group_id", "id", "score"])
+
+    found = (asked.groupBy("list_id", "part").cogroup(held.groupBy("list_id", "part"))
+             .applyInPandas(compare, "group_id long, id long, score double"))
+    order = [F.col("score").desc(), F.col("id")]
+    best = found.withColumn("n", F.row_number().over(Window.partitionBy("group_id").orderBy(*order))).filter(
+        F.col("n") <= k + 1)
+    hits = best.groupBy("group_id").agg(F.sort_array(F.collect_list(F.struct("n", "id", "score"))).alias("hits"))
+    members = read_table(spark, f"{path}/members").select(F.col("id").alias("query_id"), "group_id")
+    others = F.slice(F.filter("hits", lambda h: h["id"] != F.col("query_id")), 1, k)
+    return (members.join(hits, "group_id").select("query_id", F.posexplode(others).alias("pos", "h"))
+            .select("query_id", (F.col("pos") + 1).cast("int").alias("rank"), "h.id", "h.score"))

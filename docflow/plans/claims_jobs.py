@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docflow.operators import reshape as R
 from docflow.operators.aggregate import array_sum, rollup_totals
-from docflow.operators.query import sample_n
+from docflow.operators.query import reshape_fields, sample_n
 from docflow.operators.updates import assign_ids
 from docflow.functions.scalar import date_diff
 from docflow.plans.common import load, run_dir, ts
@@ -303,6 +303,33 @@ def provider_claims_embed(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("provider_id", F.size("claims").cast("int").alias("claim_count"), "claims")
 
 
+SLIM_CLAIM = {
+    "claim_id": "claim_id",
+    "status": "claimStatus",
+    "payments": ("payment", {"paid": "paidAmount", "paid_at": "paidDate"}),
+    "lines": ("claimLine", {"line": "lineNumber", "procedure": "procedureCode", "paid": "payment.paidAmount",
+                            "diagnoses": ("diagnosiscodes", {"code": "diagnosisCode"})}),
+}
+
+
+def claim_slim_documents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish claims with few, renamed fields at every depth, for readers who need no patient data."""
+    claims = load(spark, folder, "claims")
+    slim = claims.select(*reshape_fields(claims, SLIM_CLAIM))
+    return spark.read.parquet(sinks.write_snapshot(slim, f"{run_dir(spark, 'claim_slim', out_dir)}/claims"))
+
+
+CLAIM_SLIM_DOCUMENTS_SQL = """
+SELECT claim_id, claimStatus AS status,
+       list_transform(payment, lambda p: CASE WHEN p IS NOT NULL THEN
+           struct_pack(paid := p.paidAmount, paid_at := p.paidDate) END) AS payments,
+       list_transform(claimLine, lambda l: CASE WHEN l IS NOT NULL THEN
+           struct_pack(line := l.lineNumber, procedure := l.procedureCode, paid := l.payment.paidAmount,
+                       diagnoses := list_transform(l.diagnosiscodes, lambda d: CASE WHEN d IS NOT NULL THEN
+                           struct_pack(code := d.diagnosisCode) END)) END) AS lines
+FROM claims
+"""
+
 ACTIVE_MEMBER_CLAIMS_SQL = """
 SELECT claim_id, patient_id, claimStatus FROM claims
 WHERE patient_id IN (SELECT member_id FROM source_people WHERE system = 'claim_customers' AND is_active = 'Y')

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docflow.operators import search as S
 from docflow.operators.query import page
+from docflow.operators.vector_index import build_index, neighbours
 from docflow.plans.common import load, run_dir, ts
 from docflow.sources import sinks
 
@@ -125,8 +126,7 @@ def passage_vector_search_approx(spark: SparkSession, folder: str, k: int = 5, l
     """Approximate top-k: byte-quantized vectors pick ``candidates * k`` per query, full vectors rescore them.
 
     Codes are a quarter of the vector bytes; stored once (``S.quantize``), a search scans
-    only them plus the candidates' full vectors.  ``docflow.operators.vector_index`` offers
-    an inverted-file index for collections whose queries fall near the data's clusters.
+    only them plus the candidates' full vectors.
     """
     p = load(spark, folder, "passages").select("passage_id", "lang", "sentence_vec")
     where = F.col("lang") == lang if lang else None
@@ -136,6 +136,13 @@ def passage_vector_search_approx(spark: SparkSession, folder: str, k: int = 5, l
     return out.select("query_id", "rank", "passage_id", "score")
 
 
+def passage_vector_index_search(spark: SparkSession, folder: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Every passage's k most similar other passages, of any language, through a stored index."""
+    path = run_dir(spark, "passage_index", out_dir)
+    build_index(load(spark, folder, "passages"), "passage_id", "sentence_vec", path, dim=64, k=k)
+    return neighbours(spark, path, k).withColumnRenamed("id", "passage_id")
+
+
 def passage_hits(spark: SparkSession, folder: str, prompt: str = "prior authorization", k: int = 5) -> DataFrame:
     """Hybrid hits: vector (v1, all languages) and BM25 text hits on the sentence, weighted and unioned."""
     p = load(spark, folder, "passages")

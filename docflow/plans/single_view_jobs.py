@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docflow.operators import reshape as R
 from docflow.operators import single_view as V
+from docflow.operators.telemetry import latest_by
 from docflow.plans.common import load, run_dir
 from docflow.sources import sinks
 
@@ -83,6 +84,23 @@ def single_view_promote(spark: SparkSession, folder: str, source: str = "claim_c
     return out.select("party_id", "member_id", "is_active", "version", "changes")
 
 
+SOURCE_FIELDS = {"claim_customers": {"is_active": "is_active"}, "rx_customers": {"title": "title", "suffix": "suffix"}}
+
+
+def single_view_source_propagation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Bring later versions of attached source rows into the parties: store them, copy mapped fields up, log each change.
+
+    Of several versions of a row the newest counts, and only if newer than the one stored.
+    """
+    parties, _ = build_view(spark, folder)
+    newest = latest_by(load(spark, folder, "source_people_updates"), ["id"], ["updated_at"])
+    for system, fields in SOURCE_FIELDS.items():
+        parties = V.propagate_sources(parties, newest.filter(F.col("system") == system), system, fields,
+                                      newer="updated_at")
+    stored = spark.read.parquet(sinks.write_snapshot(parties, f"{run_dir(spark, 'source_propagation', out_dir)}/parties"))
+    return stored.select("party_id", "is_active", "title", "suffix", "version", "changes", "change_history")
+
+
 SINGLE_VIEW_MATCH_SQL = """
 WITH f AS (SELECT first_name, last_name, min(id) AS cand FROM source_people WHERE system = 'provider_info' GROUP BY 1, 2),
 r AS (

@@ -212,6 +212,32 @@ def telemetry_clustered_write(spark: SparkSession, folder: str, out_dir: str | N
     return back.select("reading_id", "device_id", "reading_ts", "reading_date", "arrival_ts", "measures")
 
 
+def telemetry_trends(spark: SparkSession, folder: str, floor: str = "2024-04-27T05:40:33Z",
+                     max_skew_s: int = 10_000) -> DataFrame:
+    """Daily trend of every numeric measure by asset model and by region (whole degrees), from repaired readings."""
+    r = T.repair_timestamps(readings(spark, folder), "reading_ts", "server_ts", ts(floor), max_skew_s)
+    r = T.latest_by(r.filter(F.col("device_id").isNotNull()), ["device_id", "reading_ts"], ["arrival_ts", "reading_id"],
+                    ["asset_id", "measures"])
+    xy = F.col("location.coordinates")
+    degree = [F.floor(F.get(xy, i)).cast("string") for i in (0, 1)]
+    group = F.explode(F.array(F.struct(F.lit("model").alias("grouping"), F.col("model").alias("group_name")),
+                              F.struct(F.lit("region").alias("grouping"),
+                                       F.concat(degree[0], F.lit(","), degree[1]).alias("group_name")))).alias("g")
+    groups = (load(spark, folder, "assets").select("asset_id", group).select("asset_id", "g.*")
+              .filter(F.col("group_name").isNotNull()))
+    return T.measure_trends(r, groups, "asset_id", skip=("device_type_id", "alarm_code"))
+
+
+def asset_health_report(spark: SparkSession, folder: str, as_of: str = "2024-06-13T00:00:00Z") -> DataFrame:
+    """Every asset with the time its device last reported, whether it is active, and its alarms of the last 24 hours."""
+    health = T.device_health(readings(spark, folder), ts(as_of))
+    return (load(spark, folder, "assets").select("asset_id", "customer_id", "device_id")
+            .join(health, "device_id", "left")
+            .select("asset_id", "customer_id", "last_seen",
+                    F.coalesce(F.col("last_seen") > ts(as_of) - F.expr("INTERVAL 24 HOURS"), F.lit(False)).alias("active"),
+                    F.coalesce("alarms", F.array().cast("array<string>")).alias("alarms")))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs return.
 
 DEVICE_RECENT_READINGS_SQL = """

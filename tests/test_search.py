@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import regex
-from pyspark.sql import functions as F
 
 from docflow.plans import search_jobs as S
 from tests.brute import naive, rows
@@ -133,17 +132,3 @@ def test_embed_text_offline_model(spark, sf):
     assert len(out) == len(rows(sf, "passages"))
     norms = [math.sqrt(sum(x * x for x in r.embedding)) for r in out]
     assert all(abs(n - 1) < 1e-5 or n == 0 for n in norms)
-
-
-def test_ivf_search_equals_exhaustive(spark, sf, tmp_path):
-    from docflow.operators import vector_index as ivf
-    from docflow.plans.common import load
-
-    p = load(spark, sf, "passages").select("passage_id", "lang", "sentence_vec")
-    idx = ivf.build_ivf(p, "passage_id", "sentence_vec", 8, dim=64, keep=["lang"])
-    ivf.write_ivf(idx, str(tmp_path / "ivf"))
-    stored = ivf.read_ivf(spark, str(tmp_path / "ivf"), "passage_id", "sentence_vec")
-    got = sorted((r.query_id, r.rank, r.passage_id, round(r.score, 9)) for r in
-                 ivf.ivf_search(stored, S.PASSAGE_QUERIES, 5, nprobe=2, where=F.col("lang") == "en", dim=64).collect())
-    want = sorted((r.query_id, r.rank, r.passage_id, round(r.score, 9)) for r in S.passage_vector_search(spark, sf).collect())
-    assert got == want
