@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from docflow.sources.sinks import write_snapshot
+from docflow.sources.sinks import read_table, write_snapshot
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -74,8 +74,6 @@ def build_index(df: DataFrame, id_col: str, vec: str, path: str, dim: int, k: in
 
 def neighbours(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
     """``(query_id, rank, id, score)``: the k most similar other vectors found for each; score is ``(1 + cos) / 2``."""
-    from docflow.sources.sinks import read_table
-
     lists = read_table(spark, f"{path}/lists")
     part = F.pmod(F.xxhash64("group_id"), F.lit(PARTS)).cast("int")
     asked = lists.select("group_id", "vec", F.explode("probes").alias("list_id"), part.alias("part"))
