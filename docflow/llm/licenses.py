@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterable
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow.llm.common import join_back, save
 
-#: Usual notices, by SPDX identifier.
+#: Usual one-line notices, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
@@ -22,65 +27,126 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+#: Titles and names of licences, and what files say of them at their head, with SPDX identifiers.
+HEADERS = [
+    ("AGPL-3.0", "GNU Affero General Public License version 3"),
+    ("Apache-2.0", "Apache License Version 2.0"),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+        permissions and limitations under the License."""),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("ISC", "ISC License"),
+    ("MIT", "MIT License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *[(licence, text.format(name)) for licence, name, version in [
+        ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+        ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3")]
+      for text in (f"{{}} version {version}", f"""This program is free software; you can redistribute it and/or modify it under the
+        terms of the {{}} as published by the Free Software Foundation; either version {version} of the License, or (at your option)
+        any later version.""")],
+]
+#: An SPDX tag names its licence, or an expression of several, itself.
+TAG = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9(][a-z0-9.+() -]*[a-z0-9+)])"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"[^a-z0-9]+"
 
 
-def terms(text: Column) -> Column:
-    """Distinct lower-case letter and digit runs of a text, in order."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), TERM)), lambda t: t != "")
+def usual_notices() -> list[tuple[str, str]]:
+    """One-line notices, titles, file headers and full licence texts, each with its SPDX identifier."""
+    texts = [f for f in package_files("docflow.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    return sorted([*NOTICES.items(), *HEADERS, *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in texts)])
+
+
+def _listed(terms: Iterable[str]) -> Column:
+    """A constant array of terms."""
+    return F.split(F.lit(" ".join(sorted(terms))), " ")
 
 
-def find_notices(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
+def _notice(licence: str, text: str, square: dict[str, float], least: float) -> dict:
+    """What the search needs of a notice.
+
+    A stretch that scores ``least`` holds terms with ``least**2`` of the notice's squared weight: so one of ``heavy``, and
+    ``fewest`` terms at least. ``named`` are the terms that are in the licence's identifier too, its name and version.
+    """
+    words = re.findall("[a-z0-9]+", text.lower())
+    terms = sorted(set(words), key=lambda t: (-square[t], t))
+    total = math.fsum(square[t] for t in terms)
+    need, heavy, fewest, left, got = least**2 * total * (1 - 1e-9), [], 0, total, 0.0
+    for t in terms:
+        if left >= need:
+            heavy.append(t)
+            left -= square[t]
+        if got < need:
+            fewest += 1
+            got += square[t]
+    named = sorted(set(re.findall("[a-z0-9]+", licence.lower())) & set(terms) - {"0"})
+    return {"licence": licence, "words": len(words), "terms": terms, "squares": [square[t] for t in terms], "total": total,
+            "heavy": heavy, "fewest": fewest, "named": named}
+
+
+def find_notices(files: DataFrame, notices: Iterable[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """The best notice of each file: ``item``, ``licence`` and ``score``, for files that have one.
 
-    ``files`` has ``item`` (unique) and ``text``. Each line is a sparse vector of its terms, weighted by
-    how few files hold them, and is compared with each notice by cosine. Terms of no notice weigh as much
-    as a term of one file. A line at ``least`` or above must hold one of the heaviest terms of the notice, so
-    only lines with such a term are compared. Ties go to the first licence by name.
+    ``files`` has ``item`` (unique) and ``text``; ``notices`` are pairs of licence and text. A notice is compared with
+    stretches of the file of at most as many words as it has, across line ends, from one of its terms to another. So a title,
+    a header wrapped over lines and a full text are found alike, whatever stands beside them. Stretches begin at each of
+    its terms, or for long notices at some of them, a twentieth of its length apart. Both are sparse vectors of distinct terms, weighted
+    by how few files hold them, and compared by cosine. Terms of no notice weigh as much as a term of one file. A stretch must hold the name and version that the notice has in common
+    with the licence's identifier, so that version 2 isn't taken for 3. An SPDX tag counts as a notice with score 1. Ties go
+    to the notice that begins first, then to the first licence by name.
     """
     spark = files.sparkSession
-    template = spark.createDataFrame(sorted((notices or NOTICES).items()), "licence string, notice string").select(
-        "licence", F.explode(terms(F.col("notice"))).alias("term"))
-    words = sorted(r["term"] for r in template.select("term").distinct().collect())
-    held = files.select(F.explode(F.array_intersect(F.split(F.lower("text"), TERM), F.array(*map(F.lit, words)))).alias("term"))
-    seen = {r["term"]: r["count"] for r in held.groupBy("term").count().collect()}
+    pairs = [(licence, text) for licence, text in (usual_notices() if notices is None else notices)]
+    vocabulary = set(re.findall("[a-z0-9]+", " ".join(text for _, text in pairs).lower()))
     n = files.count()
-    rare = F.log(F.lit(float(n + 1))) + 1
-    idf = spark.createDataFrame([(w, float(seen.get(w, 0))) for w in words], "term string, files double").select(
-        "term", (F.log((n + 1) / F.greatest("files", F.lit(1.0))) + 1).alias("idf"))
-    weight = template.join(F.broadcast(idf), "term")
-    norm = weight.groupBy("licence").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("norm"))
-    weight = save(weight.join(F.broadcast(norm), "licence").select("licence", "term", "idf", "norm"), "notice_terms")
-
-    heavy: set[str] = set()
-    by_licence: dict[str, list[tuple[float, str]]] = {}
-    for r in weight.collect():
-        by_licence.setdefault(r["licence"], []).append(((r["idf"] / r["norm"]) ** 2, r["term"]))
-    for shares in by_licence.values():
-        left = 1.0
-        for share, term in sorted(shares, reverse=True):
-            if left < least**2:
-                break
-            heavy.add(term)
-            left -= share
-
-    any_heavy = rf"(?i)(^|[^a-z0-9])({'|'.join(sorted(heavy))})([^a-z0-9]|$)"
-    lines = (files.where(F.col("text").rlike(any_heavy)).select("item", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .where(F.col("text").rlike(any_heavy)).select("item", "line", terms(F.col("text")).alias("terms")))
-    known = F.array(*map(F.lit, words))
-    other = F.size(F.array_except("terms", known)) * rare**2
-    term = lines.select("item", "line", other.alias("other"), F.explode(F.array_intersect("terms", known)).alias("term"))
-    squares = term.join(F.broadcast(idf), "term").groupBy("item", "line").agg(
-        F.sqrt(F.sum(F.col("idf") ** 2) + F.max("other")).alias("length"))
-    dots = term.join(F.broadcast(weight), "term").groupBy("item", "line", "licence").agg(
-        F.sum(F.col("idf") ** 2 / F.col("norm")).alias("dot"))
-    scored = dots.join(squares, ["item", "line"]).withColumn("score", F.round(F.col("dot") / F.col("length"), 12)).where(F.col("score") >= least)
-    best = scored.groupBy("item").agg(F.min(F.struct((-F.col("score")).alias("minus"), "licence")).alias("best"))
+    split = F.split(F.lower("text"), TERM)
+    held = F.array_intersect(split, _listed(vocabulary))
+    seen = {r["term"]: r["count"] for r in files.select(F.explode(held).alias("term")).groupBy("term").count().collect()}
+    square = {t: (math.log((n + 1) / seen.get(t, 1)) + 1) ** 2 for t in vocabulary}
+    known = [_notice(*pair, square, least) for pair in pairs]
+
+    def possible(terms: Column) -> Column:
+        return F.array_compact(F.array(*[
+            F.when((F.size(terms) >= k["fewest"]) & F.arrays_overlap(terms, _listed(k["heavy"]))
+                   & (F.size(F.array_intersect(terms, _listed(k["terms"]))) >= k["fewest"]), i) for i, k in enumerate(known)]))
+
+    table = spark.createDataFrame(
+        [(i, k["licence"], k["words"], k["terms"], k["squares"], k["total"], k["named"]) for i, k in enumerate(known)],
+        "notice int, licence string, size int, terms array<string>, squares array<double>, total double, named array<string>")
+    maybe = save(files.select("item", F.filter(split, lambda t: t != "").alias("words"), F.flatten(F.transform(F.array(held), possible)).alias("notices"))
+                 .where(F.size("notices") > 0), "licence_candidates")
+    placed = maybe.select("item", "words", F.explode("notices").alias("notice")).join(F.broadcast(table), "notice").withColumn(
+        "at", F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.array_contains("terms", F.element_at("words", i))))
+    step = F.greatest(F.lit(1), F.floor(F.col("size") / 20).cast("int"))
+
+    def stretch(start: Column, k: Column) -> Column:
+        last = F.array_max(F.filter(F.slice("at", k + 1, F.col("size")), lambda a: a < start + F.col("size")))
+        return F.when(k % step == 0, F.struct(start.alias("start"), F.array_distinct(F.slice("words", start, last - start + 1)).alias("held")))
+
+    inside = F.aggregate(F.zip_with("terms", "squares", lambda t, s: F.when(F.array_contains("stretch.held", t), s).otherwise(0.0)),
+                         F.lit(0.0), lambda a, b: a + b)
+    close = (placed.select("item", "notice", "licence", "terms", "squares", "total", "named", F.explode(F.array_compact(F.transform("at", stretch))).alias("stretch"))
+             .where(F.size(F.array_except("named", "stretch.held")) == 0)
+             .select("item", "notice", "licence", "total", "stretch.start", inside.alias("inside"), F.array_except("stretch.held", "terms").alias("others")))
+    rare = (math.log(n + 1) + 1) ** 2
+    length = F.sqrt((F.col("inside") + F.size("others") * rare) * F.col("total"))
+    scored = close.select(
+        "item", "licence", "start", F.round(F.col("inside") / length, 12).alias("score")).where(F.col("score") >= least)
+    tags = files.select("item", F.regexp_extract("text", TAG, 1).alias("licence"), F.lit(0).alias("start"), F.lit(1.0).alias("score")).where("licence <> ''")
+    best = scored.union(tags).groupBy("item").agg(F.min(F.struct((-F.col("score")).alias("minus"), "start", "licence")).alias("best"))
     return best.select("item", F.col("best.licence").alias("licence"), (-F.col("best.minus")).alias("score"))
 
 
-def scan_licences(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
+def scan_licences(files: DataFrame, notices: Iterable[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """The licence of each file of ``files`` (path, text): its own notice's, or that of the nearest folder above it.
 
     A folder has the licence of a licence file in it (LICENSE, COPYING and the like; of several, the best score, then

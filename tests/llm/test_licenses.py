@@ -1,28 +1,27 @@
 import math
 import re
 
-from docflow.llm.licenses import NOTICES, find_notices, scan_licences
+from docflow.llm.licenses import NOTICES, find_notices, scan_licences, usual_notices
 
 
 def brute(files, least=0.8):
-    def terms(t):
-        return set(re.findall("[a-z0-9]+", (t or "").lower()))
-    n, known = len(files), set().union(*map(terms, NOTICES.values()))
-    count = {t: max(1, sum(t in terms(x) for x in files)) for t in known}
-    idf = {t: math.log((n + 1) / c) + 1 for t, c in count.items()}
-    weigh = lambda t: idf.get(t, math.log(n + 1) + 1)
+    def words(t):
+        return re.findall("[a-z0-9]+", (t or "").lower())
+    n, split = len(files), [words(t) for t in files]
+    known = {t for _, x in usual_notices() for t in words(x)}
+    weigh = lambda t: (math.log((n + 1) / max(1, t in known and sum(t in w for w in split))) + 1)**2
+    square = {t: weigh(t) for w in [*split, *(words(x) for _, x in usual_notices())] for t in set(w)}
     out = {}
-    for i, text in enumerate(files):
-        for line in (text or "").split("\n"):
-            a = terms(line)
-            for name, notice in NOTICES.items():
-                b = terms(notice)
-                if a:
-                    dot = sum(weigh(t)**2 for t in a & b)
-                    score = round(dot / math.sqrt(sum(weigh(t)**2 for t in a) * sum(weigh(t)**2 for t in b)), 12)
-                    if score >= least and (-score, name) < out.get(i, (1, "")):
-                        out[i] = (-score, name)
-    return {i: (name, round(-s, 9)) for i, (s, name) in out.items()}
+    for i, text in enumerate(split):
+        for name, notice in usual_notices():
+            b, size = set(words(notice)), len(words(notice))
+            total, at = sum(square[t] for t in b), [p for p, t in enumerate(text) if t in b]
+            for start in at[::max(1, size // 20)]:
+                a = set(text[start:max(p for p in at if p < start + size) + 1])
+                score = round(sum(square[t] for t in a & b) / math.sqrt(sum(square[t] for t in a) * total), 12)
+                if (set(words(name)) & b) - {"0"} <= a and score >= least and (-score, start, name) < out.get(i, (1, 0, "")):
+                    out[i] = (-score, start, name)
+    return {i: (name, round(-s, 9)) for i, (s, _, name) in out.items()}
 
 
 TEXTS = ["x = 1\n" + NOTICES["MIT"], "the of and\nlicensed under the apache license version 2.0 now", NOTICES["GPL-3.0"] + "\n" + NOTICES["MIT"],
@@ -51,3 +50,17 @@ def test_a_folder_at_the_top_and_no_files(spark):
     rows = spark.createDataFrame([("LICENSE", NOTICES["MIT"]), ("src/a.py", "x")], "path string, text string")
     assert {(r.path, r.licence, r.inherited_from) for r in scan_licences(rows).collect()} == {("LICENSE", "MIT", None), ("src/a.py", "MIT", "")}
     assert scan_licences(rows.where("false")).count() == 0
+
+
+def test_whole_texts_titles_headers_and_tags(spark):
+    texts = dict(sorted(usual_notices(), key=lambda n: len(n[1])))
+    cases = [("MIT", "MIT License"), ("MIT", "Copyright (c) Acme\n\n" + texts["MIT"]), ("BSD-3-Clause", "Copyright (c) Acme\n" + texts["BSD-3-Clause"]),
+             ("BSD-2-Clause", texts["BSD-2-Clause"]), ("GPL-3.0", texts["GPL-3.0"]), ("GPL-2.0", texts["GPL-2.0"]), ("MPL-2.0", texts["MPL-2.0"]),
+             ("LGPL-3.0", texts["LGPL-3.0"]), ("Apache-2.0", texts["Apache-2.0"]), ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+             ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+             ("GPL-3.0", "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as "
+              "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\nimport os"),
+             (None, "released under the license"), (None, "int main() { return 0; }")]
+    files = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "item long, text string")
+    got = {r["item"]: r.licence for r in find_notices(files).collect()}
+    assert [got.get(i) for i in range(len(cases))] == [licence for licence, _ in cases]
