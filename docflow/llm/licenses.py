@@ -58,6 +58,7 @@ HEADERS = [
 TAG = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9(][a-z0-9.+() -]*[a-z0-9+)])"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"[^a-z0-9]+"
+BROADCAST_ROWS = 1_000_000
 
 
 def usual_notices() -> list[tuple[str, str]]:
@@ -100,7 +101,7 @@ def find_notices(files: DataFrame, notices: Iterable[tuple[str, str]] | None = N
     stretches of the file of at most as many words as it has, across line ends, from one of its terms to another. So a title,
     a header wrapped over lines and a full text are found alike, whatever stands beside them. Stretches begin at each of
     its terms, or for long notices at some of them, a twentieth of its length apart. Both are sparse vectors of distinct terms, weighted
-    by how few files hold them, and compared by cosine. Terms of no notice weigh as much as a term of one file. A stretch must hold the name and version that the notice has in common
+    by how few files hold them, and compared by cosine. A stretch must hold the name and version that the notice has in common
     with the licence's identifier, so that version 2 isn't taken for 3. An SPDX tag counts as a notice with score 1. Ties go
     to the notice that begins first, then to the first licence by name.
     """
@@ -137,9 +138,18 @@ def find_notices(files: DataFrame, notices: Iterable[tuple[str, str]] | None = N
     close = (placed.select("item", "notice", "licence", "terms", "squares", "total", "named", F.explode(F.array_compact(F.transform("at", stretch))).alias("stretch"))
              .where(F.size(F.array_except("named", "stretch.held")) == 0)
              .select("item", "notice", "licence", "total", "stretch.start", inside.alias("inside"), F.array_except("stretch.held", "terms").alias("others")))
-    rare = (math.log(n + 1) + 1) ** 2
-    length = F.sqrt((F.col("inside") + F.size("others") * rare) * F.col("total"))
-    scored = close.select(
+    # Any other term has a weight of 1 at least.
+    close = save(close.where(F.col("inside") ** 2 >= least**2 * (1 - 1e-9) * F.col("total") * (F.col("inside") + F.size("others"))), "licence_stretches")
+
+    other = close.select("item", "notice", "start", F.explode("others").alias("term"))
+    wanted = save(other.select("term").distinct(), "licence_other_terms")
+    few = wanted.count() <= BROADCAST_ROWS
+    counts = (files.select(F.explode(F.array_distinct(split)).alias("term")).join(F.broadcast(wanted) if few else wanted, "term", "left_semi")
+              .groupBy("term").agg(F.count("*").alias("files")))
+    weighed = other.join(F.broadcast(counts), "term") if few else join_back(other, counts, ["term"])
+    outside = weighed.groupBy("item", "notice", "start").agg(F.sum((F.log((n + 1) / F.col("files")) + 1) ** 2).alias("outside"))
+    length = F.sqrt((F.col("inside") + F.coalesce("outside", F.lit(0.0))) * F.col("total"))
+    scored = close.join(outside, ["item", "notice", "start"], "left").select(
         "item", "licence", "start", F.round(F.col("inside") / length, 12).alias("score")).where(F.col("score") >= least)
     tags = files.select("item", F.regexp_extract("text", TAG, 1).alias("licence"), F.lit(0).alias("start"), F.lit(1.0).alias("score")).where("licence <> ''")
     best = scored.union(tags).groupBy("item").agg(F.min(F.struct((-F.col("score")).alias("minus"), "start", "licence")).alias("best"))

@@ -8,8 +8,7 @@ def brute(files, least=0.8):
     def words(t):
         return re.findall("[a-z0-9]+", (t or "").lower())
     n, split = len(files), [words(t) for t in files]
-    known = {t for _, x in usual_notices() for t in words(x)}
-    weigh = lambda t: (math.log((n + 1) / max(1, t in known and sum(t in w for w in split))) + 1)**2
+    weigh = lambda t: (math.log((n + 1) / max(1, sum(t in w for w in split))) + 1)**2
     square = {t: weigh(t) for w in [*split, *(words(x) for _, x in usual_notices())] for t in set(w)}
     out = {}
     for i, text in enumerate(split):
@@ -64,3 +63,9 @@ def test_whole_texts_titles_headers_and_tags(spark):
     files = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "item long, text string")
     got = {r["item"]: r.licence for r in find_notices(files).collect()}
     assert [got.get(i) for i in range(len(cases))] == [licence for licence, _ in cases]
+
+
+def test_words_beside_a_notice_do_not_hide_it_in_a_large_table(spark):
+    files = spark.createDataFrame([(-1, "Copyright Acme. Released under the MIT License."), (-2, "Acme is licensed under the Apache License, Version 2.0.")],
+                                  "item long, text string").union(spark.range(100_000).selectExpr("id", "'the code of ' || id"))
+    assert {(r["item"], r.licence, r.score) for r in find_notices(files).collect()} == {(-1, "MIT", 1.0), (-2, "Apache-2.0", 1.0)}
