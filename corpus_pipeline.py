@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docflow.llm.line_dedup import drop_repeated_lines
 from docflow.llm.mixing import mix_documents
-from docflow.llm.packing import sequence_table
+from docflow.llm.packing import pack_documents
 from docflow.llm.simhash import drop_near_duplicates
 from docflow.llm.toxicity import held_out, toxicity_scorer
 from docflow.session import work_dir
@@ -43,8 +43,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into training sequences."""
-    return sequence_table(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Cut the documents into training sequences, with their token ids."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [("toxicity", toxicity), ("line_dedup", line_dedup), ("simhash_dedup", simhash_dedup), ("source_mix", source_mix),

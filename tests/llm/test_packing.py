@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import packing
 from docflow.llm.packing import binary_lengths, byte_bpe, pack_documents
 from tests.llm.rows import documents, odd_documents, sentence
 
@@ -48,3 +49,9 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert pack_documents(docs, FILE).where("start = 0").count() == docs.count()
     assert pack_documents(docs.where("false"), FILE).count() == 0
+
+
+def test_pipeline_result_holds_the_token_ids(spark):
+    rows = packing(spark, documents(spark, ["some words to train on"]), "").orderBy("start").collect()
+    ids = np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist()
+    assert ids == [*Tokenizer.from_file(FILE).encode("some words to train on", add_special_tokens=False).ids, 1]
