@@ -12,6 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from docflow.plans.common import load
 
@@ -38,6 +39,19 @@ def byte_bpe(file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(1)
+def _patient(file: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(file)
+
+
+def token_ids(file: bytes, text: str) -> np.ndarray:
+    """The text's ids. The fast encoder gives up on very long runs of white space; the slow one has the same ids for them."""
+    try:
+        return byte_bpe(file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient(file).encode(text, add_special_tokens=False).ids)
+
+
 def binary_lengths(n: int, longest: int) -> list[int]:
     """``n`` as a sum of powers of two, the largest first, none above ``longest``."""
     return [longest] * (n // longest) + [1 << b for b in range(longest.bit_length() - 1, -1, -1) if n % longest >> b & 1]
@@ -50,18 +64,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, longest: int =
     ``longest`` a power of two. As no sequence needs padding or holds two documents, batches can be drawn from
     the sequences of one length at a time. Returns ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` (always 0). A null or empty
-    text is a sequence of only ``end``. Rows with the same or no doc_id are documents of their own.
+    text is a sequence of only ``end``. Texts of any length and content are encoded whole. Rows with the same or no doc_id are documents of their own.
     """
     with open(tokenizer, "rb") as f:
         file = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(file.value)
         for batch in batches:
             rows: list[tuple[int, int, int, bytes, int]] = []
             for row, text in enumerate(batch.column("text")):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, end).astype("<u4")
+                ids = np.append(token_ids(file.value, text.as_py() or ""), end).astype("<u4")
                 start = 0
                 for n in binary_lengths(len(ids), longest):
                     rows.append((row, start, n, ids[start:start + n].tobytes(), len(ids)))
@@ -77,6 +89,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1, longest: int =
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
 
 
+def write_sequences(packed: DataFrame, path: str) -> None:
+    """Store packed sequences in a folder for each length, so that a reader draws batches of one length from its files alone.
+
+    Common lengths are spread over many files.
+    """
+    packed.hint("rebalance", "length").write.partitionBy("length").parquet(path)
+
+
 def sequence_table(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Where each piece of each document went, with a checksum in place of its ids."""
     packed = pack_documents(docs, tokenizer)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import packing
-from docflow.llm.packing import binary_lengths, byte_bpe, pack_documents
+from docflow.llm.packing import binary_lengths, byte_bpe, pack_documents, write_sequences
 from tests.llm.rows import documents, odd_documents, sentence
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -55,3 +55,20 @@ def test_pipeline_result_holds_the_token_ids(spark):
     rows = packing(spark, documents(spark, ["some words to train on"]), "").orderBy("start").collect()
     ids = np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist()
     assert ids == [*Tokenizer.from_file(FILE).encode("some words to train on", add_special_tokens=False).ids, 1]
+
+
+def test_very_long_white_space_keeps_its_ids(spark):
+    texts = [" " * 1_000_000, "\n" * 1_000_000, "a" + " \n" * 600_000 + "b"]
+    plain = Tokenizer.from_file(FILE)
+    rows = pack_documents(documents(spark, texts), FILE).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == i), "<u4").tolist()
+        assert ids == [*plain.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_sequences_are_stored_by_length(spark, tmp_path):
+    packed = pack_documents(documents(spark, [sentence(random.Random(1), 900), "x"]), FILE)
+    write_sequences(packed, str(tmp_path / "sequences"))
+    stored = spark.read.parquet(str(tmp_path / "sequences"))
+    assert stored.groupBy("length").count().orderBy("length").collect() == packed.groupBy("length").count().orderBy("length").collect()
+    assert (tmp_path / "sequences" / "length=2048").is_dir()
