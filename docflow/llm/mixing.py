@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from docflow.llm.common import save
 from docflow.plans.common import load
 
-BUCKETS = 4096
-#: At least so many documents (or all) are tried at the end of a selection, to come close to its size.
-FILL_DOCUMENTS = 1000
+#: At least so many documents (or all) to each side of a selection's end are weighed against each other, to come close to its size.
+CLOSE_DOCUMENTS = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -28,17 +27,17 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], lim
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
     targets: dict[str | None, float] = {}
-    left = set(order)
+    left = order
     while left:
-        share = total / sum(weight[s] for s in order if s in left)
-        full = [s for s in order if s in left and weight[s] * share > limit * sizes[s]]
+        share = total / sum(weight[s] for s in left)
+        full = [s for s in left if weight[s] * share > limit * sizes[s]]
         for s in full or left:
             targets[s] = float(limit * sizes[s]) if full else weight[s] * share
         if not full:
             break
         total -= sum(targets[s] for s in full)
-        left -= set(full)
-    return targets
+        left = [s for s in left if s not in full]
+    return {s: targets[s] for s in order}
 
 
 def route(capacity: dict[int, int], members: dict[int, list[int]], quota: dict[int, int], epochs: int = 3) -> dict[int, int]:
@@ -86,39 +85,59 @@ def route(capacity: dict[int, int], members: dict[int, list[int]], quota: dict[i
     return taken
 
 
-def _choose(items: DataFrame, quotas: DataFrame) -> DataFrame:
+def nearest(sizes: list[int], goal: int) -> list[bool]:
+    """Choose among ``sizes`` so that the sum comes near ``goal``.
+
+    Takes each one that still fits. If a gap stays, it may be better to take the smallest of the others too, and to give back
+    what was taken, the largest first, as far as that is too much.
+    """
+    taken, gap = [], goal
+    for size in sizes:
+        taken.append(size <= gap)
+        gap -= size * taken[-1]
+    more = min((i for i, size in enumerate(sizes) if not taken[i]), key=lambda i: sizes[i], default=None)
+    if not gap or more is None:
+        return taken
+    swapped, over = list(taken), sizes[more] - gap
+    swapped[more] = True
+    for i in sorted((i for i, t in enumerate(taken) if t), key=lambda i: -sizes[i]):
+        if sizes[i] <= over:
+            swapped[i], over = False, over - sizes[i]
+    return swapped if over < gap else taken
+
+
+def _choose(items: DataFrame, quotas: DataFrame, documents: int) -> DataFrame:
     """Choose how often each of ``items`` (item, order, pattern, size) is taken, so that each pattern gives its quota.
 
     ``quotas`` has ``pattern``, its ``total`` size and its ``quota``, both in words. Every
     document is taken for the pattern's full epochs. The rest goes by ``order``: all documents
-    up to a point, and after it each that still fits. Sums of ``BUCKETS`` ranges of the order find
-    that point, so no task sorts a whole pattern. Adds ``copies``, 1 for documents without words.
+    up to a point, and around it those that bring the sum nearest. Sums of ranges of the order find that point, so no
+    task sorts a whole pattern; ranges and the documents of one grow with the root of ``documents``. Adds ``copies``, 1 for documents without words.
     """
-    dealt = items.withColumn("bucket", F.shiftrightunsigned("order", 52).cast("int"))
-    so_far = Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    bits = max(12, documents.bit_length() // 2)
+    dealt = items.withColumn("bucket", F.shiftrightunsigned("order", 64 - bits).cast("int"))
+    pattern = Window.partitionBy("pattern")
+    so_far = pattern.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     epochs = F.when(F.col("total") > 0, F.floor(F.col("quota") / F.col("total"))).otherwise(0).cast("int")
     points = (dealt.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
               .withColumn("upto", F.sum("words").over(so_far)).withColumn("seen", F.sum("documents").over(so_far))
               .join(F.broadcast(quotas.withColumn("epochs", epochs)), "pattern")
-              .withColumn("rest", F.col("quota") - F.col("epochs") * F.col("total")))
-    whole = F.col("upto") <= F.col("rest")
+              .withColumn("rest", F.col("quota") - F.col("epochs") * F.col("total"))
+              .withColumn("point", F.coalesce(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("seen"))).over(pattern), F.lit(0))))
+    whole = (F.col("upto") <= F.col("rest")) & (F.col("seen") <= F.col("point") - CLOSE_DOCUMENTS)
     start = points.groupBy("pattern").agg(
         F.max("epochs").alias("epochs"), F.max("rest").alias("rest"),
         *[F.coalesce(F.max(F.when(whole, F.col(c))), F.lit(none)).alias(name)
-          for c, none, name in (("bucket", -1, "whole"), ("upto", 0, "filled"), ("seen", 0, "passed"))])
-    tried = (F.col("bucket") > F.col("whole")) & (F.col("seen") - F.col("documents") - F.col("passed") < FILL_DOCUMENTS)
-    plan = save(points.select("pattern", "bucket", "seen", "documents").join(F.broadcast(start), "pattern")
+          for c, none, name in (("bucket", -1, "whole"), ("upto", 0, "filled"))])
+    tried = (F.col("bucket") > F.col("whole")) & (F.col("seen") - F.col("documents") < F.col("point") + CLOSE_DOCUMENTS)
+    plan = save(points.select("pattern", "bucket", "seen", "documents", "point").join(F.broadcast(start), "pattern")
                 .groupBy("pattern", *start.columns[1:]).agg(F.max(F.when(tried, F.col("bucket"))).alias("last")), "mix_points")
     dealt = dealt.join(F.broadcast(plan), "pattern")
 
     def fill(group):
         group = group.sort_values(["order", "size"], kind="stable")
-        left, copies = int(group["rest"].iat[0] - group["filled"].iat[0]), []
-        for size, epochs in zip(group["size"].tolist(), group["epochs"].tolist()):
-            fits = size <= left
-            left -= size * fits
-            copies.append(epochs + fits)
-        return group[["item", "pattern", "size"]].assign(copies=copies)
+        more = nearest(group["size"].tolist(), int(group["rest"].iat[0] - group["filled"].iat[0]))
+        return group[["item", "pattern", "size"]].assign(copies=group["epochs"] + more)
 
     edge = F.coalesce((F.col("bucket") > F.col("whole")) & (F.col("bucket") <= F.col("last")), F.lit(False))
     last = dealt.where(edge).select("item", "pattern", "size", "order", "epochs", "rest", "filled").groupBy("pattern")
@@ -139,7 +158,8 @@ def mix(items: DataFrame, weights: tuple[float, ...] = (5, 2, 1), limit: int = 3
     """
     spark = items.sparkSession
     items = save(items.withColumn("sources", F.array_sort(F.array_distinct("sources"))), "mix_items")
-    sets = [(tuple(r["sources"]), r["size"]) for r in items.groupBy("sources").agg(F.sum("size").alias("size")).collect()]
+    found = items.groupBy("sources").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
+    sets = [(tuple(r["sources"]), r["size"]) for r in found]
     sets.sort(key=lambda x: [(s is None, s or "") for s in x[0]])
     sizes: dict[str | None, int] = {}
     for names, size in sets:
@@ -155,7 +175,7 @@ def mix(items: DataFrame, weights: tuple[float, ...] = (5, 2, 1), limit: int = 3
                         F.col("sources").eqNullSafe(F.col("_sources"))).drop("_sources", "sources")
     named = spark.createDataFrame([(p, s, sizes[s], targets[s]) for p, (names, _) in enumerate(sets) for s in names],
                                   "pattern int, source string, source_size long, target double")
-    return _choose(placed, quotas.drop("sources")), named
+    return _choose(placed, quotas.drop("sources"), sum(r["documents"] for r in found)), named
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), limit: int = 3) -> DataFrame:

@@ -3,7 +3,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from docflow.llm.mixing import mix, mix_documents, route, source_targets, word_count
+from docflow.llm.mixing import mix, mix_documents, nearest, route, source_targets, word_count
 from tests.llm.rows import SCHEMA, odd_documents, sentence
 
 
@@ -80,3 +80,12 @@ def test_odd_rows(spark):
     out = mix_documents(docs)
     assert out.where("text is null").count() == docs.where("text is null").count()
     assert mix_documents(docs.where("false")).count() == 0
+
+
+def test_a_choice_comes_near_its_goal():
+    rng = random.Random(9)
+    for _ in range(200):
+        sizes = [rng.choice((3, 20, 60, 900)) for _ in range(rng.randint(0, 60))]
+        goal = rng.randint(0, sum(sizes))
+        gap = abs(goal - sum(size for size, taken in zip(sizes, nearest(sizes, goal)) if taken))
+        assert gap <= max(sizes, default=0) / 2
