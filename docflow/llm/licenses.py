@@ -59,6 +59,8 @@ TAG = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9(][a-z0-9.+() -]*[a-z0-9+)])"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"[^a-z0-9]+"
 BROADCAST_ROWS = 1_000_000
+#: Words of a file that are searched for a notice at once, or as many as the notice has.
+PART_WORDS = 1000
 
 
 def usual_notices() -> list[tuple[str, str]]:
@@ -111,41 +113,48 @@ def find_notices(files: DataFrame, notices: Iterable[tuple[str, str]] | None = N
     n = files.count()
     split = F.split(F.lower("text"), TERM)
     held = F.array_intersect(split, _listed(vocabulary))
-    seen = {r["term"]: r["count"] for r in files.select(F.explode(held).alias("term")).groupBy("term").count().collect()}
+    counts = save(files.select(F.explode(F.array_distinct(split)).alias("term")).groupBy("term").agg(F.count("*").alias("files")), "licence_terms")
+    known = F.broadcast(spark.createDataFrame([(t,) for t in sorted(vocabulary)], "term string"))
+    seen = {r["term"]: r["files"] for r in counts.join(known, "term").collect()}
     square = {t: (math.log((n + 1) / seen.get(t, 1)) + 1) ** 2 for t in vocabulary}
-    known = [_notice(*pair, square, least) for pair in pairs]
+    notices = [_notice(*pair, square, least) for pair in pairs]
 
     def possible(terms: Column) -> Column:
         return F.array_compact(F.array(*[
             F.when((F.size(terms) >= k["fewest"]) & F.arrays_overlap(terms, _listed(k["heavy"]))
-                   & (F.size(F.array_intersect(terms, _listed(k["terms"]))) >= k["fewest"]), i) for i, k in enumerate(known)]))
+                   & (F.size(F.array_intersect(terms, _listed(k["terms"]))) >= k["fewest"]), i) for i, k in enumerate(notices)]))
 
     table = spark.createDataFrame(
-        [(i, k["licence"], k["words"], k["terms"], k["squares"], k["total"], k["named"]) for i, k in enumerate(known)],
+        [(i, k["licence"], k["words"], k["terms"], k["squares"], k["total"], k["named"]) for i, k in enumerate(notices)],
         "notice int, licence string, size int, terms array<string>, squares array<double>, total double, named array<string>")
     maybe = save(files.select("item", F.filter(split, lambda t: t != "").alias("words"), F.flatten(F.transform(F.array(held), possible)).alias("notices"))
                  .where(F.size("notices") > 0), "licence_candidates")
-    placed = maybe.select("item", "words", F.explode("notices").alias("notice")).join(F.broadcast(table), "notice").withColumn(
-        "at", F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.array_contains("terms", F.element_at("words", i))))
-    step = F.greatest(F.lit(1), F.floor(F.col("size") / 20).cast("int"))
+    # A stretch begins in the first ``span`` words of a part and may end in as many more as the notice has. So long files are spread over tasks.
+    size = F.col("size")
+    span = F.greatest(size, F.lit(PART_WORDS))
+    cut = F.transform(F.sequence(F.lit(0), F.size("words") - 1, span), lambda i: F.struct(i.alias("before"), F.slice("words", i + 1, span + size).alias("words")))
+    parts = (maybe.select("item", "words", F.explode("notices").alias("notice")).join(F.broadcast(table.select("notice", "size")), "notice")
+             .select("item", "notice", F.explode(cut).alias("part")).select("item", "notice", "part.*").repartition("item", "notice", "before"))
+    placed = parts.join(F.broadcast(table), "notice").withColumn("ranks", F.transform("words", lambda w: F.array_position("terms", w).cast("int")))
+    placed = placed.withColumn("at", F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: F.element_at("ranks", i) > 0))
+    step = F.greatest(F.lit(1), F.floor(size / 20).cast("int"))
 
     def stretch(start: Column, k: Column) -> Column:
-        last = F.array_max(F.filter(F.slice("at", k + 1, F.col("size")), lambda a: a < start + F.col("size")))
-        return F.when(k % step == 0, F.struct(start.alias("start"), F.array_distinct(F.slice("words", start, last - start + 1)).alias("held")))
+        last = F.array_max(F.filter(F.slice("at", k + 1, size), lambda a: a < start + size))
+        held = [F.array_distinct(F.slice(c, start, last - start + 1)).alias(c) for c in ("words", "ranks")]
+        return F.when((k % step == 0) & (start <= span), F.struct((F.col("before") + start).alias("start"), *held))
 
-    inside = F.aggregate(F.zip_with("terms", "squares", lambda t, s: F.when(F.array_contains("stretch.held", t), s).otherwise(0.0)),
-                         F.lit(0.0), lambda a, b: a + b)
+    inside = F.aggregate(F.array_sort("stretch.ranks"), F.lit(0.0), lambda total, rank: total + F.when(rank > 0, F.get("squares", rank - 1)).otherwise(0.0))
     close = (placed.select("item", "notice", "licence", "terms", "squares", "total", "named", F.explode(F.array_compact(F.transform("at", stretch))).alias("stretch"))
-             .where(F.size(F.array_except("named", "stretch.held")) == 0)
-             .select("item", "notice", "licence", "total", "stretch.start", inside.alias("inside"), F.array_except("stretch.held", "terms").alias("others")))
+             .where(F.size(F.array_except("named", "stretch.words")) == 0)
+             .select("item", "notice", "licence", "total", "stretch.start", inside.alias("inside"), F.array_except("stretch.words", "terms").alias("others")))
     # Any other term has a weight of 1 at least.
     close = save(close.where(F.col("inside") ** 2 >= least**2 * (1 - 1e-9) * F.col("total") * (F.col("inside") + F.size("others"))), "licence_stretches")
 
     other = close.select("item", "notice", "start", F.explode("others").alias("term"))
     wanted = save(other.select("term").distinct(), "licence_other_terms")
     few = wanted.count() <= BROADCAST_ROWS
-    counts = (files.select(F.explode(F.array_distinct(split)).alias("term")).join(F.broadcast(wanted) if few else wanted, "term", "left_semi")
-              .groupBy("term").agg(F.count("*").alias("files")))
+    counts = counts.join(F.broadcast(wanted) if few else wanted, "term", "left_semi")
     weighed = other.join(F.broadcast(counts), "term") if few else join_back(other, counts, ["term"])
     outside = weighed.groupBy("item", "notice", "start").agg(F.sum((F.log((n + 1) / F.col("files")) + 1) ** 2).alias("outside"))
     length = F.sqrt((F.col("inside") + F.coalesce("outside", F.lit(0.0))) * F.col("total"))

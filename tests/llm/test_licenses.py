@@ -69,3 +69,10 @@ def test_words_beside_a_notice_do_not_hide_it_in_a_large_table(spark):
     files = spark.createDataFrame([(-1, "Copyright Acme. Released under the MIT License."), (-2, "Acme is licensed under the Apache License, Version 2.0.")],
                                   "item long, text string").union(spark.range(100_000).selectExpr("id", "'the code of ' || id"))
     assert {(r["item"], r.licence, r.score) for r in find_notices(files).collect()} == {(-1, "MIT", 1.0), (-2, "Apache-2.0", 1.0)}
+
+
+def test_a_licence_far_into_a_very_long_file(spark):
+    texts = dict(sorted(usual_notices(), key=lambda n: len(n[1])))
+    files = spark.createDataFrame([(1, "int x;\n" * 200_000 + texts["MIT"]), (2, texts["GPL-3.0"] * 40)], "item long, text string")
+    got = {r["item"]: r.licence for r in find_notices(files).collect()}
+    assert got == {1: "MIT", 2: "GPL-3.0"}
