@@ -1,11 +1,8 @@
-"""Sinks: table snapshots, upserts, materialized views, range exports and JDBC loads.
-
-Parquet has no ``MERGE``; a table here is a folder of snapshot directories plus an
-append-only commit log ``_POINTER/v-<n>``, each entry naming a snapshot (and the stream
-batch it applied).  A write goes to a new snapshot directory, then adds the next log entry
-with one rename; the highest entry is current.  Readers never see a half-written table,
-a job never overwrites the path it is reading, and nothing is ever deleted: superseded
-snapshots stay until an operator's retention job removes them.
+"""Sinks: whole tables, stream batches, upserts, materialized views, range exports and JDBC loads.
+
+A table is a folder of plain Parquet folders. Each write goes to a new one, and Spark marks it
+with a ``_SUCCESS`` file once it is whole. Readers take marked folders only, so they never see a
+half-written table, a job never overwrites the path it is reading, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,68 +15,22 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_POINTER"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    fs, hpath, jvm = _fs(spark, f"{table_path}/{POINTER}")
-    if not fs.exists(hpath):
-        return []
-    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
-                  if st.getPath().getName().startswith("v-"))
-
 
-def _entry(spark: SparkSession, table_path: str, version: int) -> tuple[str | None, int | None]:
-    text = _read_text(spark, f"{table_path}/{POINTER}/v-{version:020d}")
-    if not text:
-        return None, None
-    name, _, batch = text.partition(" ")
-    return name, (int(batch) if batch else None)
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern`` (with ``*``), in order."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return sorted(status.getPath().toString() for status in found or ())
 
 
-def _pointer(spark: SparkSession, table_path: str) -> tuple[str | None, int | None]:
-    versions = _versions(spark, table_path)
-    return _entry(spark, table_path, versions[-1]) if versions else (None, None)
-
-
-def committed_snapshots(spark: SparkSession, table_path: str) -> list[str]:
-    """Names of every snapshot ever made current, in commit order."""
-    return [n for n in (_entry(spark, table_path, v)[0] for v in _versions(spark, table_path)) if n]
+def _whole(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and were written to the end."""
+    return [path.removesuffix("/_SUCCESS") for path in _folders(spark, f"{pattern}/_SUCCESS")]
 
 
 def current_snapshot(spark: SparkSession, table_path: str) -> str | None:
-    """Path of the table's current snapshot, or None for a table never written."""
-    name, _ = _pointer(spark, table_path)
-    return f"{table_path}/{name}" if name else None
-
-
-def last_batch(spark: SparkSession, table_path: str) -> int | None:
-    """Id of the last stream batch applied to the table (for idempotent ``foreachBatch`` writes)."""
-    return _pointer(spark, table_path)[1]
+    """Path of the table's newest whole copy, or None for a table never written."""
+    return next(reversed(_whole(spark, f"{table_path}/version=*")), None)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -87,54 +38,39 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(snap) if snap else None
 
 
-def stage_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = (),
+def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = (),
                    sort_within: Sequence[str] = ()) -> str:
-    """Write a snapshot's files without making it current; returns its name."""
-    name = f"snapshot-{uuid.uuid4().hex}"
-    out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path}/{name}")
-    return name
+    """Write ``df`` as the table's new copy, which readers take once it is whole; returns its path.
 
-
-def commit_snapshot(spark: SparkSession, table_path: str, name: str, batch_id: int | None = None) -> str:
-    """Make a staged snapshot current: add the next commit-log entry with one rename.
-
-    The rename fails if another writer took the same version, so concurrent commits
-    conflict instead of silently overwriting each other.
+    Of two jobs that write the same version at once, one fails.
     """
-    versions = _versions(spark, table_path)
-    nxt = (versions[-1] + 1) if versions else 1
-    tmp = f"{table_path}/.{POINTER}-{uuid.uuid4().hex}"
-    _write_text(spark, tmp, name if batch_id is None else f"{name} {batch_id}")
-    fs, src, jvm = _fs(spark, tmp)
-    log_dir = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{POINTER}")
-    fs.mkdirs(log_dir)
-    dst = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{POINTER}/v-{nxt:020d}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"concurrent commit to {table_path} (version {nxt})")
-    return f"{table_path}/{name}"
+    last = next(reversed(_folders(df.sparkSession, f"{table_path}/version=*")), "=0")
+    path = f"{table_path}/version={int(last.rpartition('=')[2]) + 1:010d}"
+    if sort_within:
+        df = df.sortWithinPartitions(*partition_by, *sort_within)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return path
 
 
-def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = (),
-                   sort_within: Sequence[str] = (), batch_id: int | None = None) -> str:
-    """Write ``df`` as a new snapshot and make it current in one step; returns the snapshot path.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Keep the rows of one stream batch. A batch that is kept already changes nothing when it comes again."""
+    if partition_by and df.isEmpty():  # Spark would store no file to tell the columns
+        return
+    if not _whole(df.sparkSession, f"{path}/batch={batch_id}/try=*"):
+        df.write.partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}/try={uuid.uuid4().hex}")
 
-    ``batch_id`` is recorded with the pointer so a replayed stream batch can be skipped.
-    """
-    name = stage_snapshot(df, table_path, partition_by, sort_within)
-    return commit_snapshot(df.sparkSession, table_path, name, batch_id)
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of all batches that ``write_batch`` kept, each batch once; None if there are none."""
+    kept = {folder.split("/")[-2]: folder for folder in _whole(spark, f"{path}/batch=*/try=*")}
+    return spark.read.option("basePath", path).parquet(*kept.values()).drop("batch", "try") if kept else None
 
 
 def write_documents(df: DataFrame, target: str, mode: str = "append", format: str = "parquet") -> str:
     """Append documents in bulk, or replace the target's contents with a result (``mode='replace'``).
 
-    Replacing writes a new snapshot of a snapshot table (see ``write_snapshot``), so the
-    previous contents are never deleted or overwritten in place.
+    Replacing writes a new copy of the table (see ``write_snapshot``), so the previous contents
+    are never deleted or overwritten in place.
     """
     if mode == "replace":
         return write_snapshot(df, target)
@@ -154,18 +90,10 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(source, allowMissingColumns=True)
 
 
-def upsert_table(source: DataFrame, table_path: str, keys: Sequence[str], batch_id: int | None = None) -> DataFrame:
-    """Upsert into a snapshot table and return the new snapshot as a DataFrame.
-
-    With a ``batch_id`` already applied (a replayed stream batch) nothing is written.
-    """
+def upsert_table(source: DataFrame, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert into a table and return its new copy as a DataFrame."""
     spark = source.sparkSession
-    done = last_batch(spark, table_path)
-    if batch_id is not None and done is not None and batch_id <= done:
-        return read_table(spark, table_path)
-    merged = upsert(read_table(spark, table_path), source, keys)
-    snap = write_snapshot(merged, table_path, batch_id=batch_id)
-    return spark.read.parquet(snap)
+    return spark.read.parquet(write_snapshot(upsert(read_table(spark, table_path), source, keys), table_path))
 
 
 def refresh_view(source: DataFrame, view_path: str, predicate, keys: Sequence[str],
@@ -194,7 +122,7 @@ def export_csv(df: DataFrame, key: str, n_files: int, path: str, drop: Sequence[
 
     The two bounds come from one aggregate; each row's file number is then a Column
     expression, and the data is partitioned by it so every file is written by one task
-    with one header.
+    with one header. A range without rows gets a file that holds only the header.
     Returns per-file counts and first and last keys.
     """
     b = range_bounds(df, key, n_files).first()
@@ -211,6 +139,9 @@ def export_csv(df: DataFrame, key: str, n_files: int, path: str, drop: Sequence[
     grid = spark.range(n_files).select(F.col("id").cast("int").alias("file_no"))
     stats = tagged.groupBy("file_no").agg(F.min(key).alias("first_card"), F.max(key).alias("last_card"),
                                           F.count(F.lit(1)).alias("rows"))
+    columns = body.drop("file_no")
+    for row in grid.join(stats, "file_no", "left_anti").collect():  # at most n_files
+        columns.limit(0).coalesce(1).write.option("header", True).csv(f"{path}/file_no={row['file_no']}")
     return (grid.join(F.broadcast(stats), "file_no", "left")
             .select("file_no", "first_card", "last_card", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
 
@@ -251,8 +182,6 @@ def write_tables(tables: dict[str, DataFrame], url: str, order: Sequence[str],
     try:
         stmt = conn.createStatement()
         for name in order:
-            for col_name in (primary_keys or {}).get(name, ()):
-                stmt.executeUpdate(f"ALTER TABLE {name} ALTER COLUMN {col_name} NOT NULL")
             pk = (primary_keys or {}).get(name)
             if pk:
                 sql = f"ALTER TABLE {name} ADD CONSTRAINT pk_{name} PRIMARY KEY ({', '.join(pk)})"
@@ -287,73 +216,3 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_colu
         if f.dataType.typeName() == "date":
             df = df.withColumn(f.name, F.col(f.name).cast("timestamp"))
     return df
-
-
-# ---------------------------------------------------------------- bucketed tables
-#
-# Stream state that is merged batch after batch is split by a hash of its key.  A commit
-# names a small manifest (bucket -> data folder holding that bucket's current rows); a
-# batch rewrites only the buckets its keys fall in and every other bucket keeps pointing
-# at the folder written by an earlier batch.
-
-BUCKET = "__bucket"
-
-
-def _manifest(spark: SparkSession, table_path: str) -> dict[int, str]:
-    name, _ = _pointer(spark, table_path)
-    if not name:
-        return {}
-    rows = spark.read.json(f"{table_path}/manifests/{name}").collect()
-    return {int(r["bucket"]): r["folder"] for r in rows}
-
-
-def read_bucketed(spark: SparkSession, table_path: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
-    """Current rows of a bucketed table (optionally only some buckets)."""
-    man = _manifest(spark, table_path)
-    paths = [f"{folder}/{BUCKET}={b}" for b, folder in sorted(man.items()) if buckets is None or b in buckets]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def stage_bucketed(source: DataFrame, table_path: str, keys: Sequence[str], merge, buckets: int = 64) -> str:
-    """Merge ``source`` into the buckets it touches and stage a new manifest; returns its name.
-
-    ``merge(old, new)`` combines the touched buckets' current rows (or None) with the new
-    rows.  Only touched buckets are read and written.
-    """
-    spark = source.sparkSession
-    man = _manifest(spark, table_path)
-    src = source.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
-    touched = sorted(r[0] for r in src.select(BUCKET).distinct().collect())
-    old = read_bucketed(spark, table_path, [b for b in touched if b in man]) if man else None
-    merged = merge(old, src.drop(BUCKET)).withColumn(BUCKET, bucket_of(keys, buckets))
-    folder = f"{table_path}/data/{uuid.uuid4().hex}"
-    # rebalancing splits a large bucket over several tasks and files
-    merged.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
-    src.unpersist()
-    fs, hpath, _ = _fs(spark, folder)
-    written = {int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
-               if st.getPath().getName().startswith(f"{BUCKET}=")}
-    # touched buckets left empty by the merge drop out of the manifest
-    new_man = {**{b: f for b, f in man.items() if b not in touched}, **{b: folder for b in written}}
-    name = f"manifest-{uuid.uuid4().hex}.json"
-    spark.createDataFrame(sorted(new_man.items()), "bucket int, folder string").coalesce(1).write.json(
-        f"{table_path}/manifests/{name}")
-    return name
-
-
-def upsert_bucketed(source: DataFrame, table_path: str, keys: Sequence[str], merge=None, buckets: int = 64,
-                    batch_id: int | None = None) -> None:
-    """Merge a batch into a bucketed table and commit it; a replayed ``batch_id`` is a no-op.
-
-    The default merge replaces rows with the same keys (``upsert``).
-    """
-    spark = source.sparkSession
-    done = last_batch(spark, table_path)
-    if batch_id is not None and done is not None and batch_id <= done:
-        return
-    name = stage_bucketed(source, table_path, keys, merge or (lambda old, new: upsert(old, new, keys)), buckets)
-    commit_snapshot(spark, table_path, name, batch_id)

@@ -1,8 +1,7 @@
 """Relational change rows re-nested into claim documents as a stream.
 
-Three bucketed tables hold the latest header of each claim, the latest row of each line
-(tombstones kept) and the nested documents.  A line that arrives before its claim waits in
-the line table.  A micro-batch rewrites only the buckets that it touches.
+Each micro-batch adds the newest row of each claim and line that it holds, then nests the claims
+that it touches anew.  A line that arrives before its claim waits among the lines.
 """
 
 from __future__ import annotations
@@ -19,45 +18,27 @@ LINE_ID = "claim_claimline_id"
 ORDER = ["modified_at", "sequence"]
 
 
-def _fold_headers(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    return latest_by(new if old is None else old.unionByName(new), ["claim_id"], ORDER)
-
-
-def _fold_lines(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Latest row of each line, with every claim that it has belonged to: a delete may not name its claim."""
-    both = new if old is None else old.unionByName(new)
-    claims = both.groupBy(LINE_ID).agg(F.array_distinct(F.flatten(F.collect_list("claims"))).alias("claims"))
-    return latest_by(both.drop("claims"), [LINE_ID], ORDER).join(claims, LINE_ID)
-
-
-def assemble_stream(feed: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64):
+def assemble_stream(feed: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
     """Keep the nested claims under ``root`` current from a relational change stream; read them with ``read_claims``."""
-    heads, lines, docs = f"{root}/claim_state", f"{root}/line_state", f"{root}/claims"
+    heads, lines, docs = f"{root}/claim_rows", f"{root}/line_rows", f"{root}/claims"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ev = C.events(batch, dedup=False).persist()
-        new_heads = relational_winners(ev, "claim", CLAIM_HEADER, "claim_id")
-        new_lines = relational_winners(ev, "claim_claimline", CLAIM_LINE, LINE_ID).withColumn(
-            "claims", F.array_compact(F.array("claim_id")))
-        sinks.upsert_bucketed(new_heads, heads, ["claim_id"], _fold_headers, buckets, batch_id)
-        sinks.upsert_bucketed(new_lines, lines, [LINE_ID], _fold_lines, buckets, batch_id)
-        all_heads, all_lines = sinks.read_bucketed(spark, heads), sinks.read_bucketed(spark, lines)
-        touched = new_heads.select("claim_id")
-        if all_lines is None:
-            all_lines = new_lines
-        else:
-            moved = all_lines.join(new_lines.select(LINE_ID), LINE_ID, "left_semi")
-            touched = touched.union(moved.select(F.explode("claims")))
-        if all_heads is not None:
-            touched = touched.where("claim_id is not null").distinct().persist()
-            nested = assemble_claims(all_heads.join(touched, "claim_id", "left_semi"),
-                                     all_lines.join(touched, "claim_id", "left_semi"))
-            # a claim that is gone replaces its document by a row that isn't live
-            changed = touched.join(nested.withColumn("live", F.lit(True)), "claim_id", "left")
-            sinks.upsert_bucketed(changed, docs, ["claim_id"], buckets=buckets, batch_id=batch_id)
-            touched.unpersist()
-        ev.unpersist()
+        events = C.events(batch, dedup=False).persist()
+        sinks.write_batch(relational_winners(events, "claim", CLAIM_HEADER, "claim_id"), heads, batch_id)
+        sinks.write_batch(relational_winners(events, "claim_claimline", CLAIM_LINE, LINE_ID), lines, batch_id)
+        all_heads, all_lines = sinks.read_batches(spark, heads), sinks.read_batches(spark, lines)
+        # a line touches each claim that it has ever belonged to: a delete may not name its claim
+        changed = relational_winners(events, "claim_claimline", CLAIM_LINE, LINE_ID).select(LINE_ID)
+        touched = (relational_winners(events, "claim", CLAIM_HEADER, "claim_id").select("claim_id")
+                   .union(all_lines.join(changed, LINE_ID, "left_semi").select("claim_id")).where("claim_id is not null").distinct().persist())
+        own = all_lines.join(touched, "claim_id", "left_semi").select(LINE_ID).distinct()
+        nested = assemble_claims(latest_by(all_heads.join(touched, "claim_id", "left_semi"), ["claim_id"], ORDER),
+                                 latest_by(all_lines.join(own, LINE_ID, "left_semi"), [LINE_ID], ORDER))
+        # a claim that is gone replaces its document by a row that isn't live
+        sinks.write_batch(touched.join(nested.withColumn("live", F.lit(True)), "claim_id", "left").withColumn("batch_id", F.lit(batch_id)), docs, batch_id)
+        touched.unpersist()
+        events.unpersist()
 
     return (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
@@ -65,5 +46,5 @@ def assemble_stream(feed: DataFrame, root: str, checkpoint: str, trigger: dict |
 
 def read_claims(spark: SparkSession, root: str) -> DataFrame | None:
     """The nested claims that ``assemble_stream`` keeps."""
-    docs = sinks.read_bucketed(spark, f"{root}/claims")
-    return None if docs is None else docs.where("live").drop("live")
+    docs = sinks.read_batches(spark, f"{root}/claims")
+    return None if docs is None else latest_by(docs, ["claim_id"], ["batch_id"]).where("live").drop("live", "batch_id")

@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.functions.scalar import parse_timestamp
+from docflow.operators.messages import decode_messages
 from docflow.operators.telemetry import latest_by
+from docflow.plans.comm_jobs import rekey_messages, upsert_messages
 from docflow.sources import sinks
 
 DROP_SCHEMA = "claim_id string, claimStatus string, claimStatusText string, updated_at string"
 
 
-def read_store(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Current rows kept by ``watch_drops`` or ``ingest_messages``."""
-    return sinks.read_bucketed(spark, table_path)
-
-
 def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: DataFrame, table_path: str,
-                checkpoint: str, trigger: dict | None = None, path_column: str | None = None, buckets: int = 64):
+                checkpoint: str, trigger: dict | None = None, path_column: str | None = None):
     """Pick up dropped claim-update CSV files every 10 seconds, apply them and archive each file.
 
     The file source reads each new file once (tracked in the checkpoint); processed files
@@ -36,35 +33,36 @@ def watch_drops(spark: SparkSession, drop_dir: str, archive_dir: str, claims: Da
     def apply(batch: DataFrame, batch_id: int) -> None:
         # numbered before the join, which may deal the lines out anew
         b = batch.withColumn("line_no", F.monotonically_increasing_id()).join(known, "claim_id", "left_semi")
-        cur = b.select("claim_id", "claimStatus", "claimStatusText", "updated_at", F.col("path").alias("source_path"),
-                       "line_no")
-        sinks.upsert_bucketed(cur, table_path, ["claim_id"], lambda old, new: latest_by(
-            new if old is None else old.unionByName(new), ["claim_id"], ["updated_at", "source_path", "line_no"]),
-            buckets, batch_id)
+        sinks.write_batch(b.select("claim_id", "claimStatus", "claimStatusText", "updated_at", F.col("path").alias("source_path"),
+                                   "line_no"), table_path, batch_id)
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
+def read_statuses(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest status of each claim that ``watch_drops`` found updates for."""
+    updates = sinks.read_batches(spark, table_path)
+    return None if updates is None else latest_by(updates, ["claim_id"], ["updated_at", "source_path", "line_no"]).drop("line_no")
+
+
 def message_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream of the messages that ``comm_message_publish`` writes to ``folder``."""
     return spark.readStream.schema("key string, value string, topic string").json(folder)
 
 
-def ingest_messages(messages: DataFrame, schema: str, table_path: str, checkpoint: str, trigger: dict | None = None,
-                    buckets: int = 64):
-    """Consume a stream of JSON messages (a ``value`` column, as files or a broker give it), re-key and upsert them.
+def ingest_messages(messages: DataFrame, schema: str, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Consume a stream of JSON messages (a ``value`` column, as files or a broker give it), re-key and store them.
 
     A message counts as acknowledged once its batch is stored: the checkpoint commits the
     source offsets only after ``foreachBatch`` returns, so a restart resumes without loss.
     """
-    from docflow.operators.messages import decode_messages
-    from docflow.plans.comm_jobs import rekey_messages, upsert_messages
+    rekeyed = rekey_messages(decode_messages(messages, schema))
+    return (rekeyed.writeStream.foreachBatch(lambda batch, batch_id: sinks.write_batch(batch, table_path, batch_id))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rekeyed = rekey_messages(decode_messages(batch, schema))
-        sinks.upsert_bucketed(rekeyed.withColumn("messages", F.lit(1).cast("long")), table_path, ["taxonomy_id"],
-                              lambda old, new: upsert_messages(new.drop("messages"), old), buckets, batch_id)
 
-    return (messages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+def read_messages(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest message of each key that ``ingest_messages`` stored, with the number of its messages."""
+    stored = sinks.read_batches(spark, table_path)
+    return None if stored is None else upsert_messages(stored)

@@ -1,11 +1,10 @@
-"""Change-feed replication as a stream: per-namespace targets, audit log, idempotent batches."""
+"""Change-feed replication as a stream: a table for each namespace and a log of all changes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators import cdc as C
@@ -13,95 +12,47 @@ from docflow.operators.telemetry import latest_by
 from docflow.sources import sinks
 
 
-KEYS = ["ns", "doc_id"]
+def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequence[str] = (), trigger: dict | None = None):
+    """Replicate a change stream into ``<target_root>/targets``, a folder for each namespace, and log it in ``<target_root>/log``.
 
+    A batch adds the newest change of each document that it holds, deletes included, and its log rows. It reads nothing
+    that earlier batches wrote, so its cost doesn't grow with the history. Readers fold the changes to each document's
+    newest one. So events may arrive in any order and more than once. The checkpoint commits the stream
+    position after these writes, and a batch that comes again is kept once.
 
-def _latest(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    both = new if old is None else old.unionByName(new)
-    return latest_by(both, KEYS, ["last_sequence"])
-
-
-def replicate(feed: DataFrame, target_root: str, checkpoint: str, excluded: Sequence[str] = (),
-              trigger: dict | None = None, buckets: int = 64):
-    """Replicate a change stream into ``<target_root>/state`` and one table per namespace.
-
-    Each micro-batch folds its applying events into the stored state (tombstones kept, so
-    replays never revive deleted rows), merges the touched namespaces' tables, and records
-    audit rows.  State and targets are bucketed by key hash: a batch reads and rewrites only
-    the buckets its keys fall in.  The checkpoint commits the stream position after these
-    writes; batch ids make a replayed batch a no-op, and events whose sequence the audit log
-    already holds are dropped as replays.  Events may arrive in any order: of a document's
-    changes the greatest sequence wins, a delete included.  The default trigger
-    flushes every 10 seconds.  To flush after 100 changes or 10 seconds, whichever is first,
+    The default trigger flushes every 10 seconds. To flush after 100 changes or 10 seconds, whichever is first,
     read a broker topic with ``minOffsetsPerTrigger=100`` and ``maxTriggerDelay=10s`` and use a
     shorter trigger; ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` bound a batch.
     """
-    state_path = f"{target_root}/state"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = sinks.last_batch(spark, state_path)
-        if done is not None and batch_id <= done:
-            return
-        ev = C.events(batch)
+        events = C.events(batch)
         if excluded:
-            ev = ev.filter(~F.col("ns_name").isin(list(excluded)))
-        ev = held = ev.persist()
-        log_so_far = read_audit(spark, target_root)
-        if log_so_far is not None:
-            low, high = ev.agg(F.min("sequence"), F.max("sequence")).first()
-            seen = log_so_far.filter(F.col("sequence").between(low, high)).select("sequence")
-            ev = ev.join(seen, "sequence", "left_anti")
-        changes = C.applying(ev, excluded)
-        new_rows = C.replicate_state(changes).persist()
-        # 1. audit rows; documents removed by deletes may come from earlier batches
-        keys = ev.select(F.col("ns_name").alias("ns"), "doc_id").distinct()
-        touched = sorted(r[0] for r in keys.select(sinks.bucket_of(KEYS, buckets)).distinct().collect())
-        old = sinks.read_bucketed(spark, state_path, touched)
-        log_in = ev
-        if old is not None:
-            prior = (C.live_rows(old).join(keys, KEYS, "left_semi")
-                     .select(F.col("last_sequence").alias("sequence"), F.lit("replace").alias("op"),
-                             F.col("ns").alias("ns_name"), "doc_id", F.col("document").alias("fullDocument"),
-                             F.struct(F.split_part("ns", F.lit("."), F.lit(1)).alias("db"),
-                                      F.split_part("ns", F.lit("."), F.lit(2)).alias("coll")).alias("ns")))
-            log_in = ev.select("sequence", "op", "ns_name", "doc_id", "fullDocument", "ns").unionByName(prior)
-        log = C.audit_log(log_in).join(ev.select("sequence"), "sequence", "left_semi")
-        # 2. new state staged; its manifest name also names this attempt's audit rows, which
-        #    count only once the state commit makes the attempt history
-        name = sinks.stage_bucketed(new_rows, state_path, KEYS, _latest, buckets)
-        log.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(f"{target_root}/audit/{name}")
-        # 3. touched namespace tables (tombstones kept, so that a late change revives nothing);
-        # 4. commit the state (marks the batch done)
-        def merge_namespace(ns: str) -> None:
-            sinks.upsert_bucketed(new_rows.filter(F.col("ns") == ns).drop("ns"), f"{target_root}/ns={ns}", ["doc_id"],
-                                  lambda o, n: latest_by(n if o is None else o.unionByName(n), ["doc_id"],
-                                                         ["last_sequence"]),
-                                  buckets, batch_id=batch_id)
-
-        with ThreadPoolExecutor(8) as pool:
-            list(pool.map(merge_namespace, [row["ns"] for row in new_rows.select("ns").distinct().collect()]))
-        sinks.commit_snapshot(spark, state_path, name, batch_id)
-        new_rows.unpersist()
-        held.unpersist()
+            events = events.filter(~F.col("ns_name").isin(list(excluded)))
+        events = events.select("sequence", "op", "ns_name", "doc_id", "fullDocument", "ns").persist()
+        changed = C.replicate_state(C.applying(events)).withColumn("namespace", F.col("ns"))
+        sinks.write_batch(events, f"{target_root}/log", batch_id)
+        sinks.write_batch(changed, f"{target_root}/targets", batch_id, ["namespace"])
+        events.unpersist()
 
     return (feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def read_state(spark, target_root: str) -> DataFrame | None:
+def read_state(spark: SparkSession, target_root: str) -> DataFrame | None:
     """Live replicated rows of every namespace."""
-    st = sinks.read_bucketed(spark, f"{target_root}/state")
-    return None if st is None else C.live_rows(st)
+    changes = sinks.read_batches(spark, f"{target_root}/targets")
+    return None if changes is None else C.live_rows(latest_by(changes.drop("namespace"), ["ns", "doc_id"], ["last_sequence"]))
 
 
-def read_namespace(spark, target_root: str, ns: str) -> DataFrame | None:
-    st = sinks.read_bucketed(spark, f"{target_root}/ns={ns}")
-    return None if st is None else st.filter(~F.col("deleted")).drop("deleted")
+def read_namespace(spark: SparkSession, target_root: str, ns: str) -> DataFrame | None:
+    """Live rows of one namespace, read from its folders alone."""
+    changes = sinks.read_batches(spark, f"{target_root}/targets")
+    if changes is None:
+        return None
+    return C.live_rows(latest_by(changes.where(F.col("namespace") == ns).drop("ns", "namespace"), ["doc_id"], ["last_sequence"]))
 
 
-def read_audit(spark, target_root: str) -> DataFrame | None:
-    """Audit rows of every committed batch (attempts that never committed are ignored)."""
-    names = sinks.committed_snapshots(spark, f"{target_root}/state")
-    paths = [f"{target_root}/audit/{n}" for n in names]
-    return spark.read.parquet(*paths) if paths else None
+def read_audit(spark: SparkSession, target_root: str) -> DataFrame | None:
+    """A row for each logged change; a delete shows the document that it removed, whichever batch brought that."""
+    log = sinks.read_batches(spark, f"{target_root}/log")
+    return None if log is None else C.audit_log(log.dropDuplicates(["sequence"]))

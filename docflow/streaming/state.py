@@ -1,8 +1,7 @@
 """Per-measure device state and hourly buckets maintained as readings stream in.
 
-Each micro-batch is aggregated on its own and folded into a bucketed table, of which it
-rewrites only the buckets it touches: a late reading only wins when it is newer, and
-replays change nothing.  No state is kept outside the table, so it may grow without bound.
+Each micro-batch adds what it changes to a table; readers fold that to the newest values or to
+whole buckets.  A late reading only wins when it is newer, and replays change nothing.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ def state_updates(readings: DataFrame) -> DataFrame:
 
 
 def read_state(spark, table_path: str) -> DataFrame | None:
-    """The stored per-measure state of a ``track_state`` stream."""
-    state = sinks.read_bucketed(spark, table_path)
-    return None if state is None else state.drop("place")
+    """The per-measure state that a ``track_state`` stream keeps."""
+    updates = sinks.read_batches(spark, table_path)
+    return None if updates is None else latest_by(updates, ["device_id", "measure"], ["place"]).drop("place")
 
 
 def with_updated_at(state: DataFrame) -> DataFrame:
@@ -41,48 +40,29 @@ def with_updated_at(state: DataFrame) -> DataFrame:
 
 
 def track_state(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the stream that keeps ``table_path`` equal to the current per-measure state."""
+    """Start the stream that keeps each device's newest value of each measure, and writes those that change to ``table_path``.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = ["device_id", "measure"]
-        sinks.upsert_bucketed(state_updates(batch), table_path, keys, lambda old, new: latest_by(
-            new if old is None else old.unionByName(new), keys, ["place"]), batch_id=batch_id)
-
-    return (readings.writeStream.foreachBatch(apply)
+    The state itself is the stream's own, in its checkpoint, with one row for each device and measure. There is no
+    watermark: a late reading still counts for the measures that have no newer one.
+    """
+    return (state_updates(readings).writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: sinks.write_batch(batch, table_path, batch_id))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def bucket_updates(readings: DataFrame, measure: str = "battery_voltage") -> DataFrame:
-    """(device, hour) -> set of points; a reading id seen twice is one point."""
-    pts = (readings.filter(F.col("device_id").isNotNull() & F.col("reading_ts").isNotNull())
-           .withColumn("v", json_field_double(F.col("measures"), measure)).filter(F.col("v").isNotNull())
-           .withColumn("bucket_start", F.date_trunc("hour", F.col("reading_ts"))))
-    point = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(ORDER)], F.col("v").alias("v"),
-                     F.col("reading_ts").alias("t"))
-    return pts.groupBy("device_id", "bucket_start").agg(F.collect_set(point).alias("__set"))
+def bucket_points(readings: DataFrame, measure: str = "battery_voltage") -> DataFrame:
+    """The readings that have a numeric value of ``measure``, with that value."""
+    return (readings.filter(F.col("device_id").isNotNull() & F.col("reading_ts").isNotNull())
+            .select("device_id", *ORDER, json_field_double(F.col("measures"), measure).alias("v")).filter(F.col("v").isNotNull()))
 
 
 def read_buckets(spark, table_path: str) -> DataFrame | None:
-    """Stored point sets of an ``append_buckets`` stream."""
-    return sinks.read_bucketed(spark, table_path)
-
-
-def finish_buckets(sets: DataFrame) -> DataFrame:
-    """Turn stored point sets into bucket rows (ordered points, extremes, last value)."""
-    flat = sets.select("device_id", "bucket_start", F.explode("__set").alias("p")).select(
-        "device_id", F.col("p.t").alias("reading_ts"), F.col("p.o1").alias("arrival_ts"),
-        F.col("p.o2").alias("reading_id"), F.col("p.v").alias("v"))
-    return bucket_series(flat, "device_id", "reading_ts", "v", "hour", ORDER)
+    """Hourly buckets of an ``append_buckets`` stream: ordered points, extremes and last value. A reading id counts once."""
+    points = sinks.read_batches(spark, table_path)
+    return None if points is None else bucket_series(points, "device_id", "reading_ts", "v", "hour", ORDER)
 
 
 def append_buckets(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the stream that keeps hourly point sets per device in ``table_path``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = ["device_id", "bucket_start"]
-        sinks.upsert_bucketed(bucket_updates(batch), table_path, keys, lambda old, new: new if old is None else (
-            old.unionByName(new).groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list("__set"))).alias("__set"))),
-            batch_id=batch_id)
-
-    return (readings.writeStream.foreachBatch(apply)
+    """Start the stream that adds the points of each batch to the hourly buckets in ``table_path``, however late they are."""
+    return (bucket_points(readings).writeStream.foreachBatch(lambda batch, batch_id: sinks.write_batch(batch, table_path, batch_id))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())

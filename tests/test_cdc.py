@@ -60,17 +60,17 @@ def test_stream_replication_resumes_and_ignores_replays(spark, sf, tmp_path):
     root, ck = str(tmp_path / "targets"), str(tmp_path / "ck")
     for i, part in enumerate(parts[:2]):
         pq.write_table(part, src / f"part-{i}.parquet")
-    q = replicate(table_stream(spark, str(src), 1), root, ck, EXCL, trigger={"availableNow": True}, buckets=4)
+    q = replicate(table_stream(spark, str(src), 1), root, ck, EXCL, trigger={"availableNow": True})
     q.awaitTermination()
     # a stopped stream resumes from its checkpoint; a replayed copy of old rows changes nothing
     pq.write_table(parts[2], src / "part-2.parquet")
     pq.write_table(parts[0], src / "part-3-replay.parquet")
-    q = replicate(table_stream(spark, str(src), 1), root, ck, EXCL, trigger={"availableNow": True}, buckets=4)
+    q = replicate(table_stream(spark, str(src), 1), root, ck, EXCL, trigger={"availableNow": True})
     q.awaitTermination()
     got = {(r.ns, r.doc_id): (r.document, r.last_sequence) for r in read_state(spark, root).collect()}
     want, _ = replay(events(sf))
     assert got == want
-    per_ns = {d.name[3:] for d in (tmp_path / "targets").iterdir() if d.name.startswith("ns=")}
+    per_ns = {d.name.removeprefix("namespace=") for d in (tmp_path / "targets").glob("targets/*/*/namespace=*")}
     assert per_ns == {ns for ns, _ in want}
     from docflow.streaming.replication import read_namespace
 
@@ -159,7 +159,7 @@ def test_assembly_stream_matches_batch_in_any_order(spark, sf, tmp_path):
     for i in range(4):
         pq.write_table(feed.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4), src / f"part-{i}.parquet")
     q = assemble_stream(table_stream(spark, str(src), 1), str(tmp_path / "out"), str(tmp_path / "ck"),
-                        trigger={"availableNow": True}, buckets=4)
+                        trigger={"availableNow": True})
     q.awaitTermination()
     got = sorted(map(tuple, read_claims(spark, str(tmp_path / "out")).collect()))
     want = sorted(map(tuple, C.claim_cdc_assembly(spark, sf).collect()))

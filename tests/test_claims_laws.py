@@ -136,9 +136,9 @@ def test_drop_watch_stream_matches_batch(spark, sf, tmp_path):
     q = watch_drops(spark, str(drops), str(tmp_path / "archive"), claims, str(tmp_path / "status"),
                     str(tmp_path / "ck"), trigger={"availableNow": True})
     q.awaitTermination()
-    from docflow.streaming.files import read_store
+    from docflow.streaming.files import read_statuses
 
-    got = {r.claim_id: (r.claimStatus, r.claimStatusText, r.updated_at) for r in read_store(spark, str(tmp_path / "status")).collect()}
+    got = {r.claim_id: (r.claimStatus, r.claimStatusText, r.updated_at) for r in read_statuses(spark, str(tmp_path / "status")).collect()}
     want = {r.claim_id: (r.claimStatus, r.claimStatusText, r.updated_at) for r in landing_jobs.claim_drop_watch(spark, sf).collect()}
     assert got == want
 
@@ -149,9 +149,9 @@ def test_message_ingest_stream_matches_batch(spark, sf, tmp_path):
     q = ingest_messages(message_files(spark, msgs), comm_jobs.comm_schema(spark, sf), str(tmp_path / "store"), str(tmp_path / "ck"),
                         trigger={"availableNow": True})
     q.awaitTermination()
-    from docflow.streaming.files import read_store
+    from docflow.streaming.files import read_messages
 
-    got = sorted(tuple(r) for r in read_store(spark, str(tmp_path / "store")).select(
+    got = sorted(tuple(r) for r in read_messages(spark, str(tmp_path / "store")).select(
         "taxonomy_id", "old_id", "constituent_identifier", "campaign_name", "messages").collect())
     want = sorted(tuple(r) for r in comm_jobs.comm_message_ingest(spark, sf).collect())
     assert got == want

@@ -30,29 +30,29 @@ def test_clustered_write_keeps_rows_and_prunes(spark, odd, tmp_path):
         assert keys == sorted(keys, key=lambda x: (x[0], x[1], x[2] is not None, x[2] or 0)) or len(keys) < 2
 
 
-def test_snapshot_pointer_and_replayed_batches(spark, tmp_path):
+def test_readers_take_the_newest_whole_copy(spark, tmp_path):
     path = str(tmp_path / "t")
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    sinks.upsert_table(df, path, ["k"], batch_id=0)
-    sinks.upsert_table(spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), path, ["k"], batch_id=1)
-    # a replayed batch id changes nothing
-    sinks.upsert_table(spark.createDataFrame([(1, "zzz")], "k int, v string"), path, ["k"], batch_id=1)
-    got = sorted(tuple(r) for r in sinks.read_table(spark, path).collect())
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
-    assert sinks.last_batch(spark, path) == 1
+    assert sinks.read_table(spark, path) is None
+    sinks.write_snapshot(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path)
+    (tmp_path / "t" / "version=0000000002").mkdir()  # a write that was broken off
+    out = sinks.upsert_table(spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), path, ["k"])
+    got = sorted(map(tuple, sinks.read_table(spark, path).collect()))
+    assert got == sorted(map(tuple, out.collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    assert sinks.current_snapshot(spark, path).endswith("version=0000000003")
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+def test_a_batch_that_comes_again_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "b")
-    rows0 = [(i, f"v{i}") for i in range(200)]
-    sinks.upsert_bucketed(spark.createDataFrame(rows0, "k int, v string"), path, ["k"], buckets=8, batch_id=0)
-    before = sinks._manifest(spark, path)
-    sinks.upsert_bucketed(spark.createDataFrame([(5, "new"), (500, "x")], "k int, v string"), path, ["k"],
-                          buckets=8, batch_id=1)
-    after = sinks._manifest(spark, path)
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert 1 <= len(changed) <= 2
-    sinks.upsert_bucketed(spark.createDataFrame([(5, "replayed")], "k int, v string"), path, ["k"], buckets=8,
-                          batch_id=1)
-    got = dict((r.k, r.v) for r in sinks.read_bucketed(spark, path).collect())
-    assert len(got) == 201 and got[5] == "new" and got[500] == "x" and got[7] == "v7"
+    assert sinks.read_batches(spark, path) is None
+    (tmp_path / "b" / "batch=0" / "try=broken").mkdir(parents=True)
+    for batch_id, rows in ((0, [1, 2]), (1, [2]), (1, [2]), (10, []), (0, [1, 2])):
+        sinks.write_batch(spark.createDataFrame([(k,) for k in rows], "k int"), path, batch_id)
+    assert sorted(r.k for r in sinks.read_batches(spark, path).collect()) == [1, 2, 2]
+
+
+def test_an_export_range_without_rows_has_a_file_with_its_header(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x", 9), (100, "y", 9)], "k long, v string, _id int")
+    out = sinks.export_csv(rows, "k", 4, str(tmp_path / "csv"))
+    assert [(r.file_no, r.rows) for r in out.orderBy("file_no").collect()] == [(0, 1), (1, 0), (2, 0), (3, 1)]
+    texts = [[open(f).read() for f in glob.glob(f"{tmp_path}/csv/file_no={i}/*.csv")] for i in range(4)]
+    assert texts == [["k,v\n1,x\n"], ["k,v\n"], ["k,v\n"], ["k,v\n100,y\n"]]

@@ -173,7 +173,7 @@ def test_streams_resume_without_loss_or_double_count(spark, sf, tmp_path):
     run()
     got = _got(St.with_updated_at(St.read_state(spark, state)))
     assert got == expected_state(sf, None)
-    assert sorted(map(tuple, St.finish_buckets(St.read_buckets(spark, buckets)).collect())) == \
+    assert sorted(map(tuple, St.read_buckets(spark, buckets).collect())) == \
         sorted(map(tuple, J.telemetry_hour_buckets(spark, sf).collect()))
 
 
