@@ -108,9 +108,9 @@ def clean_counter(c) -> Column:
 
 
 def merge_objects(a, b) -> Column:
-    """Shallow map merge, right side wins on shared keys."""
+    """Shallow map merge, right side wins on shared keys. A null side counts as empty; of two nulls nothing is left."""
     left = F.map_filter(_c(a), lambda k, v: ~F.map_contains_key(_c(b), k))
-    return F.map_concat(left, _c(b))
+    return F.coalesce(F.map_concat(left, _c(b)), _c(a), _c(b))
 
 
 def type_of(value) -> Column:

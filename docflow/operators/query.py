@@ -6,6 +6,7 @@ Parquet scan (``PushedFilters``) and prunes unread columns.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -177,7 +178,7 @@ def sample_n(df: DataFrame, n: int, key: str, seed: int, prefilter_above: int =
     return ranked.orderBy("__r", key).limit(n).drop("__r")
 
 
-def geo_distance_m(lon: Column, lat: Column, center_lon: float, center_lat: float,
+def geo_distance_m(lon: Column, lat: Column, center_lon: float | Column, center_lat: float | Column,
                    radius_m: float = 6378100.0) -> Column:
     """Great-circle distance by the haversine formula."""
     lat1, lon1 = F.radians(F.lit(center_lat)), F.radians(F.lit(center_lon))
@@ -193,8 +194,6 @@ def geo_near(df: DataFrame, point: str, center: tuple[float, float], max_m: floa
 
     A bounding-box pre-filter (cheap comparisons) runs before the trigonometry.
     """
-    import math
-
     lon0, lat0 = center
     coords = F.col(point)
     valid = ((F.size(coords) == 2) & coords[0].isNotNull() & coords[1].isNotNull())
@@ -212,6 +211,34 @@ def geo_near(df: DataFrame, point: str, center: tuple[float, float], max_m: floa
     return out.filter(F.col(dist_col) <= max_m)
 
 
+def near_pairs(df: DataFrame, key: str, point: str, max_m: float) -> DataFrame:
+    """Each two rows whose ``[lon, lat]`` points lie within ``max_m`` metres, both ways round: key, neighbour and ``distance_m``.
+
+    Points fall into the cells of a grid whose bands of latitude are as high as the distance. A band has as many cells as
+    fit, each as wide as the distance is at the band's end near the pole, and the bands at the poles have one. So a point's neighbours are
+    in its own band and the next ones, at most one cell aside, across the date line too. Points that aren't on the globe take no part.
+    """
+    angle = max_m / 6378100.0 * 1.01
+    high = math.degrees(angle)
+    xy = df.select(key, F.col(point).alias("xy")).where(F.size("xy") == 2).select(key, F.col("xy")[0].alias("lon"), F.col("xy")[1].alias("lat"))
+    xy = xy.where(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)).withColumn("band", F.floor((F.col("lat") + 90) / high))
+
+    def cells(band: Column) -> Column:
+        steepest = F.greatest(F.abs((band + 2) * high - 90), F.abs((band - 1) * high - 90))
+        wide = F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(angle)) / F.cos(F.radians(steepest)))))
+        return F.when(steepest + high < 90, F.greatest(F.floor(360 / wide), F.lit(1))).otherwise(1)
+
+    def cell(band: Column) -> Column:
+        return F.pmod(F.floor((F.col("lon") + 180) / 360 * cells(band)), cells(band))
+
+    others = xy.select(F.col(key).alias("neighbour"), F.col("lon").alias("other_lon"), F.col("lat").alias("other_lat"), "band", cell(F.col("band")).alias("cell"))
+    around = xy.withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+    around = around.withColumn("cell", F.explode(F.array_distinct(F.array(*[F.pmod(cell(F.col("band")) + i, cells(F.col("band"))) for i in (-1, 0, 1)]))))
+    distance = geo_distance_m(F.col("other_lon"), F.col("other_lat"), F.col("lon"), F.col("lat"))
+    return (around.join(others, ["band", "cell"]).where(F.col(key) != F.col("neighbour"))
+            .select(key, "neighbour", distance.alias("distance_m")).where(F.col("distance_m") <= max_m))
+
+
 def sort(df: DataFrame, *keys: Column) -> DataFrame:
     return df.orderBy(*keys)
 

@@ -169,16 +169,57 @@ def compound_search(index: TextIndex, docs: DataFrame, id_col: str, must: Sequen
 
 def wildcard_regex(pattern: str) -> str:
     """``*`` any run, ``?`` one character; everything else literal; anchored."""
-    return "^" + "".join(".*" if ch == "*" else "." if ch == "?" else re.escape(ch) for ch in pattern) + "$"
+    return r"(?s)\A" + "".join(".*" if ch == "*" else "." if ch == "?" else re.escape(ch) for ch in pattern) + r"\z"
 
 
-def pattern_search(index: TextIndex, pattern: str, fields: Sequence[str]) -> DataFrame:
-    """Documents with an indexed term of the fields matching the wildcard, with the sorted matching terms."""
-    rx = wildcard_regex(pattern.lower())
-    post = index.postings.filter(F.col("field").isin(list(fields)) & F.col("term").rlike(rx))
+def pattern_search(index: TextIndex, pattern: str, fields: Sequence[str], keyword_fields: Sequence[str] = ()) -> DataFrame:
+    """Documents with an indexed term of the fields matching the wildcard, with the sorted matching terms.
+
+    Case counts in ``keyword_fields`` only, whose terms are whole values.
+    """
+    whole = F.col("field").isin(list(keyword_fields))
+    match = F.when(whole, F.col("term").rlike(wildcard_regex(pattern))).otherwise(F.col("term").rlike(wildcard_regex(pattern.lower())))
+    post = index.postings.filter(F.col("field").isin([*fields, *keyword_fields]) & match)
     return post.groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
+#: Marks of a term's start and end among its letter triples.
+FIRST, LAST = "\x02", "\x03"
+
+
+def term_dictionary(postings: DataFrame) -> DataFrame:
+    """Every distinct (field, term) under each of its letter triples, ends included, and under the empty one."""
+    terms = postings.select("field", "term").distinct()
+    padded = F.concat(F.lit(FIRST), F.col("term"), F.lit(LAST))
+    triples = F.transform(F.sequence(F.lit(1), F.greatest(F.length("term"), F.lit(1))), lambda i: F.substring(padded, i, F.lit(3)))
+    return terms.select(F.explode(F.array_distinct(F.concat(triples, F.array(F.lit(""))))).alias("triple"), "field", "term")
+
+
+def pattern_triples(pattern: str) -> list[str]:
+    """The letter triples that each term matching the pattern holds; none if no three literal characters stand together."""
+    runs = re.split(r"[*?]", f"{FIRST}{pattern}{LAST}")
+    return sorted({run[i:i + 3] for run in runs for i in range(len(run) - 2)})
+
+
+def wildcard_search(postings: DataFrame, dictionary: DataFrame, patterns: Sequence[str], keyword_fields: Sequence[str] = ()) -> DataFrame:
+    """Documents with a term that matches, for each of a batch of wildcard patterns: ``pattern``, ``id`` and the sorted ``fields``.
+
+    A pattern looks up the terms (see ``term_dictionary``) under its rarest letter triple and tries only those; a pattern without a
+    triple tries all terms. Then only the postings of matching terms are read. Case counts in ``keyword_fields`` alone.
+    """
+    spark = postings.sparkSession
+    forms = [(pattern, whole, form, pattern_triples(form)) for pattern in dict.fromkeys(patterns) for whole, form in ((True, pattern), (False, pattern.lower()))]
+    wanted = sorted({triple for *_, triples in forms for triple in triples})
+    held = dict(dictionary.where(F.col("triple").isin(wanted)).groupBy("triple").count().collect()) if wanted else {}
+    keys = [(pattern, whole, wildcard_regex(form), min(triples, key=lambda t: (held.get(t, 0), t), default="")) for pattern, whole, form, triples in forms]
+    looked_up = spark.createDataFrame(keys, "pattern string, whole boolean, regex string, triple string")
+    matching = (dictionary.where(F.col("triple").isin(sorted({key for *_, key in keys})))
+                .withColumn("whole", F.col("field").isin(list(keyword_fields)))
+                .join(F.broadcast(looked_up), ["triple", "whole"]).where(F.regexp_like("term", F.col("regex"))))
+    return (postings.select("field", "term", "id").join(matching.select("pattern", "field", "term"), ["field", "term"])
+            .groupBy("pattern", "id").agg(F.sort_array(F.collect_set("field")).alias("fields")))
+
+
 def phrase_match(index: TextIndex, phrase: str, field: str) -> DataFrame:
     """Documents where the phrase's terms occur adjacent and in order; occurrences counted."""
     terms = [t.lower() for t in re.findall(r"[^\W_]+", phrase)]

@@ -70,6 +70,15 @@ def comm_pattern_search(spark: SparkSession, folder: str, pattern: str = "ren*",
     return S.pattern_search(idx, pattern, fields).select("id", "terms")
 
 
+def comm_wildcard_search(spark: SparkSession, folder: str, patterns=("P02*", "*REN*", "h?a", "41~*12", "*~00000000?1"),
+                         out_dir: str | None = None) -> DataFrame:
+    """Communications that match each of a batch of wildcard patterns in any indexed field, found through a stored term dictionary."""
+    base = run_dir(spark, "comm_wildcard_search", out_dir)
+    postings = spark.read.parquet(sinks.write_snapshot(comm_index(spark, folder).postings.select("field", "term", "id"), f"{base}/postings"))
+    terms = spark.read.parquet(sinks.write_snapshot(S.term_dictionary(postings), f"{base}/terms", sort_within=["triple"]))
+    return S.wildcard_search(postings, terms, patterns, COMM_KEYWORDS)
+
+
 def comm_phrase_match(spark: SparkSession, folder: str, phrase: str = "care gap", field: str = "campaign_name") -> DataFrame:
     """Communications whose campaign name holds the phrase, with occurrence counts."""
     comms = load(spark, folder, "communications").select("id", field)

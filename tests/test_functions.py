@@ -38,6 +38,9 @@ def test_maps_and_arrays(spark):
     a = F.create_map(F.lit("k"), F.lit(1), F.lit("j"), F.lit(2))
     b = F.create_map(F.lit("k"), F.lit(9))
     assert one(spark, X.merge_objects(a, b)) == {"j": 2, "k": 9}
+    none = F.lit(None).cast("map<string,int>")
+    assert one(spark, X.merge_objects(a, none)) == {"k": 1, "j": 2} and one(spark, X.merge_objects(none, b)) == {"k": 9}
+    assert one(spark, X.merge_objects(none, none)) is None
     arr = F.array(F.lit(1), F.lit(1), F.lit(2))
     assert one(spark, Q.add_to_set(arr, F.array(F.lit(2), F.lit(3)))) == [1, 1, 2, 3]
     assert one(spark, X.zip_object(F.array(F.lit("a")), F.array(F.lit(1)))) == {"a": 1}
