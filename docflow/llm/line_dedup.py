@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docflow.functions.scalar import bind
 from docflow.llm.common import join_back, save
 from docflow.plans.common import load
 
@@ -109,9 +110,13 @@ def _alike(known: DataFrame, docs: DataFrame) -> DataFrame:
     places = save(lines.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct("first", *LINE)).alias("lines")), "alike_lines")
     if (places.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_ROWS:
         places = F.broadcast(places)
-    found = (docs.select(F.col("place.doc").alias("doc"), F.col("row.text").alias("text")).join(places, "doc")
-             .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("at")))
-    return save(found.select("at.*", F.split(F.get("text", F.col("at.first.line")), " ").alias("words")), "alike_words")
+
+    def words(row: Column) -> Column:
+        return F.transform("lines", lambda at: F.struct(*[at[c].alias(c) for c in ("first", *LINE)],
+                                                        F.split(F.get(row["text"], at["first"]["line"]), " ").alias("words")))
+
+    found = docs.select(F.col("place.doc").alias("doc"), F.col("row.text").alias("text")).join(places, "doc")
+    return save(found.select(F.explode(bind(words, text=F.split("text", "\n"))).alias("at")).select("at.*"), "alike_words")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     (split at each space) on, if one word was changed, added or left out. Blank lines stay. A null text stays null,
     with 0 lines removed; a text of which all lines go becomes empty. All rows and all other
     columns stay as they are, repeated rows too (a second copy of a row loses its lines); a
-    column named ``removed_lines`` is replaced.
+    column named ``removed_lines`` is replaced. The work grows with the number of a text's lines, not with its square.
     """
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
                      F.monotonically_increasing_id().alias("doc"))
@@ -138,7 +143,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = (join_back(lines.select("doc", "line", *LINE), repeated, LINE)
             .where("near or doc <> first_doc or line <> first_line")
             .groupBy("doc").agg(F.collect_list("line").alias("gone")))
-    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i))
+    kept = bind(lambda own: F.transform(F.array_except(F.sequence(F.lit(0), F.size(own["lines"]) - 1), "gone"), lambda i: F.get(own["lines"], i)),
+                lines=F.split("row.text", "\n"))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     cleaned = stored.withColumn("doc", F.col("place.doc")).join(gone, "doc", "left")
     columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]

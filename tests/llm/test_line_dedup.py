@@ -60,3 +60,11 @@ def test_odd_rows_stay_with_all_columns(spark):
     assert by_id[1] == [("", 0)] and by_id[2] == [("", 0)] and by_id[3] == [(" \n\t", 0)]
     assert by_id[4][0] == ("", 1500) and by_id[4][1][1] == 0
     assert drop_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_one_text_of_very_many_lines(spark):
+    same = "one line that stands here again and again\n" * 200_000
+    alike = "\n".join(f"entry {i} of the list has {i % 7} parts and no more" for i in range(60_000))
+    got = {r.doc_id: r for r in drop_repeated_lines(documents(spark, [same, alike])).collect()}
+    assert got[0].removed_lines == 199_999 and got[0].text == "one line that stands here again and again\n"
+    assert got[1].removed_lines > 59_000
