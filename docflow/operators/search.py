@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKEN = r"[\p{L}\p{N}]+"
 K1, B = 1.2, 0.75
+BROADCAST_TERMS = 100_000
 
 
 def analyze(text: Column) -> Column:
@@ -64,6 +65,11 @@ class TextIndex:
                          read_table(spark, f"{path}/field_stats"))
 
 
+def _small(terms: DataFrame) -> DataFrame:
+    """``terms``, broadcast if there are at most ``BROADCAST_TERMS``; Spark doesn't know the size of tables made from lists."""
+    return F.broadcast(terms) if terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS else terms
+
+
 def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str], keyword_fields: Sequence[str] = (),
                      only_terms: DataFrame | None = None, where: Column | None = None) -> TextIndex:
     """Tokenize the standard fields (positions 0, 1, ...); keyword fields give their whole value as one term.
@@ -79,7 +85,7 @@ def build_text_index(df: DataFrame, id_col: str, fields: Sequence[str], keyword_
     docs = docs.withColumn("dl", F.size("terms"))
     tokens = docs.select("id", "field", "dl", F.posexplode("terms").alias("pos", "term"))
     if only_terms is not None:
-        tokens = tokens.join(F.broadcast(only_terms.select("term").distinct()), "term", "left_semi")
+        tokens = tokens.join(_small(only_terms.select("term").distinct()), "term", "left_semi")
     if where is not None:
         tokens = tokens.where(where)
     postings = (tokens.groupBy("field", "term", "id")
@@ -96,21 +102,19 @@ def query_terms(queries: DataFrame, text: str = "text", query_id: str = "query_i
     return (queries.select(query_id, F.explode(F.array_distinct(analyze(F.col(text)))).alias("term")))
 
 
-def bm25_hits(index: TextIndex, terms: DataFrame, fields: Sequence[str] | None = None,
-              broadcast_terms: bool = True) -> DataFrame:
+def bm25_hits(index: TextIndex, terms: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Per (query, id, field, term) BM25 contributions for the query terms.
 
-    Query terms are a small batch and are broadcast; postings are pruned to them before the
+    Query terms are broadcast if they are few; postings are pruned to them before the
     document frequencies are counted.
     """
-    qt = F.broadcast(terms) if broadcast_terms else terms
+    terms = _small(terms)
     post = index.postings
     if fields is not None:
         post = post.filter(F.col("field").isin(list(fields)))
-    post = post.join(F.broadcast(terms.select("term").distinct()) if broadcast_terms else terms.select("term").distinct(),
-                     "term", "left_semi")
+    post = post.join(terms, "term", "left_semi")
     df_counts = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    hits = (post.join(qt, "term")
+    hits = (post.join(terms, "term")
             .join(df_counts, ["field", "term"])
             .join(F.broadcast(index.stats), "field"))
     idf = F.log(F.lit(1.0) + (F.col("docs") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
