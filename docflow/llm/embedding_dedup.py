@@ -97,10 +97,10 @@ def _first_met(x: np.ndarray, y: np.ndarray, own: np.ndarray, other: np.ndarray,
 def embedding_links(vectors: DataFrame, least: float = 0.95) -> tuple[DataFrame, DataFrame]:
     """Links between vectors with a cosine of at least ``least``.
 
-    ``vectors`` has ``item`` (a unique long) and ``x`` (array of finite numbers, not all zero). Trees are fitted to
-    ``SAMPLE_ROWS`` rows and every row goes through each tree. Vectors of a leaf are compared in double
-    precision. Returns the number of links of each item that has any, and pairs of
-    items that connect the same components as all links do. No task returns all pairs.
+    ``vectors`` has ``item`` (a unique long), ``x`` (array of finite numbers, not all zero) and ``copies``, the number
+    of rows that the vector stands for. Trees are fitted to ``SAMPLE_ROWS`` rows and every row goes through each tree.
+    Vectors of a leaf are compared in double precision. Returns the number of rows that each item links with, if
+    any, and pairs of items that connect the same components as all links do. No task returns all pairs.
     """
     spark = vectors.sparkSession
     n = vectors.count()
@@ -118,9 +118,9 @@ def embedding_links(vectors: DataFrame, least: float = 0.95) -> tuple[DataFrame,
                 for path, rows in leaves(tree, unit, margin, np.arange(len(batch)), 64 + t):
                     for row in rows.tolist():
                         held[row].append(path)
-            yield pd.DataFrame({"item": batch["item"], "x": batch["x"], "leaves": [sorted(h) for h in held]})
+            yield batch.assign(leaves=[sorted(h) for h in held])
 
-    placed = vectors.mapInPandas(route, f"item long, x {vectors.schema['x'].dataType.simpleString()}, leaves array<long>")
+    placed = vectors.mapInPandas(route, f"item long, x {vectors.schema['x'].dataType.simpleString()}, copies long, leaves array<long>")
     placed = save(placed, "embedding_leaves").withColumn("leaf", F.explode("leaves"))
     dealt = (blocks(placed, "leaf", "item", BLOCK_ROWS, "large_leaves")
              .repartition("block").sortWithinPartitions("block", "item"))
@@ -146,7 +146,9 @@ def embedding_links(vectors: DataFrame, least: float = 0.95) -> tuple[DataFrame,
                 root = root[root]
                 if (root == before).all():
                     break
-            links = np.bincount(x, minlength=len(rows)) + np.bincount(y, minlength=len(rows))
+            copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+            np.add.at(links, x, copies[y])
+            np.add.at(links, y, copies[x])
             some = links > 0
             yield pd.DataFrame({"item": item[some], "links": links[some], "root": item[root[some]]})
 
@@ -166,12 +168,21 @@ def embedding_groups(rows: DataFrame, least: float = 0.95) -> DataFrame:
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing. Rows with the
     same vec_id are vectors of their own. component_id is the smallest vec_id of the group, null ones last.
+    Equal vectors are compared once for all of them, so many exact copies cost no more than their rows.
     """
+    sound = usable(F.col("x")) & F.exists("x", lambda v: v != 0)
     stored = save(rows.select(F.monotonically_increasing_id().alias("item"), "vec_id", F.col("embedding").alias("x"))
-                  .withColumn("usable", usable(F.col("x")) & F.exists("x", lambda v: v != 0)), "embeddings")
-    counts, links = embedding_links(stored.where("usable").select("item", "x"), least)
+                  .withColumn("usable", F.coalesce(sound, F.lit(False)))
+                  .withColumn("key_a", F.when(F.col("usable"), F.xxhash64("x")).otherwise(F.col("item")))
+                  .withColumn("key_b", F.when(F.col("usable"), F.xxhash64(F.lit("b"), "x"))), "embeddings")
+    equal = save(stored.where("usable").groupBy("key_a", "key_b")
+                 .agg(F.min("item").alias("item"), F.count("*").alias("copies")), "equal_embeddings")
+    counts, links = embedding_links(stored.select("item", "x").join(equal.select("item", "copies"), "item"), least)
     roots = components(links, "embedding_components").toDF("item", "root")
-    grouped = (stored.select("item", "vec_id").join(counts, "item", "left").join(roots, "item", "left")
+    found = (equal.join(counts, "item", "left").join(roots, "item", "left")
+             .select("key_a", "key_b", F.coalesce("root", "item").alias("root"),
+                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    grouped = (join_back(stored.select("item", "vec_id", "key_a", "key_b"), found, ["key_a", "key_b"], "left")
                .withColumn("root", F.coalesce("root", "item")))
     first = grouped.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     return join_back(grouped, first, ["root"]).select(

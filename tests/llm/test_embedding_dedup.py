@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docflow.llm import embedding_dedup as E
 
@@ -39,5 +40,30 @@ def test_finds_the_links_of_brute_force(spark, monkeypatch, sizes):
     assert all(r.kept == (r.vec_id == r.component_id) and (r.vec_id is None or r.component_id <= r.vec_id) for r in got)
 
 
+def test_groups_are_those_of_brute_force(spark):
+    x = vectors(seed=3)
+    ids = np.random.default_rng(1).permutation(len(x)) + 10
+    rows = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near, root = unit @ unit.T >= 0.95, ids.copy()
+    for _ in range(len(x)):
+        lower = np.where(near, root, root.max()).min(1)
+        if (lower == root).all():
+            break
+        root = lower
+    got = {r.vec_id: r.component_id for r in E.embedding_groups(rows).collect()}
+    assert got == dict(zip(ids.tolist(), root.tolist())) and 1 < len(set(got.values())) < len(x)
+
+
+def test_equal_vectors_are_compared_once(spark):
+    """Twenty thousand copies of one vector and a near one: all link with each other, in little time."""
+    x = vectors(n_groups=2)[-1].tolist()
+    near = [v * (1.01 if i % 2 else 1) for i, v in enumerate(x)]
+    copies = spark.range(20_000).select(F.col("id").alias("vec_id"), F.lit(x).cast("array<float>").alias("embedding"))
+    others = spark.createDataFrame([(20_000, near), (20_001, [-v for v in x])], "vec_id long, embedding array<float>")
+    got = E.embedding_groups(copies.union(others)).groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 20_000, 20_001), (20_001, 0, 1)]
+
+
 def test_no_rows(spark):
     assert E.embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
