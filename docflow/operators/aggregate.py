@@ -7,8 +7,10 @@ the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -125,3 +127,18 @@ def profile_fields(df: DataFrame, text: str, order: Sequence[str], name: str = "
                  F.max_by(F.col("e.literal"), F.struct(*[F.col(c) for c in order], F.col("entry_pos"))).alias("current")))
     return prof.select(name, "types", "readings",
                        F.bround(F.lit(100.0) * F.col("readings") / F.lit(max(n_rows, 1)), 2).alias("pct"), "current")
+
+
+def sample_values(df: DataFrame, keys: Sequence[str], value: str, k: int, name: str = "samples") -> DataFrame:
+    """Up to ``k`` distinct non-null values of each key, and how many distinct ones there are.
+
+    The values with the smallest hashes are taken: which ones doesn't depend on how the rows are
+    partitioned, and each task passes on only its own ``k`` smallest of a key.
+    """
+    distinct = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("__v")).distinct()
+    place = Window.partitionBy(*keys).orderBy(F.xxhash64("__v"), "__v")
+    taken = (distinct.withColumn("__place", F.row_number().over(place)).where(F.col("__place") <= k)
+             .groupBy(*keys).agg(F.array_sort(F.collect_list("__v")).alias(name)))
+    counts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"distinct_{name}"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys])  # a null key is a key as well
+    return taken.join(counts.withColumnsRenamed({c: f"__{c}" for c in keys}), same).drop(*[f"__{c}" for c in keys])

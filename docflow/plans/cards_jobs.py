@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -169,32 +172,31 @@ MATCH_FIELDS = ("last", "birth", "first", "postal")
 
 
 def match_people(people: DataFrame, probes: DataFrame, person_key: str, probe_key: str, k: int, min_score: int = 2) -> DataFrame:
-    """Rank candidate people per probe by the number of agreeing fields.
+    """The ``k`` people who agree with each probe in most fields, at least ``min_score``; equal scores by ``person_key``.
 
-    Both sides carry normalized ``last, birth, first, postal`` columns (null never agrees).
-    Each side is exploded into one row per pair of non-null fields, keyed by (pair, values),
-    and the two sides meet in a single equi-join: a candidate needs two agreeing fields to
-    be generated at all, so no single common name fans out into all pairs.  Rows carry all
-    four fields, so the score needs no further join.
+    Both sides carry normalized ``last, birth, first, postal`` columns (null never agrees). People with
+    the same values in a set of fields form a block, of which the ``k`` smallest keys suffice: whoever agrees
+    with a probe in just these fields and comes later has ``k`` people before them that score as much. So a
+    name and postcode that millions share costs each probe ``k`` rows, and the result is still exact. The
+    score is the size of the largest set of fields in which the two meet. Of repeated keys the best row counts.
     """
     from itertools import combinations
 
-    pairs = list(combinations(MATCH_FIELDS, min_score))
-
-    def blocks(df: DataFrame, key: str, prefix: str) -> DataFrame:
-        keyed = F.array(*[F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-                                 F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("a"),
-                                          F.col(b).cast("string").alias("b")))
-                          for i, (a, b) in enumerate(pairs)])
-        return (df.select(key, *[F.col(f).alias(prefix + f) for f in MATCH_FIELDS],
-                          F.explode(F.filter(keyed, lambda x: x.isNotNull())).alias("block")))
-
-    joined = blocks(probes, probe_key, "p_").join(blocks(people, person_key, "q_"), "block")
-    score = sum(F.coalesce((F.col(f"p_{f}") == F.col(f"q_{f}")).cast("int"), F.lit(0)) for f in MATCH_FIELDS)
-    scored = (joined.select(probe_key, person_key, score.cast("int").alias("score"))
-              .dropDuplicates([probe_key, person_key]).filter(F.col("score") >= min_score))
-    w = Window.partitionBy(probe_key).orderBy(F.col("score").desc(), F.col(person_key).asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    sets = [s for n in range(min_score, len(MATCH_FIELDS) + 1) for s in combinations(MATCH_FIELDS, n)]
+
+    def blocks(df: DataFrame, key: str) -> DataFrame:
+        keyed = [F.when(reduce(and_, [F.col(f).isNotNull() for f in fields]),
+                        F.struct(F.lit(i).alias("fields"), F.lit(len(fields)).alias("score"),
+                                 F.array(*[F.col(f).cast("string") for f in fields]).alias("values")))
+                 for i, fields in enumerate(sets)]
+        return df.select(key, F.explode(F.array_compact(F.array(*keyed))).alias("block")).distinct()
+
+    place = Window.partitionBy("block").orderBy(person_key)
+    first = blocks(people, person_key).withColumn("place", F.row_number().over(place)).where(F.col("place") <= k)
+    met = (blocks(probes, probe_key).join(first, "block").groupBy(probe_key, person_key)
+           .agg(F.max("block.score").cast("int").alias("score")))
+    best = Window.partitionBy(probe_key).orderBy(F.col("score").desc(), F.col(person_key).asc())
+    return met.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
 
 
 def _norm_name(c):

@@ -105,22 +105,26 @@ def poll_changes(tables: dict[str, tuple[DataFrame, str, str]], marks: dict[str,
 def claim_poll_changes(spark: SparkSession, folder: str, claims_mark: str = "2024-03-01T00:00:00Z",
                        members_mark: str = "2024-01-01T00:00:00Z", out_dir: str | None = None,
                        write: bool = True) -> DataFrame:
-    """Claims and members changed since their stored marks; writes counts and advanced marks."""
+    """Claims and members changed since their stored marks; writes counts and advanced marks.
+
+    The arguments are the marks of the first run. A later run with the same ``out_dir`` goes on from the marks
+    that the last one stored, so it returns only what changed since. Marks are stored after the changes: a run
+    that breaks off in between is repeated, and loses none.
+    """
     tables = {"claims": (load(spark, folder, "claims"), "claim_id", "modified_at"),
               "members": (load(spark, folder, "members"), "member_id", "modified_at")}
-    marks = {"claims": ts(claims_mark), "members": ts(members_mark)}
-    changed = poll_changes(tables, marks)
+    base = run_dir(spark, "claim_poll", out_dir)
+    marks = {"claims": claims_mark, "members": members_mark}
+    stored = sinks.read_table(spark, f"{base}/marks") if write else None
+    if stored is not None:
+        marks |= {r["source"]: r["mark"] for r in stored.select("source", F.col("mark").cast("string")).collect()}  # one row a table
+    changed = poll_changes(tables, {name: ts(mark) for name, mark in marks.items()})
     if write:
-        base = run_dir(spark, "claim_poll", out_dir)
-        snap = sinks.write_snapshot(changed, f"{base}/changes")
-        changed = spark.read.parquet(snap)
-        old = spark.createDataFrame([(k, v.replace("T", " ").replace("Z", "")) for k, v in
-                                     {"claims": claims_mark, "members": members_mark}.items()],
-                                    "source string, old_mark string").withColumn("old_mark", F.col("old_mark").cast("timestamp"))
-        report = (old.join(changed.groupBy("source").agg(F.count(F.lit(1)).alias("changed"),
-                                                          F.max("modified_at").alias("seen")), "source", "left")
-                  .select("source", F.coalesce("changed", F.lit(0)).alias("changed"),
-                          F.greatest("old_mark", "seen").alias("mark")))
+        changed = spark.read.parquet(sinks.write_snapshot(changed, f"{base}/changes"))
+        old = spark.createDataFrame(list(marks.items()), "source string, mark string").select("source", F.col("mark").cast("timestamp").alias("old_mark"))
+        seen = changed.groupBy("source").agg(F.count(F.lit(1)).alias("changed"), F.max("modified_at").alias("seen"))
+        report = old.join(seen, "source", "left").select("source", F.coalesce("changed", F.lit(0)).alias("changed"),
+                                                         F.greatest("old_mark", "seen").alias("mark"))
         sinks.write_snapshot(report, f"{base}/marks")
     return changed
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.functions.json import json_field_double, json_field_int
-from docflow.operators.aggregate import profile_fields
+from docflow.functions.json import json_entries, json_field_double, json_field_int
+from docflow.operators.aggregate import profile_fields, sample_values
 from docflow.operators import telemetry as T
 from docflow.operators.query import page_from, time_slice, top_k
 from docflow.plans.common import load, readings, run_dir, ts
@@ -65,6 +65,12 @@ def measure_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_fields(t, "measures", list(ORDER))
 
 
+def measure_value_samples(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per dynamic measure key: its number of distinct non-null values, and ``k`` of them as JSON literals."""
+    entries = load(spark, folder, "telemetry").select(F.explode(json_entries(F.col("measures"))).alias("e")).where("e.type <> 'null'")
+    return sample_values(entries.select(F.col("e.key").alias("measure"), F.col("e.literal").alias("value")), ["measure"], "value", k)
+
+
 def device_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of device types over all readings, largest first; unknown type is one group."""
     t = load(spark, folder, "telemetry").select(json_field_int(F.col("measures"), "device_type_id").alias("device_type_id"))
