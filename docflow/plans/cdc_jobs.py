@@ -96,8 +96,8 @@ def claim_history_tracking(spark: SparkSession, folder: str, out_dir: str | None
     return out
 
 
-def relational_winners(ev: DataFrame, table: str, schema: str, key: str) -> DataFrame:
-    """Latest relational change row per key (greatest modified_at, then sequence), with a ``gone`` flag.
+def relational_changes(ev: DataFrame, table: str, schema: str, key: str) -> DataFrame:
+    """Change rows of one relational table with their columns parsed, and whether they remove the row (``gone``).
 
     An upsert without a row image carries nothing and is ignored, as in replication.
     """
@@ -105,9 +105,13 @@ def relational_winners(ev: DataFrame, table: str, schema: str, key: str) -> Data
           .filter((F.col("op") == "delete") | F.col("fullDocument").isNotNull()))
     rows = ev.select("sequence", "op", "doc_id", F.from_json("fullDocument", schema).alias("d")).select(
         "sequence", "op", "doc_id", "d.*")
-    rows = rows.withColumn(key, F.coalesce(F.col(key), F.col("doc_id")))
-    win = latest_by(rows, [key], ["modified_at", "sequence"])
-    return win.withColumn("gone", F.coalesce(F.col("__deleted") == "true", F.lit(False)) | (F.col("op") == "delete"))
+    return (rows.withColumn(key, F.coalesce(F.col(key), F.col("doc_id")))
+            .withColumn("gone", F.coalesce(F.col("__deleted") == "true", F.lit(False)) | (F.col("op") == "delete")))
+
+
+def relational_winners(ev: DataFrame, table: str, schema: str, key: str) -> DataFrame:
+    """Latest relational change row per key (greatest modified_at, then sequence), with a ``gone`` flag."""
+    return latest_by(relational_changes(ev, table, schema, key), [key], ["modified_at", "sequence"])
 
 
 def relational_rows(spark: SparkSession, folder: str, table: str, schema: str, key: str) -> DataFrame:

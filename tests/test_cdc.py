@@ -204,3 +204,36 @@ def test_replication_rules_on_built_events(spark):
             ordered.append(r)
     assert log == sorted(replay(ordered)[1])
     assert ('{"_id":"A","v":1}' in [x[4] for x in log if x[0] == 3]) and ('{"_id":"B"}' in [x[4] for x in log if x[0] == 5])
+
+
+def test_assembly_stream_moves_lines_and_resumes(spark, tmp_path):
+    """Made-up changes, a file for each run of the stream: early lines, a move to another claim, deletes that name no claim."""
+    from docflow.operators.cdc import events as flat_events
+    from docflow.streaming.assembly import assemble_stream, read_claims
+
+    def event(sequence, coll, key, op="update", **row):
+        return (sequence, op, ("pgcdc", coll), (key,), json.dumps({"__deleted": "false", **row}) if row else None)
+
+    def line(sequence, key, claim, at, code="A"):
+        return event(sequence, "claim_claimline", key, claim_id=claim, claim_claimline_id=key, procedureCode=code, paidAmount=1.5, modified_at=at)
+
+    def claim(sequence, key, at):
+        return event(sequence, "claim", key, claim_id=key, patient_id="p", claimStatus=f"s{at}", modified_at=at)
+
+    runs = [[line(1, "l1", "a", 10), line(2, "l2", "a", 10), line(3, "l3", "b", 10)],
+            [claim(4, "a", 20), claim(5, "b", 20), line(2, "l2", "a", 10)],
+            [line(6, "l1", "b", 30), line(7, "l2", "a", 5, "old"), claim(8, "a", 15)],
+            [event(9, "claim_claimline", "l9", "delete"), line(10, "l3", None, 50)],
+            [event(11, "claim", "c", "delete"), line(12, "l4", "a", 60)]]
+    schema = "sequence long, operationType string, ns struct<db: string, coll: string>, documentKey struct<_id: string>, fullDocument string"
+    src, done = str(tmp_path / "feed"), []
+    for run in runs:
+        done += run
+        spark.createDataFrame(run, schema).coalesce(1).write.mode("append").parquet(src)
+        assemble_stream(table_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+        ev = flat_events(spark.createDataFrame(done, schema), dedup=False)
+        want = C.assemble_claims(C.relational_winners(ev, "claim", C.CLAIM_HEADER, "claim_id"),
+                                 C.relational_winners(ev, "claim_claimline", C.CLAIM_LINE, "claim_claimline_id"))
+        got = read_claims(spark, str(tmp_path / "out"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {r.claim_id: [x.claim_claimline_id for x in r.lines] for r in got.collect()} == {"a": ["l2", "l4"], "b": ["l1"]}
