@@ -25,6 +25,7 @@ RANK_FIELDS = [("XTRA_CARD_NBR", "bigint", None), ("RANK_TYPE_CD", "string", Non
                ("SKU_RANK_NBR", "int", None), ("SKU_RANK_SCORE", "double", None), ("CREATE_DTTM", "timestamp", None)]
 SEGMENT_COLS = [f[0] for f in SEGMENT_FIELDS]
 RANK_COLS = [f[0] for f in RANK_FIELDS]
+BROADCAST_PRODUCTS = 100_000
 
 
 def _feed(spark: SparkSession, folder: str, prefix: str, suffix: str, sep: str, fields):
@@ -145,7 +146,9 @@ def assign_shelves(cards: DataFrame, products: DataFrame, key: str, product: str
     last = F.sequence(F.lit(n_products - take).cast("long"), F.lit(n_products - 1).cast("long"))
     drawn = F.aggregate(last, F.array().cast("array<long>"), draw)
     slots = cards.select(key, F.posexplode(drawn).alias("position", "__ord"))
-    out = slots.join(numbered.select("__ord", product), "__ord")
+    catalogue = numbered.select("__ord", product)
+    # every slot has its product; a left join never sends the slots, which Spark takes for as few as the cards, to every executor
+    out = slots.join(F.broadcast(catalogue) if n_products <= BROADCAST_PRODUCTS else catalogue, "__ord", "left")
     return out.select(F.concat(F.lit("SH-"), F.col(key).cast("string"), F.lit("-"), F.col("position").cast("string")).alias("shelf_id"),
                       key, F.col("position").cast("int"), product)
 

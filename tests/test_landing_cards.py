@@ -236,3 +236,10 @@ def test_landing_parsers_on_made_up_files(spark):
     assert cat == {"in/notes.txt": ("in", "notes.txt", "txt", round(len(notes.encode()) * 0.001, 6)),
                    "in/x.xml": ("in", "x.xml", "xml", round(len(xml.encode()) * 0.001, 6)),
                    "in/README": ("in", "README", "", 0.002)}
+
+
+def test_shelves_send_products_to_the_slots(spark):
+    cards = spark.range(20).withColumnRenamed("id", "card")
+    out = K.assign_shelves(cards, spark.range(500).withColumnRenamed("id", "sku"), "card", "sku", 60, 11)
+    assert "BuildLeft" not in out._jdf.queryExecution().executedPlan().toString()
+    assert out.where("sku is not null").distinct().count() == 20 * 60
