@@ -211,12 +211,21 @@ def geo_near(df: DataFrame, point: str, center: tuple[float, float], max_m: floa
     return out.filter(F.col(dist_col) <= max_m)
 
 
+#: Pairs of points that one task compares, roughly.
+TASK_PAIRS = 4_000_000
+
+
 def near_pairs(df: DataFrame, key: str, point: str, max_m: float) -> DataFrame:
-    """Each two rows whose ``[lon, lat]`` points lie within ``max_m`` metres, both ways round: key, neighbour and ``distance_m``.
+    """Each two rows whose ``[lon, lat]`` points lie within ``max_m`` metres, both ways round: key, neighbour, ``distance_m`` and ``rank``.
+
+    The rank counts a key's neighbours, nearest first, then by neighbour; ``key`` is unique.
 
     Points fall into the cells of a grid whose bands of latitude are as high as the distance. A band has as many cells as
     fit, each as wide as the distance is at the band's end near the pole, and the bands at the poles have one. So a point's neighbours are
     in its own band and the next ones, at most one cell aside, across the date line too. Points that aren't on the globe take no part.
+
+    Each point is sent to the cells around it, and those of a cell meet there, so that pairs are ranked where they are found and never
+    move. Crowded cells are dealt over several tasks.
     """
     angle = max_m / 6378100.0 * 1.01
     high = math.degrees(angle)
@@ -231,12 +240,24 @@ def near_pairs(df: DataFrame, key: str, point: str, max_m: float) -> DataFrame:
     def cell(band: Column) -> Column:
         return F.pmod(F.floor((F.col("lon") + 180) / 360 * cells(band)), cells(band))
 
-    others = xy.select(F.col(key).alias("neighbour"), F.col("lon").alias("other_lon"), F.col("lat").alias("other_lat"), "band", cell(F.col("band")).alias("cell"))
-    around = xy.withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+    home = xy.withColumn("cell", cell(F.col("band")))
+    around = xy.select(F.col(key).alias("neighbour"), "lon", "lat", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band"))
     around = around.withColumn("cell", F.explode(F.array_distinct(F.array(*[F.pmod(cell(F.col("band")) + i, cells(F.col("band"))) for i in (-1, 0, 1)]))))
+    around = around.withColumnsRenamed({"lon": "other_lon", "lat": "other_lat"})
+
+    met = home.groupBy("band", "cell").agg(F.count("*").alias("n")).join(around.groupBy("band", "cell").agg(F.count("*").alias("others")), ["band", "cell"])
+    pairs = F.col("n") * F.col("others")
+    crowded = met.where(pairs > TASK_PAIRS).select("band", "cell", F.least("n", F.ceil(pairs / TASK_PAIRS)).cast("int").alias("parts"))
+    tasks = df.sparkSession.sparkContext.defaultParallelism + (met.agg(F.sum(pairs)).first()[0] or 0) // TASK_PAIRS
+    parts, place = F.coalesce("parts", F.lit(1)), ["band", "cell", "part"]
+    home = home.join(crowded, ["band", "cell"], "left").withColumn("part", F.pmod(F.xxhash64(key), parts).cast("int")).drop("parts")
+    around = around.join(crowded, ["band", "cell"], "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+
     distance = geo_distance_m(F.col("other_lon"), F.col("other_lat"), F.col("lon"), F.col("lat"))
-    return (around.join(others, ["band", "cell"]).where(F.col(key) != F.col("neighbour"))
-            .select(key, "neighbour", distance.alias("distance_m")).where(F.col("distance_m") <= max_m))
+    near = (home.repartition(tasks, *place).join(around.repartition(tasks, *place).hint("merge"), place).where(F.col(key) != F.col("neighbour"))
+            .select(*place, key, "neighbour", distance.alias("distance_m")).where(F.col("distance_m") <= max_m))
+    nearest = Window.partitionBy(*place, key).orderBy("distance_m", "neighbour")
+    return near.select(key, "neighbour", "distance_m", F.row_number().over(nearest).cast("int").alias("rank"))
 
 
 def sort(df: DataFrame, *keys: Column) -> DataFrame:

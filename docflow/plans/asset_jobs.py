@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.operators.query import any_equals, elem_match, geo_near, near_pairs
@@ -23,9 +23,7 @@ def asset_geo_near(spark: SparkSession, folder: str, lon: float = -87.6298, lat:
 def asset_neighbours(spark: SparkSession, folder: str, max_m: float = 16_000.0) -> DataFrame:
     """Every asset's neighbours within ``max_m`` metres, nearest first."""
     a = load(spark, folder, "assets").select("asset_id", F.col("location.coordinates").alias("xy"))
-    nearest = Window.partitionBy("asset_id").orderBy("distance_m", "neighbour_id")
-    return (near_pairs(a, "asset_id", "xy", max_m).withColumnRenamed("neighbour", "neighbour_id")
-            .select("asset_id", "neighbour_id", F.row_number().over(nearest).cast("int").alias("rank"), "distance_m"))
+    return near_pairs(a, "asset_id", "xy", max_m).select("asset_id", F.col("neighbour").alias("neighbour_id"), "rank", "distance_m")
 
 
 def asset_unassigned(spark: SparkSession, folder: str) -> DataFrame:

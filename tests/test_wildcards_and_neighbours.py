@@ -7,6 +7,7 @@ import re
 import pytest
 import regex
 
+from docflow.operators import query
 from docflow.operators.query import near_pairs
 from docflow.operators.search import build_text_index, pattern_search, pattern_triples, term_dictionary, wildcard_search
 from docflow.plans.asset_jobs import asset_neighbours
@@ -77,3 +78,17 @@ def test_asset_neighbours_are_ranked(spark, odd):
     for r in sorted(got, key=lambda r: (r.asset_id, r.distance_m, r.neighbour_id)):
         ranks[r.asset_id] = ranks.get(r.asset_id, 0) + 1
         assert r["rank"] == ranks[r.asset_id]
+
+
+def test_pairs_are_ranked_where_they_are_found(spark, monkeypatch):
+    monkeypatch.setattr(query, "TASK_PAIRS", 500)
+    rng = random.Random(3)
+    points = {i: [rng.uniform(8, 8.3), rng.uniform(50, 50.2)] for i in range(150)}
+    near = near_pairs(spark.createDataFrame(list(points.items()), "id long, xy array<double>"), "id", "xy", 16_000.0)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange")
+    got = near.collect()
+    assert {(r.id, r.neighbour): round(r.distance_m, 3) for r in got} == plain_neighbours(points, 16_000)
+    for i in points:
+        own = sorted((r.distance_m, r.neighbour, r["rank"]) for r in got if r.id == i)
+        assert [place for _, _, place in own] == list(range(1, len(own) + 1))
