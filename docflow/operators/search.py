@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOKEN = r"[\p{L}\p{N}]+"
 K1, B = 1.2, 0.75
 BROADCAST_TERMS = 100_000
+EMBED_TEXTS = 256
 
 
 def analyze(text: Column) -> Column:
@@ -365,8 +366,9 @@ def hashed_embedding(dim: int = 256):
 def embed_text(df: DataFrame, col: str, model=None, out: str = "embedding") -> DataFrame:
     """Add an embedding column from a supplied text model after replacing newlines with spaces.
 
-    The model is a callable from a list of texts to a list of float vectors; it runs once
-    per Arrow batch inside the tasks (iterator pandas UDF), so it is loaded once per task.
+    The model is a callable from a list of texts to a list of float vectors. It is loaded once
+    per task (iterator pandas UDF) and gets at most ``EMBED_TEXTS`` texts at a time, so that a
+    task never holds the vectors of a whole Arrow batch as Python numbers.
     """
     from collections.abc import Iterator
 
@@ -377,7 +379,8 @@ def embed_text(df: DataFrame, col: str, model=None, out: str = "embedding") -> D
 
     def _embed(batches):
         for s in batches:
-            yield pd.Series(fn(s.tolist()))
+            for at in range(0, len(s), EMBED_TEXTS):
+                yield pd.Series(fn(s.iloc[at:at + EMBED_TEXTS].tolist()))
 
     _embed.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     embed_udf = pandas_udf(_embed, "array<float>")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import regex
 
+from docflow.operators.search import embed_text
 from docflow.plans import search_jobs as S
 from tests.brute import naive, rows
 
@@ -132,3 +133,10 @@ def test_embed_text_offline_model(spark, sf):
     assert len(out) == len(rows(sf, "passages"))
     norms = [math.sqrt(sum(x * x for x in r.embedding)) for r in out]
     assert all(abs(n - 1) < 1e-5 or n == 0 for n in norms)
+
+
+def test_embedding_model_gets_few_texts_at_a_time(spark):
+    texts = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('text ', id) as text")
+    got = embed_text(texts, "text", lambda some: [[float(len(some)), float(t.split()[1])] for t in some]).collect()
+    assert sorted(r.id for r in got) == list(range(1000)) and all(r.embedding[1] == r.id for r in got)
+    assert max(r.embedding[0] for r in got) <= 256
