@@ -13,6 +13,9 @@ from docflow.streaming.files import ingest_messages, message_files, read_message
 from docflow.streaming.replication import read_audit, read_state, replicate
 from docflow.streaming.sources import table_stream
 
+#: Readings that one task takes, roughly.
+TASK_READINGS = 100_000
+
 
 def _table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -69,10 +72,10 @@ def message_ingest_stream(spark: SparkSession, folder: str, out_dir: str | None
 
 def device_state_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-measure device state kept up to date from the telemetry stream; the final state table."""
-    load(spark, folder, "telemetry")
+    tasks = spark.sparkContext.defaultParallelism + load(spark, folder, "telemetry").count() // TASK_READINGS
     base = run_dir(spark, "device_state_stream", out_dir)
     readings = St.flat_readings(table_stream(spark, _table_path(folder, "telemetry")))
-    q = St.track_state(readings, f"{base}/state", f"{base}/checkpoint", trigger={"availableNow": True})
+    q = St.track_state(readings, f"{base}/state", f"{base}/checkpoint", {"availableNow": True}, tasks)
     q.awaitTermination()
     state = St.read_state(spark, f"{base}/state")
     return St.with_updated_at(state).select("device_id", "measure", "value", "ts", "updated_at")

@@ -39,12 +39,16 @@ def with_updated_at(state: DataFrame) -> DataFrame:
     return state.withColumn("updated_at", F.max("ts").over(Window.partitionBy("device_id")))
 
 
-def track_state(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+def track_state(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, tasks: int | None = None):
     """Start the stream that keeps each device's newest value of each measure, and writes those that change to ``table_path``.
 
     The state itself is the stream's own, in its checkpoint, with one row for each device and measure. There is no
     watermark: a late reading still counts for the measures that have no newer one.
+
+    Spark sorts the values of all measures that a task reads. ``tasks`` deals the readings of a large batch by device over so many.
     """
+    if tasks:
+        readings = readings.repartition(tasks, "device_id")
     return (state_updates(readings).writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: sinks.write_batch(batch, table_path, batch_id))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start())

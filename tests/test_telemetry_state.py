@@ -45,6 +45,19 @@ def test_state_stream_equals_state_without_cutoff(spark, sf, tmp_path):
     assert got == expected_state(sf, None)
 
 
+def test_state_stream_deals_readings_over_more_tasks(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "TASK_READINGS", 1000)
+    update, tasks = St.state_updates, []
+
+    def spy(readings):
+        tasks.append(readings._jdf.queryExecution().logical().toString())
+        return update(readings)
+
+    monkeypatch.setattr(St, "state_updates", spy)
+    assert _got(stream_jobs.device_state_stream(spark, sf, out_dir=str(tmp_path))) == expected_state(sf, None)
+    assert f", {4 + len(rows(sf, 'telemetry')) // 1000}" in tasks[0].splitlines()[0] and "device_id" in tasks[0].splitlines()[0]
+
+
 def test_measure_profile(spark, odd):
     data = rows(odd, "telemetry")
     n = len(data)
