@@ -88,7 +88,7 @@ def windows(texts: Iterable[str], models: Iterable[int]) -> Iterator[Windows]:
 
 
 class Level(NamedTuple):
-    """Sorted hashes of n-grams of one length with their own chance, and of their contexts with the share left to shorter ones."""
+    """Sorted hashes of n-grams of one length with their chance, and of their contexts with the share left to shorter ones."""
 
     grams: np.ndarray
     chances: np.ndarray
@@ -96,12 +96,13 @@ class Level(NamedTuple):
     left: np.ndarray
 
 
-def level(model: np.ndarray, grams: np.ndarray, chances: np.ndarray) -> Level:
-    """Sort the n-grams (rows of codes) by hash."""
+def level(shorter: list[Level], model: np.ndarray, grams: np.ndarray, own: np.ndarray) -> Level:
+    """Sort the n-grams (rows of codes) by hash, and add to their ``own`` chance what ``shorter`` ones give them."""
     keys = _hash(model, grams.T)
     contexts, place = np.unique(_hash(model, grams.T[:-1]), return_inverse=True)
+    left = np.clip(1 - np.bincount(place, own, len(contexts)), 1e-9, 1)
     order = np.argsort(keys)
-    return Level(keys[order], chances[order], contexts, np.clip(1 - np.bincount(place, chances, len(contexts)), 1e-9, 1))
+    return Level(keys[order], (own + left[place] * _chances(shorter, model, grams))[order], contexts, left)
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
@@ -111,14 +112,23 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing:
     return np.where(keys[at] == wanted, values[at], missing)
 
 
+def _chances(levels: list[Level], model: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Chance of the last character of each n-gram after the others; only unknown n-grams are looked up among shorter ones."""
+    if not levels:
+        return np.full(len(codes), 1 / 0x110000)
+    *shorter, known = levels
+    chance = _look_up(known.grams, known.chances, _hash(model, codes.T[-len(levels):]), 0.0)
+    rest = np.flatnonzero(chance == 0)
+    if len(rest):
+        model, codes = model[rest], codes[rest]
+        left = _look_up(known.contexts, known.left, _hash(model, codes.T[-len(levels):-1]), 1.0)
+        chance[rest] = left * _chances(shorter, model, codes)
+    return chance
+
+
 def bits(levels: list[Level], model: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Bits that the last character of each n-gram takes after the others: its own chance, and below it those of shorter n-grams."""
-    chance = np.full(len(codes), 1 / 0x110000)
-    for n, known in enumerate(levels, 1):
-        columns = codes.T[ORDER - n:]
-        left = _look_up(known.contexts, known.left, _hash(model, columns[:-1]), 1.0)
-        chance = _look_up(known.grams, known.chances, _hash(model, columns), 0.0) + left * chance
-    return -np.log2(chance)
+    """Bits that the last character of each n-gram takes after the others."""
+    return -np.log2(_chances(levels, model, codes))
 
 
 def _prose(text: Column) -> Column:
@@ -157,7 +167,7 @@ def perplexity_model(texts: DataFrame) -> list[Level]:
     Spark counts the n-grams of all texts, then for each shorter length in how many n-grams one character longer they end. A level's
     discounts for n-grams seen once, twice and more often follow from how many are seen one to four times.
     """
-    grams, levels = save(_count(texts), "ngram_counts"), []
+    grams, found = save(_count(texts), "ngram_counts"), []
     for n in range(ORDER, 0, -1):
         seen = grams.agg(F.sum("times").alias("all"), *[F.sum((F.col("times") == k).cast("long")).alias(f"n{k}") for k in range(1, 5)]).first()
         once, twice, *more = (max(seen[f"n{k}"] or 0, 1) for k in range(1, 5))
@@ -169,9 +179,12 @@ def perplexity_model(texts: DataFrame) -> list[Level]:
         kept = (grams.select("model", "gram", "times", chance.alias("chance")).where(F.col("times") * FINEST >= (seen["all"] or 0))
                 .select("model", "gram", "chance").toPandas())
         codes = np.array(kept["gram"].tolist(), f"<U{n}").view("<u4").reshape(-1, n)
-        levels.append(level(kept["model"].to_numpy("i8"), codes, kept["chance"].to_numpy("f8")))
+        found.append((kept["model"].to_numpy("i8"), codes, kept["chance"].to_numpy("f8")))
         grams = grams.groupBy("model", F.substring("gram", 2, n - 1).alias("gram")).agg(F.count("*").alias("times"))
-    return levels[::-1]
+    levels: list[Level] = []
+    for model, codes, own in reversed(found):
+        levels.append(level(levels, model, codes, own))
+    return levels
 
 
 def _repeated_words(words: list[bytes]) -> int:
