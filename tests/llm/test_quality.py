@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from docflow.llm import quality
-from docflow.llm.quality import MEASURES, ORDER, bits, measure, perplexity_model, rate_texts, windows
+from docflow.llm.quality import MEASURES, ORDER, bits, measure, perplexity_model, rate_texts, table_chances, windows
 from tests.llm.rows import documents, odd_documents, sentence
 
 
@@ -73,6 +73,33 @@ def test_bits_equal_plain_kneser_ney(spark):
         assert not np.allclose(bits(levels, run.model + 1, run.codes), bits(levels, run.model, run.codes))
 
 
+@pytest.mark.parametrize("held", [0, 3, 12, 40])
+def test_rare_ngrams_count_as_much_as_frequent_ones(spark, monkeypatch, held):
+    rng = random.Random(8)
+    taught = ["".join(rng.choice("aaabbc d") for _ in range(60)) for _ in range(6)]
+    monkeypatch.setattr(quality, "HELD", held)
+    levels = perplexity_model(spark.createDataFrame([(1, t) for t in taught], "model long, text string"))
+    plain, run = PlainModel(taught), next(windows(["abc dab zabé cc aab", taught[0]], [1, 1]))
+    grams = ["".join(map(chr, codes)) for codes in run.codes]
+    found, right = bits(levels, run.model, run.codes), np.array([-math.log2(plain.chance(g)) for g in grams])
+    told = ~np.isnan(found)
+    assert np.allclose(found[told], right[told]) and not told.all()
+    rows = table_chances(levels, spark.createDataFrame([(1, g) for g in grams], "model long, gram string")).collect()
+    assert len(rows) == len(grams)
+    assert np.allclose([-math.log2(r["chance"]) for r in rows], [-math.log2(plain.chance(r["gram"])) for r in rows])
+
+
+def test_perplexity_is_the_same_however_few_ngrams_tasks_hold(spark, monkeypatch):
+    rng = random.Random(9)
+    docs = documents(spark, [sentence(rng, 5, 60) for _ in range(40)] + ["", "qxzjk vvq é", "x"])
+    whole = {r["doc_id"]: r for r in rate_texts(docs).collect()}
+    monkeypatch.setattr(quality, "HELD", 50)
+    few = {r["doc_id"]: r for r in rate_texts(docs).collect()}
+    assert whole.keys() == few.keys()
+    for i, row in whole.items():
+        assert few[i]["kept"] == row["kept"] and few[i]["perplexity"] == (row["perplexity"] and pytest.approx(row["perplexity"]))
+
+
 def test_long_texts_are_cut_without_loss(monkeypatch):
     texts, models = ["abcdefghij" * 7, "", "xyz", "q" * 30], [1, 1, 2, 2]
     def found():
