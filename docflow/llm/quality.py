@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.llm.common import save
@@ -46,14 +46,14 @@ def _hash(model: np.ndarray, codes: Iterable[np.ndarray]) -> np.ndarray:
     """64-bit hash of n-grams, given as a column of codes for each of their characters, and of their model."""
     key = model.astype("u8")
     for code in codes:
-        key = (key ^ code) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(32)
+        key *= np.uint64(0x9E3779B97F4A7C15)
+        key += code
     return key
 
 
 def _alike(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each of ``keys`` among the distinct ones, and a place where each of those stands."""
-    number, distinct = pd.factorize(keys)
+    number, distinct = pd.factorize(keys, size_hint=1 << 17)
     place = np.empty(len(distinct), "i8")
     place[number] = np.arange(len(keys))
     return number, place
@@ -157,16 +157,13 @@ def _split(grams: DataFrame, size: int) -> DataFrame:
     return grams.withColumn("context", F.substring("gram", 1, size - 1)).withColumn("end", F.substring("gram", 2, size - 1))
 
 
-def _prose(text: Column) -> Column:
+def _prose(text: str) -> bool:
     """Whether a text has at most one symbol in 50 characters and one capital of A to Z in 5."""
-    def share(letters: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, letters, ""))
-
-    return (50 * share(SYMBOLS) <= F.length(text)) & (5 * share(ascii_uppercase) <= F.length(text))
+    return 50 * sum(map(text.count, SYMBOLS)) <= len(text) and 5 * sum(map(text.count, ascii_uppercase)) <= len(text)
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """How often each n-gram of ``ORDER`` characters occurs in the texts (model, text) of each model."""
+    """How often each n-gram of ``ORDER`` characters occurs in the prose among the texts (model, text) of each model."""
     def total(runs: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
         codes, model, times = map(np.concatenate, zip(*runs))
         gram, place = _alike(_hash(model, codes.T))
@@ -176,6 +173,7 @@ def _count(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
+            batch = batch[[_prose(text) for text in batch["text"]]]
             for run in windows(batch["text"], batch["model"]):
                 held.append((run.codes, run.model, run.times))
                 if sum(len(times) for _, _, times in held) >= CHUNK:
@@ -208,7 +206,7 @@ def _most_frequent(rows: DataFrame, sizes: pd.Series, most: int, text: str, valu
 
 
 def perplexity_model(texts: DataFrame) -> list[Level]:
-    """Modified Kneser-Ney models of characters from ``texts`` (``model``, the number of a text's model, and ``text``).
+    """Modified Kneser-Ney models of characters from the prose in ``texts`` (``model``, the number of a text's model, and ``text``).
 
     Spark counts the n-grams of all texts, then for each shorter length in how many n-grams one character longer they end. A level's
     discounts for n-grams seen once, twice and more often follow from how many are seen one to four times. The tables of a level have
@@ -240,9 +238,10 @@ def perplexity_model(texts: DataFrame) -> list[Level]:
 
 def _repeated_words(words: list[bytes]) -> int:
     """Words in windows of ``WINDOW`` words that the text holds more than once."""
-    runs = list(zip(*(words[i:] for i in range(WINDOW))))
-    if len(set(runs)) == len(runs):
+    runs = [words[i:] for i in range(WINDOW)]
+    if len(set(zip(*runs))) == len(runs[-1]):
         return 0
+    runs = list(zip(*runs))
     seen, repeated, upto = Counter(runs), 0, 0
     for at, run in enumerate(runs):
         if seen[run] > 1:
@@ -287,7 +286,7 @@ def rate_texts(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     """
     added = [*MEASURES, "base_failed", "perplexity", "kept"]
     text, half = F.coalesce("text", F.lit("")), F.crc32(F.coalesce("text", F.lit(""))) % 2
-    levels = perplexity_model(docs.select(F.xxhash64("lang", half).alias("model"), text.alias("text")).where(_prose(text)))
+    levels = perplexity_model(docs.select(F.xxhash64("lang", half).alias("model"), text.alias("text")))
     held = docs.sparkSession.sparkContext.broadcast([known._replace(chance_table=None, context_table=None) for known in levels])
 
     @F.pandas_udf(", ".join(f"{name} long" for name in MEASURES) + ", size long, bits double, open array<string>")
