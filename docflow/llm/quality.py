@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from string import ascii_uppercase
 from typing import NamedTuple
 
@@ -18,8 +19,7 @@ from docflow.plans.common import load
 ORDER = 5
 #: Characters that are counted or scored at once.
 CHUNK = 2_000_000
-#: N-grams of one length, and contexts of such, that each task holds: the most frequent ones. Of the longest n-grams it holds half as many,
-#: as their contexts and ends tell which don't occur. Spark joins look up what all these don't tell.
+#: N-grams of one length, and contexts of such, that each task holds: the most frequent ones. Spark joins look up what these don't tell.
 HELD = 1_000_000
 #: The least and the most perplexity that a text may have, in parts of what is usual in its language.
 BAND = 0.5, 3.0
@@ -139,17 +139,21 @@ def bits(levels: list[Level], model: np.ndarray, codes: np.ndarray) -> np.ndarra
 
 
 def table_chances(levels: list[Level], wanted: DataFrame) -> DataFrame:
-    """Add ``chance``, that of the last character after the others, to distinct n-grams (``model``, ``gram``) by joins with all n-grams."""
-    if not levels:
-        return wanted.withColumn("chance", F.lit(1 / 0x110000))
-    *shorter, known = levels
-    found = wanted.join(known.chance_table.select("model", "gram", "chance"), ["model", "gram"], "left")
-    rest = _split(found.where(F.col("chance").isNull()).drop("chance"), len(levels))
-    below = table_chances(shorter, rest.select("model", F.col("end").alias("gram")).distinct())
-    return found.where(F.col("chance").isNotNull()).union(
-        rest.join(below.select("model", F.col("gram").alias("end"), F.col("chance").alias("below")), ["model", "end"])
-        .join(known.context_table, ["model", "context"], "left")
-        .select("model", "gram", F.coalesce("left", F.lit(1.0)) * F.col("below")))
+    """Add ``chance``, that of the last character after the others, to distinct n-grams (``model``, ``gram``) by joins with all n-grams.
+
+    Only n-grams that don't occur go on to the next shorter length. Each length's result is saved: its plan holds two joins, not all before.
+    """
+    rest = wanted.select("model", "gram", F.col("gram").alias("end"), F.lit(1.0).alias("share"))
+    parts = []
+    for n, known in reversed(list(enumerate(levels, 1))):
+        own = known.chance_table.select("model", F.col("gram").alias("end"), F.col("chance").alias("own"))
+        left = known.context_table.select("model", "context", "left")
+        looked = save(rest.join(own, ["model", "end"], "left").withColumn("context", F.substring("end", 1, n - 1))
+                      .join(left, ["model", "context"], "left"), "looked_up_ngrams")
+        parts.append(looked.where(F.col("own").isNotNull()).select("model", "gram", (F.col("share") * F.col("own")).alias("chance")))
+        rest = looked.where(F.col("own").isNull()).select("model", "gram", F.substring("end", 2, n - 1).alias("end"),
+                                                          (F.col("share") * F.coalesce("left", F.lit(1.0))).alias("share"))
+    return reduce(DataFrame.union, parts, rest.select("model", "gram", (F.col("share") / 0x110000).alias("chance")))
 
 
 def _split(grams: DataFrame, size: int) -> DataFrame:
@@ -199,10 +203,11 @@ def _most_frequent(rows: DataFrame, sizes: pd.Series, most: int, text: str, valu
 
     held = sizes.index[sizes.cumsum() <= most]
     rows = rows.where(F.col("times") >= int(held[-1]) if len(held) else F.lit(False))
-    found = rows.select(key("model", text).alias("key"), F.col(value).cast("float")).toPandas()
-    keys = found["key"].to_numpy("i8").view("u8")
+    # toPandas would fill the driver's memory with single rows in a session without Arrow.
+    found = rows.select(key("model", text).alias("key"), F.col(value).cast("float").alias("value")).toArrow()
+    keys = found["key"].to_numpy().view("u8")
     order = np.argsort(keys)
-    return keys[order], found[value].to_numpy("f4")[order], len(held) == len(sizes)
+    return keys[order], found["value"].to_numpy()[order], len(held) == len(sizes)
 
 
 def perplexity_model(texts: DataFrame) -> list[Level]:
@@ -231,7 +236,7 @@ def perplexity_model(texts: DataFrame) -> list[Level]:
         chance = (F.col("times") - F.col("off")) / F.col("total") + F.col("left") * F.col("below")
         chances = save(grams.join(contexts.withColumnRenamed("times", "total"), ["model", "context"]).join(below, ["model", "end"])
                        .select("model", "gram", "times", chance.alias("chance")), "ngram_chances")
-        levels.append(Level(*_most_frequent(chances, sizes, HELD // 2 if n == ORDER else HELD, "gram", "chance"),
+        levels.append(Level(*_most_frequent(chances, sizes, HELD, "gram", "chance"),
                             *_most_frequent(contexts, _sizes(contexts), HELD, "context", "left"), chances, contexts))
     return levels
 
@@ -267,7 +272,7 @@ def measure(text: str) -> tuple[int, ...]:
 def _add_open(rated: DataFrame, levels: list[Level]) -> DataFrame:
     """Add to each text's ``bits`` those of its ``open`` n-grams, whose chances only the tables of all n-grams tell."""
     grams = rated.select("id", "model", F.explode("open").alias("gram"))
-    chances = save(table_chances(levels, grams.select("model", "gram").distinct()), "open_chances")
+    chances = table_chances(levels, grams.select("model", "gram").distinct())
     more = grams.join(chances, ["model", "gram"]).groupBy("id").agg(F.sum(-F.log2("chance")).alias("more"))
     return rated.join(more, "id", "left").withColumn("bits", F.col("bits") + F.coalesce("more", F.lit(0.0)))
 

@@ -89,6 +89,21 @@ def test_rare_ngrams_count_as_much_as_frequent_ones(spark, monkeypatch, held):
     assert np.allclose([-math.log2(r["chance"]) for r in rows], [-math.log2(plain.chance(r["gram"])) for r in rows])
 
 
+def test_driver_gets_no_ngrams_as_rows_and_small_plans(spark, monkeypatch):
+    rng, collected, frame = random.Random(10), [], type(spark.range(1))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        levels = perplexity_model(spark.createDataFrame([(1, "".join(rng.choice("abcdefgh ") for _ in range(3000)))], "model long, text string"))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    assert len(levels[-1].grams) > 2000 and max(map(len, collected), default=0) < 500
+    plan = table_chances(levels, spark.createDataFrame([(1, "abcde")], "model long, gram string"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") <= 2 * ORDER
+
+
 def test_perplexity_is_the_same_however_few_ngrams_tasks_hold(spark, monkeypatch):
     rng = random.Random(9)
     docs = documents(spark, [sentence(rng, 5, 60) for _ in range(40)] + ["", "qxzjk vvq é", "x"])
